@@ -10,6 +10,7 @@ never overwritten, and a stopped write leaves the previous snapshot current.
 from __future__ import annotations
 
 import dataclasses
+import json
 import os
 import uuid
 
@@ -109,22 +110,18 @@ class Store:
         return {name: getattr(self, name) for name in STORE_TABLES}
 
 
-def open_store(spark: SparkSession, folder: str, *, raw: bool = True) -> Store:
-    """Open a store lazily.
+def open_store(spark: SparkSession, folder: str) -> Store:
+    """Open the store of a raw export lazily.
 
-    ``raw=True`` reads a raw export (sales stored as ``sale_headers``) and keeps
-    repeated deliveries of line rows once, partitioned on the document key.
-    Header and ledger tables carry unique ids, so they are read as they are.
-    ``raw=False`` opens a published snapshot, whose tables are already clean.
+    Sales are stored as ``sale_headers``. Repeated deliveries of line rows are
+    kept once, partitioned on the document key; header and ledger tables carry
+    unique ids, so they are read as they are.
     """
     tables = {}
     for name, schema in S.STORE_SCHEMAS.items():
-        if raw:
-            df = read_table(spark, raw_path(folder, name), schema)
-            if name in S.LINE_DOCUMENT_KEY:
-                df = keep_once(df, S.LINE_DOCUMENT_KEY[name])
-        else:
-            df = read_table(spark, os.path.join(folder, name), schema)
+        df = read_table(spark, raw_path(folder, name), schema)
+        if name in S.LINE_DOCUMENT_KEY:
+            df = keep_once(df, S.LINE_DOCUMENT_KEY[name])
         tables[name] = df
     return Store(**tables)
 
@@ -132,7 +129,7 @@ def open_store(spark: SparkSession, folder: str, *, raw: bool = True) -> Store:
 # ---------------------------------------------------------------- snapshots
 
 CURRENT_POINTER = "_CURRENT"
-PUBLISHED_MARK = "_PUBLISHED"
+MANIFEST = "_MANIFEST.json"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -155,59 +152,85 @@ def _read_text(spark: SparkSession, path: str) -> str | None:
         return None
     stream = fs.open(hpath)
     reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
+    lines = []
     line = reader.readLine()
+    while line is not None:
+        lines.append(str(line))
+        line = reader.readLine()
     reader.close()
-    return None if line is None else str(line).strip()
-
-
-def exists(spark: SparkSession, path: str) -> bool:
-    fs, hpath, _ = _fs(spark, path)
-    return bool(fs.exists(hpath))
+    return "\n".join(lines)
 
 
 def current_snapshot(spark: SparkSession, root: str) -> str | None:
     """Folder of the snapshot published last under ``root``, if any."""
     name = _read_text(spark, os.path.join(root, CURRENT_POINTER))
-    return None if name is None else os.path.join(root, name)
+    return None if not name else os.path.join(root, name.strip())
+
+
+def snapshot_manifest(spark: SparkSession, folder: str) -> dict[str, dict]:
+    """Table locations of a published snapshot: {table: {path, raw}}."""
+    text = _read_text(spark, os.path.join(folder, MANIFEST))
+    if text is None:
+        raise FileNotFoundError(f"{folder} is not a published snapshot")
+    return json.loads(text)
 
 
-def write_tables(
-    spark: SparkSession, root: str, tables: dict[str, DataFrame], *,
-    partition_by: dict[str, list[str]] | None = None,
-) -> str:
-    """Write tables together into a new snapshot folder and publish it.
+def open_snapshot(spark: SparkSession, folder: str) -> Store:
+    """Open the store of a published snapshot."""
+    manifest = snapshot_manifest(spark, folder)
+    tables = {}
+    for name, schema in S.STORE_SCHEMAS.items():
+        entry = manifest[name]
+        df = read_table(spark, entry["path"], schema)
+        if entry.get("raw") and name in S.LINE_DOCUMENT_KEY:
+            df = keep_once(df, S.LINE_DOCUMENT_KEY[name])
+        tables[name] = df
+    return Store(**tables)
 
-    Each table goes to ``root/<snapshot>/<table>``. Only when all writes have
-    succeeded is a ``_PUBLISHED`` mark written and the ``_CURRENT`` pointer
-    moved to the new folder, so a failed or stopped run leaves the previous
-    snapshot current and a rerun writes a complete new one.
+
+def read_snapshot_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """An extra table (such as outcomes) written with a snapshot."""
+    return spark.read.parquet(snapshot_manifest(spark, folder)[table]["path"])
+
+
+def publish(spark: SparkSession, root: str, tables: dict[str, DataFrame], *,
+            keep: dict[str, dict] | None = None) -> str:
+    """Write tables into a new snapshot folder, then publish it.
+
+    ``tables`` are written to ``root/<snapshot>/<table>``; ``keep`` lists
+    unchanged tables by their existing location, so they are not rewritten.
+    Only after every write has succeeded is the manifest written and the
+    ``_CURRENT`` pointer moved, so a failed or stopped run leaves the previous
+    snapshot current and a rerun writes a complete new one. Folders are never
+    overwritten.
     """
     name = "snapshot-" + uuid.uuid4().hex
     folder = os.path.join(root, name)
-    partition_by = partition_by or {}
+    manifest = dict(keep or {})
     for table, df in tables.items():
-        writer = df.write.mode("errorifexists")
-        if partition_by.get(table):
-            writer = writer.partitionBy(*partition_by[table])
-        writer.parquet(os.path.join(folder, table))
-    _write_text(spark, os.path.join(folder, PUBLISHED_MARK), name)
+        path = os.path.join(folder, table)
+        df.write.mode("errorifexists").parquet(path)
+        manifest[table] = {"path": path, "raw": False}
+    _write_text(spark, os.path.join(folder, MANIFEST), json.dumps(manifest, indent=1, sort_keys=True))
     _write_text(spark, os.path.join(root, CURRENT_POINTER), name)
     return folder
 
 
-def write_snapshot(spark: SparkSession, store: Store, root: str, **extra: DataFrame) -> str:
-    """Persist every table of ``store`` (plus ``extra`` tables) as one snapshot.
+def raw_manifest(folder: str) -> dict[str, dict]:
+    """Manifest entries that point at the tables of a raw export."""
+    return {name: {"path": raw_path(folder, name), "raw": True} for name in STORE_TABLES}
 
-    Returns the published folder; open it with ``open_store(..., raw=False)``.
-    """
+
+def write_snapshot(spark: SparkSession, store: Store, root: str, **extra: DataFrame) -> str:
+    """Persist every table of ``store`` (plus ``extra`` tables) as one snapshot."""
     tables = dict(store.tables())
     tables.update(extra)
-    return write_tables(spark, root, tables)
+    return publish(spark, root, tables)
 
 
 def snapshot_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Row count of every store table read back from a published snapshot."""
-    store = open_store(spark, folder, raw=False)
+    store = open_snapshot(spark, folder)
     parts = [
         df.agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(name).alias("table_name"), F.col("rows").cast("bigint").alias("rows"))
