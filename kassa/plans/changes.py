@@ -15,12 +15,12 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kassa.operators import catalog, purchases, sales, stock, transfers
+from kassa.operators import catalog, lineage, purchases, sales, stock, transfers
 from kassa.sources.store import (
     STORE_TABLES, Store, current_snapshot, open_snapshot, open_store, publish, raw_manifest,
     read_raw, read_snapshot_table, snapshot_manifest,
 )
-from kassa.sources.workspace import job_folder
+from kassa.sources.workspace import job_folder, shared_root
 
 Operate = Callable[[Store, DataFrame], tuple[Store, DataFrame]]
 OUTCOMES = "outcomes"
@@ -177,3 +177,13 @@ def list_products(spark: SparkSession, data_dir: str, low_stock: int = 5, limit:
     """First page of each branch's products with at most five in stock."""
     return catalog.list_products(open_store(spark, data_dir), low_stock=low_stock, limit=limit,
                                  page=page)
+
+
+def transfer_clone_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trace every clone to its original product, over the store left by
+    posting the transfer request log (stored clones whose transfer is not on
+    record come back unresolved)."""
+    post_transfers(spark, data_dir)
+    shared_root(spark)
+    store = open_snapshot(spark, current_snapshot(spark, job_folder(spark, "post_transfers", data_dir)))
+    return lineage.transfer_clone_lineage(spark, store)
