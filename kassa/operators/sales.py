@@ -73,11 +73,14 @@ def unknown_products(items: DataFrame, store: Store, *, branch: str = "branch_id
     return checked.where(F.col("_known").isNull()).select("request_id").distinct()
 
 
-def post_sales(store: Store, requests: DataFrame) -> tuple[Store, DataFrame]:
+def post_sales(store: Store, requests: DataFrame,
+               available: DataFrame | None = None) -> tuple[Store, DataFrame]:
     """Post sale requests; returns the new store and one outcome per request.
 
     Outcome columns: request_id, accepted, reason, sale_id, total_sale_price,
-    line_count, stock_applied.
+    line_count, stock_applied. ``available`` (product_id, available) replaces
+    the stored balances as the limit of the running demand; a stream passes
+    the limits left by its earlier micro-batches.
     """
     priced = price_baskets(once_per_request(requests))
     priced = priced.withColumn("sale_id", derived_id("sale", "request_id"))
@@ -101,8 +104,8 @@ def post_sales(store: Store, requests: DataFrame) -> tuple[Store, DataFrame]:
         items.join(accepted.select("request_id"), "request_id", "left_semi")
         .groupBy("request_id", "seq", "product_id").agg(F.sum("quantity").alias("quantity"))
     )
-    stock = store.products.select(F.col("id").alias("product_id"),
-                                  F.coalesce("total_count", F.lit(0)).alias("available"))
+    stock = available if available is not None else store.products.select(
+        F.col("id").alias("product_id"), F.coalesce("total_count", F.lit(0)).alias("available"))
     covered = cover_in_order(demand, stock, doc="request_id",
                              order=[F.col("seq")], bucket=seq_bucket("seq"))
     outcomes = judged.join(covered, "request_id", "left").select(
@@ -114,6 +117,14 @@ def post_sales(store: Store, requests: DataFrame) -> tuple[Store, DataFrame]:
     return apply_sales(store, accepted, items, demand, outcomes), outcomes
 
 
+def sale_demand(requests: DataFrame) -> DataFrame:
+    """Summed quantity per (request, product) of the kept items of each request."""
+    priced = price_baskets(once_per_request(requests))
+    return priced.select("request_id", F.explode("kept").alias("item")).groupBy(
+        "request_id", F.col("item.product_id").alias("product_id")
+    ).agg(F.sum("item.quantity").alias("quantity"))
+
+
 def apply_sales(store: Store, accepted: DataFrame, items: DataFrame, demand: DataFrame,
                 outcomes: DataFrame) -> Store:
     """Store headers, lines and income entries of accepted sales, and take the
