@@ -15,7 +15,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kassa.operators import catalog, lineage, purchases, sales, stock, transfers
+from kassa.operators import catalog, lineage, purchases, replay, sales, stock, transfers
 from kassa.sources.store import (
     STORE_TABLES, Store, current_snapshot, open_snapshot, open_store, publish, raw_manifest,
     read_raw, read_snapshot_table, snapshot_manifest,
@@ -187,3 +187,18 @@ def transfer_clone_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     shared_root(spark)
     store = open_snapshot(spark, current_snapshot(spark, job_folder(spark, "post_transfers", data_dir)))
     return lineage.transfer_clone_lineage(spark, store)
+
+
+def replay_requests_sequential(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply both request logs one request at a time in arrival order; publish
+    the products after the last request with the outcome of every request."""
+    shared_root(spark)
+    store = open_store(spark, data_dir)
+    outcomes, products = replay.replay_sequential(
+        spark, store, read_raw(spark, data_dir, "sale_requests"),
+        read_raw(spark, data_dir, "doc_requests"))
+    keep = {name: entry for name, entry in raw_manifest(data_dir).items() if name != "products"}
+    folder = publish(spark, job_folder(spark, "replay_requests_sequential", data_dir),
+                     {"products": products, OUTCOMES: outcomes}, keep=keep)
+    return read_snapshot_table(spark, folder, OUTCOMES).select(
+        "request_id", "kind", "accepted", "stock_applied")
