@@ -92,3 +92,12 @@ SELECT feed_date, payload,
        CASE WHEN val > 0 THEN CAST(round(val / 10, 0) * 10 AS BIGINT) END AS usd_rate
 FROM v
 """
+
+DAILY_USD_RATE_SQL = f"""
+WITH r AS ({USD_RATE_SQL}),
+v AS (SELECT feed_date, max(usd_rate) AS usd_rate FROM r WHERE ok GROUP BY 1),
+span AS (SELECT (SELECT min(feed_date) FROM v) AS a, (SELECT max(feed_date) FROM rate_feeds) AS b),
+days AS (SELECT CAST(unnest(generate_series(a, b, INTERVAL 1 DAY)) AS DATE) AS day FROM span)
+SELECT d.day, v.usd_rate, v.feed_date AS source_date, v.feed_date = d.day AS fresh
+FROM days d ASOF LEFT JOIN v ON d.day >= v.feed_date
+"""

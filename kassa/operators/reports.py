@@ -17,6 +17,7 @@ from kassa.functions.columns import (
     TENANT, in_range, method_or_uzs, money_sum, period_start, scope, weekday_name,
 )
 from kassa.functions.paging import number_rows, page_rows
+from kassa.operators.fx import USD_RATE_SQL
 from kassa.sources.store import Store
 
 DEFAULT_TOP_K = 10
@@ -256,7 +257,8 @@ def _convert(usd_part: F.Column, uzs_part: F.Column, rate: F.Column, target: str
     return F.round(exact, 2).cast("decimal(38,2)")
 
 
-def _dashboard(products: DataFrame, rate: F.Column, targets: list[str]) -> DataFrame:
+def _dashboard(products: DataFrame, rate: F.Column, targets: list[str],
+               rate_row: DataFrame | None = None) -> DataFrame:
     is_usd = F.upper(F.col("bill_format")) == F.lit("USD")
     groups = _stock_groups(products, F.coalesce(is_usd, F.lit(False)), "_is_usd")
     per_tenant = groups.groupBy(*TENANT, "product_items", "product_units").agg(
@@ -265,10 +267,14 @@ def _dashboard(products: DataFrame, rate: F.Column, targets: list[str]) -> DataF
         F.sum(F.when(F.col("_is_usd"), F.col("_sale"))).alias("usd_sale"),
         F.sum(F.when(~F.col("_is_usd"), F.col("_sale"))).alias("uzs_sale"),
     )
+    if rate_row is not None:
+        # The rate side is a global aggregate: exactly one row, safe to broadcast.
+        per_tenant = per_tenant.crossJoin(F.broadcast(rate_row.select("rate")))
     outs = []
     for target in targets:
         outs.append(per_tenant.select(
-            *TENANT, F.lit(target).alias("target"), "product_items", "product_units",
+            *TENANT, F.lit(target).alias("target"), rate.cast("bigint").alias("rate"),
+            "product_items", "product_units",
             _convert(F.col("usd_delivery"), F.col("uzs_delivery"), rate, target)
             .alias("amount_delivery_price"),
             _convert(F.col("usd_sale"), F.col("uzs_sale"), rate, target).alias("amount_sale_price"),
@@ -299,17 +305,13 @@ def product_dashboard(store: Store, rate: int, targets=("USD", "UZS"), *,
     and UZS values are summed separately, converted once and rounded once.
     """
     products = scope(store.products, company_id, branch_id)
-    return _dashboard(products, F.lit(int(rate)), _targets(targets))
+    return _dashboard(products, F.lit(int(rate)), _targets(targets)).drop("rate")
 
 
 def product_dashboard_with_rate(store: Store, rate_row: DataFrame, targets=("UZS", "USD")) -> DataFrame:
     """As ``product_dashboard``, with the rate taken from a one-row DataFrame
     (column ``rate``), such as the latest valid saved feed."""
-    priced = _dashboard(store.products, F.col("rate"), _targets(targets))
-    # The rate side is a global aggregate: exactly one row, safe to broadcast.
-    return priced.crossJoin(F.broadcast(rate_row.select("rate"))).select(
-        *TENANT, "target", F.col("rate").cast("bigint").alias("rate"), "product_items",
-        "product_units", "amount_delivery_price", "amount_sale_price")
+    return _dashboard(store.products, F.col("rate"), _targets(targets), rate_row)
 
 
 def monthly_cash_summary(store: Store, *, company_id: str | None = None,
@@ -562,3 +564,37 @@ FROM transfers t LEFT JOIN l ON l.product_transfers_id = t.id
 WHERE t.created_at IS NOT NULL
 GROUP BY 1, 2, 3, 4
 """
+
+# The same with the latest valid saved rate (see kassa.operators.fx).
+PRODUCT_DASHBOARD_FROM_FEED_SQL = """
+WITH feeds AS (""" + USD_RATE_SQL + """),
+best AS (SELECT max(usd_rate) AS rate FROM feeds
+         WHERE ok AND feed_date = (SELECT max(feed_date) FROM feeds
+                                   WHERE ok AND feed_date <= DATE '2026-12-31')),
+g AS (
+  SELECT company_id, branch_id, count(*) AS product_items,
+         sum(coalesce(total_count, 0)) AS product_units,
+         coalesce(sum(CASE WHEN upper(bill_format) = 'USD'
+                   THEN CAST(incoming_price * 100 AS HUGEINT) * total_count END), 0) AS usd_d,
+         coalesce(sum(CASE WHEN upper(bill_format) <> 'USD'
+                   THEN CAST(incoming_price * 100 AS HUGEINT) * total_count END), 0) AS uzs_d,
+         coalesce(sum(CASE WHEN upper(bill_format) = 'USD'
+                   THEN CAST(standard_price * 100 AS HUGEINT) * total_count END), 0) AS usd_s,
+         coalesce(sum(CASE WHEN upper(bill_format) <> 'USD'
+                   THEN CAST(standard_price * 100 AS HUGEINT) * total_count END), 0) AS uzs_s
+  FROM products GROUP BY 1, 2),
+c AS (
+  SELECT company_id, branch_id, 'UZS' AS target, rate, product_items, product_units,
+         uzs_d + usd_d * rate AS d_num, uzs_s + usd_s * rate AS s_num, 1 AS den FROM g, best
+  UNION ALL
+  SELECT company_id, branch_id, 'USD', rate, product_items, product_units,
+         usd_d * rate + uzs_d, usd_s * rate + uzs_s, rate FROM g, best)
+SELECT company_id, branch_id, target, CAST(rate AS BIGINT) AS rate,
+       CAST(product_items AS BIGINT) AS product_items, CAST(product_units AS BIGINT) AS product_units,
+       CAST(CAST(sign(d_num) * ((2 * abs(d_num) + den) // (2 * den)) AS DECIMAL(38,0)) / 100
+            AS DECIMAL(38,2)) AS amount_delivery_price,
+       CAST(CAST(sign(s_num) * ((2 * abs(s_num) + den) // (2 * den)) AS DECIMAL(38,0)) / 100
+            AS DECIMAL(38,2)) AS amount_sale_price
+FROM c
+"""
+
