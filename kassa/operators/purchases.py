@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from kassa.functions.columns import TENANT, method_or_uzs
 from kassa.functions.ids import derived_id
+from kassa.functions.materialize import materialize
 from kassa.functions.prefix import running_total, seq_bucket
 from kassa.operators.cash import (
     PURCHASE_EXPENSE, PURCHASE_VOID_INCOME, ledger_rows, valid_method,
@@ -118,7 +119,8 @@ def post_purchases(store: Store, requests: DataFrame) -> tuple[Store, DataFrame]
               .when(F.col("price_reason").isNotNull(), F.col("price_reason"))
               .when(~valid_method(), F.lit("invalid payment method"))
               .when(F.col("_unknown").isNotNull(), F.lit("unknown product")))
-    judged = judged.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull())
+    judged = materialize(
+        judged.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull()))
     accepted = judged.where("accepted")
 
     changes = (
@@ -127,7 +129,7 @@ def post_purchases(store: Store, requests: DataFrame) -> tuple[Store, DataFrame]
     )
     stock = store.products.select(F.col("id").alias("product_id"),
                                   F.coalesce("total_count", F.lit(0)).alias("available"))
-    decided = add_in_order(changes, stock)
+    decided = materialize(add_in_order(changes, stock))
     added = decided.where("applied").groupBy("request_id").agg(
         F.sum("quantity").cast("bigint").alias("units_added"))
     outcomes = judged.join(added, "request_id", "left").select(
@@ -175,7 +177,7 @@ def void_purchases(store: Store, requests: DataFrame) -> tuple[Store, DataFrame]
     candidates = judged.where(F.col("reason").isNull())
     lines = store.purchase_items.join(candidates.select(F.col("doc_id").alias("purchase_id")),
                                       "purchase_id", "left_semi")
-    demand = (
+    demand = materialize(
         lines.groupBy("purchase_id", "product_id").agg(F.sum("quantity").alias("quantity"))
         .join(candidates.select(F.col("doc_id").alias("purchase_id"), "request_id", "seq"),
               "purchase_id", "inner")
@@ -188,7 +190,7 @@ def void_purchases(store: Store, requests: DataFrame) -> tuple[Store, DataFrame]
     decided = judged.join(covered, "request_id", "left").join(units, "request_id", "left")
     reason = F.when(F.col("reason").isNotNull(), F.col("reason")).when(
         ~F.coalesce("covered", F.lit(True)), F.lit("short stock"))
-    decided = decided.withColumn("reason", reason)
+    decided = materialize(decided.withColumn("reason", reason))
     ok = F.col("reason").isNull()
     outcomes = decided.select(
         "request_id", ok.alias("accepted"), "reason",

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from kassa.functions.columns import TENANT, method_or_uzs
 from kassa.functions.ids import derived_id
+from kassa.functions.materialize import materialize
 from kassa.functions.prefix import seq_bucket
 from kassa.operators.cash import SALE_INCOME, SALE_REFUND_PREFIX, ledger_rows, valid_method
 from kassa.operators.stock import apply_deltas, cover_in_order
@@ -97,7 +98,8 @@ def post_sales(store: Store, requests: DataFrame,
               .when(F.col("price_reason").isNotNull(), F.col("price_reason"))
               .when(~valid_method(), F.lit("invalid payment method"))
               .when(F.col("_unknown").isNotNull(), F.lit("unknown product")))
-    judged = judged.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull())
+    judged = materialize(
+        judged.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull()))
     accepted = judged.where("accepted")
 
     demand = (
@@ -108,12 +110,12 @@ def post_sales(store: Store, requests: DataFrame,
         F.col("id").alias("product_id"), F.coalesce("total_count", F.lit(0)).alias("available"))
     covered = cover_in_order(demand, stock, doc="request_id",
                              order=[F.col("seq")], bucket=seq_bucket("seq"))
-    outcomes = judged.join(covered, "request_id", "left").select(
+    outcomes = materialize(judged.join(covered, "request_id", "left").select(
         "request_id", "accepted", "reason",
         F.when(F.col("accepted"), F.col("sale_id")).alias("sale_id"),
         F.when(F.col("accepted"), F.col("total_sale_price")).alias("total_sale_price"),
         F.when(F.col("accepted"), F.col("line_count")).cast("int").alias("line_count"),
-        F.when(F.col("accepted"), F.coalesce("covered", F.lit(True))).alias("stock_applied"))
+        F.when(F.col("accepted"), F.coalesce("covered", F.lit(True))).alias("stock_applied")))
     return apply_sales(store, accepted, items, demand, outcomes), outcomes
 
 
@@ -183,7 +185,7 @@ def void_sales(store: Store, requests: DataFrame) -> tuple[Store, DataFrame]:
     sales = store.sales.select(
         F.col("id").alias("doc_id"), *TENANT, "total_sale_price",
         F.col("payment_method").alias("_sale_method"))
-    judged = first_valid_void(reqs, sales)
+    judged = materialize(first_valid_void(reqs, sales))
     accepted = judged.where(F.col("reason").isNull())
     lines = store.sales_items.join(accepted.select(F.col("doc_id").alias("sale_id")),
                                    "sale_id", "left_semi")

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kassa.functions.ids import derived_id
+from kassa.functions.materialize import materialize
 from kassa.functions.prefix import running_total, seq_bucket
 from kassa.operators.catalog import DEFAULT_IMAGE, TRANSFER_CATEGORY
 from kassa.operators.sales import once_per_request
@@ -65,10 +66,10 @@ def decide_transfers(store: Store, requests: DataFrame) -> tuple[DataFrame, Data
         (F.col("running") - F.col("quantity") + F.col("_q")
          <= F.coalesce("available", F.lit(0))).alias("_fits"))
     covered = fits.groupBy("request_id").agg(F.bool_and("_fits").alias("_covered"))
-    judged = first.join(covered, "request_id", "left").withColumn(
+    judged = materialize(first.join(covered, "request_id", "left").withColumn(
         "reason", F.when(F.col("reason").isNotNull(), F.col("reason"))
-        .when(~F.coalesce("_covered", F.lit(True)), F.lit("short stock")))
-    return judged, checked
+        .when(~F.coalesce("_covered", F.lit(True)), F.lit("short stock"))))
+    return judged, materialize(checked)
 
 
 def _clone_categories(store: Store, moves: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -107,10 +108,10 @@ def move_stock(store: Store, requests: DataFrame) -> tuple[Store, DataFrame, Dat
         F.col("id").alias("product_id"), F.col("name").alias("clone_name"),
         F.col("image_url").alias("_image"), F.col("bill_format").alias("clone_bill_format"),
         "incoming_price", "standard_price")
-    placed = moves.join(source, "product_id", "inner").join(
+    placed = materialize(moves.join(source, "product_id", "inner").join(
         chosen.select("company_id", "to_branch_id", "category_id", "_existing", "_first_request",
                       "_first_position"),
-        ["company_id", "to_branch_id"], "inner")
+        ["company_id", "to_branch_id"], "inner"))
     clones = placed.select(
         derived_id("transfer-clone", "request_id", "position").alias("id"), "category_id",
         F.col("clone_name").alias("name"), F.col("_image").alias("image_url"),

@@ -129,5 +129,13 @@ LINE_DOCUMENT_KEY: dict[str, str] = {
     "transfer_products": "product_transfers_id",
 }
 
+# Line tables whose rows with equal ids are copies of one delivery: keeping
+# one row per (document, id) equals keeping identical rows once, and lets
+# Spark read only the columns a query uses.
+LINE_ROW_KEY: dict[str, str] = {
+    "sales_items": "id",
+    "purchase_items": "id",
+}
+
 PAYMENT_METHODS = ("uzs", "usd", "card")
 TRANSACTION_TYPES = ("income", "expense")

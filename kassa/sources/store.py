@@ -76,16 +76,20 @@ def read_raw(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return read_table(spark, raw_path(folder, table), schema)
 
 
-def keep_once(df: DataFrame, key: str | None = None) -> DataFrame:
+def keep_once(df: DataFrame, key: str | None = None, row_key: str | None = None) -> DataFrame:
     """Keep each identical repeated row once.
 
     When ``key`` is given the rows are first hash-partitioned on it, so the
-    exact-row de-duplication and any later aggregate or join on ``key`` share
-    a single shuffle (a partitioning on a subset of the row satisfies the
-    clustering that ``distinct`` needs).
+    de-duplication and any later aggregate or join on ``key`` share a single
+    shuffle (a partitioning on a subset of the row satisfies the clustering
+    that the de-duplication needs). When rows with equal ``row_key`` are
+    known to be copies, de-duplicating on (key, row_key) gives the same rows
+    and lets Spark prune the columns a query does not use.
     """
     if key is not None:
         df = df.repartition(key)
+    if row_key is not None:
+        return df.dropDuplicates([key, row_key] if key else [row_key])
     return df.distinct()
 
 
@@ -121,7 +125,7 @@ def open_store(spark: SparkSession, folder: str) -> Store:
     for name, schema in S.STORE_SCHEMAS.items():
         df = read_table(spark, raw_path(folder, name), schema)
         if name in S.LINE_DOCUMENT_KEY:
-            df = keep_once(df, S.LINE_DOCUMENT_KEY[name])
+            df = keep_once(df, S.LINE_DOCUMENT_KEY[name], S.LINE_ROW_KEY.get(name))
         tables[name] = df
     return Store(**tables)
 
@@ -183,7 +187,7 @@ def open_snapshot(spark: SparkSession, folder: str) -> Store:
         entry = manifest[name]
         df = read_table(spark, entry["path"], schema)
         if entry.get("raw") and name in S.LINE_DOCUMENT_KEY:
-            df = keep_once(df, S.LINE_DOCUMENT_KEY[name])
+            df = keep_once(df, S.LINE_DOCUMENT_KEY[name], S.LINE_ROW_KEY.get(name))
         tables[name] = df
     return Store(**tables)
 
