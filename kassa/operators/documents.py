@@ -235,3 +235,92 @@ SELECT company_id, branch_id, CAST(position AS BIGINT) AS position, id, user_id,
        amount, description, payment_method, CAST(total_matches AS BIGINT) AS total_matches
 FROM r WHERE position <= 25
 """
+
+GET_SALES_SQL = """
+WITH k AS (SELECT DISTINCT doc_id, company_id, branch_id FROM doc_requests WHERE kind = 'void_sale'),
+h AS (SELECT s.* FROM sale_headers s
+      WHERE EXISTS (SELECT 1 FROM k WHERE k.doc_id = s.id AND k.company_id = s.company_id
+                                      AND k.branch_id = s.branch_id)),
+l AS (SELECT DISTINCT * FROM sales_items WHERE sale_id IN (SELECT id FROM h)),
+n AS (SELECT l.sale_id,
+             list({'id': l.id, 'product_id': l.product_id, 'product_name': p.name,
+                   'image_url': p.image_url, 'quantity': l.quantity, 'sale_price': l.sale_price,
+                   'total_price': l.total_price}
+                  ORDER BY l.id, l.product_id, l.quantity, l.total_price) AS items
+      FROM l LEFT JOIN products p ON p.id = l.product_id GROUP BY 1)
+SELECT h.id, h.company_id, h.branch_id, h.client_id, h.sold_by, h.total_sale_price,
+       h.payment_method, h.created_at, coalesce(n.items, []) AS items
+FROM h LEFT JOIN n ON n.sale_id = h.id
+"""
+
+GET_PURCHASES_SQL = """
+WITH k AS (SELECT DISTINCT doc_id, company_id, branch_id FROM doc_requests WHERE kind = 'void_purchase'),
+h AS (SELECT s.* FROM purchases s
+      WHERE EXISTS (SELECT 1 FROM k WHERE k.doc_id = s.id AND k.company_id = s.company_id
+                                      AND k.branch_id = s.branch_id)),
+l AS (SELECT DISTINCT * FROM purchase_items WHERE purchase_id IN (SELECT id FROM h)),
+n AS (SELECT l.purchase_id,
+             list({'id': l.id, 'product_id': l.product_id, 'product_name': p.name,
+                   'image_url': p.image_url, 'quantity': l.quantity,
+                   'purchase_price': l.purchase_price, 'total_price': l.total_price}
+                  ORDER BY l.id, l.product_id, l.quantity, l.total_price) AS items
+      FROM l LEFT JOIN products p ON p.id = l.product_id GROUP BY 1)
+SELECT h.id, h.company_id, h.branch_id, h.supplier_id, h.purchased_by, h.total_cost,
+       h.payment_method, h.description, h.created_at, coalesce(n.items, []) AS items
+FROM h LEFT JOIN n ON n.purchase_id = h.id
+"""
+
+LIST_SALES_SQL = """
+WITH h AS (SELECT * FROM sale_headers
+           WHERE CAST(created_at AS DATE) BETWEEN DATE '2026-11-01' AND DATE '2026-11-30'),
+l AS (SELECT DISTINCT * FROM sales_items WHERE sale_id IN (SELECT id FROM h)),
+m AS (SELECT l.*, p.name AS product_name FROM l JOIN products p ON p.id = l.product_id
+      WHERE p.name ILIKE '%non%'),
+r AS (SELECT *, row_number() OVER (PARTITION BY company_id, branch_id ORDER BY created_at DESC, id)
+                  AS position,
+             count(*) OVER (PARTITION BY company_id, branch_id) AS total_matches
+      FROM h WHERE id IN (SELECT sale_id FROM m)),
+pg AS (SELECT * FROM r WHERE position <= 20),
+n AS (SELECT sale_id, list({'id': id, 'product_name': product_name, 'quantity': quantity,
+                            'total_price': total_price} ORDER BY id, product_id) AS items
+      FROM m WHERE sale_id IN (SELECT id FROM pg) GROUP BY 1)
+SELECT pg.company_id, pg.branch_id, CAST(pg.position AS BIGINT) AS position, pg.id, pg.client_id,
+       pg.total_sale_price, pg.created_at, n.items, CAST(pg.total_matches AS BIGINT) AS total_matches
+FROM pg LEFT JOIN n ON n.sale_id = pg.id
+"""
+
+LIST_PURCHASES_SQL = """
+WITH h AS (SELECT * FROM purchases
+           WHERE description ILIKE '%RESTOCK%' AND CAST(created_at AS VARCHAR) ILIKE '%2026-11%'),
+r AS (SELECT *, row_number() OVER (PARTITION BY company_id, branch_id ORDER BY created_at DESC, id)
+                  AS position,
+             count(*) OVER (PARTITION BY company_id, branch_id) AS total_matches FROM h),
+pg AS (SELECT * FROM r WHERE position <= 10),
+l AS (SELECT DISTINCT * FROM purchase_items WHERE purchase_id IN (SELECT id FROM pg)),
+n AS (SELECT l.purchase_id, list({'id': l.id, 'product_name': p.name, 'quantity': l.quantity,
+                                  'total_price': l.total_price} ORDER BY l.id, l.product_id) AS items
+      FROM l LEFT JOIN products p ON p.id = l.product_id GROUP BY 1)
+SELECT pg.company_id, pg.branch_id, CAST(pg.position AS BIGINT) AS position, pg.id, pg.supplier_id,
+       pg.total_cost, pg.description, pg.created_at, coalesce(n.items, []) AS items,
+       CAST(pg.total_matches AS BIGINT) AS total_matches
+FROM pg LEFT JOIN n ON n.purchase_id = pg.id
+"""
+
+LIST_TRANSFERS_SQL = """
+WITH l AS (SELECT DISTINCT * FROM transfer_products),
+m AS (SELECT l.*, p.name AS product_name FROM l JOIN products p ON p.id = l.product_id
+      WHERE p.name ILIKE '%sh%'),
+r AS (SELECT *, row_number() OVER (PARTITION BY company_id, from_branch_id
+                                   ORDER BY created_at DESC, id) AS position,
+             count(*) OVER (PARTITION BY company_id, from_branch_id) AS total_matches
+      FROM transfers WHERE id IN (SELECT product_transfers_id FROM m)),
+pg AS (SELECT * FROM r WHERE position <= 10),
+n AS (SELECT product_transfers_id,
+             list({'product_id': product_id, 'product_name': product_name, 'quantity': quantity}
+                  ORDER BY id NULLS LAST, product_id, quantity) AS items
+      FROM m WHERE product_transfers_id IN (SELECT id FROM pg) GROUP BY 1)
+SELECT pg.company_id, pg.from_branch_id, CAST(pg.position AS BIGINT) AS position, pg.id,
+       pg.to_branch_id, pg.description, pg.created_at, n.items,
+       CAST(pg.total_matches AS BIGINT) AS total_matches
+FROM pg LEFT JOIN n ON n.product_transfers_id = pg.id
+"""

@@ -213,3 +213,19 @@ def void_purchases(store: Store, requests: DataFrame) -> tuple[Store, DataFrame]
         products=apply_deltas(store.products, taken),
     )
     return new, outcomes
+
+
+PRICE_PURCHASES_SQL = """
+WITH r AS (SELECT DISTINCT ON (request_id) request_id, items FROM doc_requests WHERE kind = 'purchase'),
+v AS (SELECT request_id, coalesce(len(items), 0) > 0 AS ok,
+             list_filter(coalesce(items, []), lambda x: x.quantity <> 0) AS kept FROM r)
+SELECT request_id, ok AS accepted,
+       CASE WHEN ok THEN CAST(len(kept) AS INTEGER) END AS line_count,
+       CASE WHEN ok THEN CAST(round(coalesce(list_sum(list_transform(kept,
+            lambda x: CAST(x.quantity AS DECIMAL(10,0)) * x.price)), 0), 2) AS DECIMAL(15,2)) END
+         AS total_cost,
+       CASE WHEN ok THEN CAST(coalesce(list_sum(list_transform(kept,
+            lambda x: round(CAST(x.quantity AS DECIMAL(10,0)) * x.price, 2))), 0) AS DECIMAL(38,2)) END
+         AS rounded_line_sum
+FROM v
+"""

@@ -214,3 +214,21 @@ def void_sales(store: Store, requests: DataFrame) -> tuple[Store, DataFrame]:
         products=apply_deltas(store.products, restored),
     )
     return new, outcomes
+
+
+PRICE_SALES_SQL = """
+WITH r AS (SELECT DISTINCT ON (request_id) request_id, items FROM sale_requests),
+k AS (SELECT request_id, list_filter(coalesce(items, []), lambda x: x.quantity > 0) AS kept FROM r),
+v AS (SELECT request_id, kept,
+             len(kept) > 0 AND len(list_filter(kept, lambda x: x.sale_price < 0)) = 0 AS ok
+      FROM k)
+SELECT request_id, ok AS accepted,
+       CASE WHEN ok THEN CAST(len(kept) AS INTEGER) END AS line_count,
+       CASE WHEN ok THEN CAST(round(list_sum(list_transform(kept,
+            lambda x: CAST(x.quantity AS DECIMAL(10,0)) * x.sale_price)), 2) AS DECIMAL(15,2)) END
+         AS total_sale_price,
+       CASE WHEN ok THEN CAST(list_sum(list_transform(kept,
+            lambda x: round(CAST(x.quantity AS DECIMAL(10,0)) * x.sale_price, 2))) AS DECIMAL(38,2)) END
+         AS rounded_line_sum
+FROM v
+"""

@@ -208,3 +208,22 @@ SELECT p.id AS product_id, p.company_id, p.branch_id, p.total_count,
 FROM products p LEFT JOIN s ON s.product_id = p.id LEFT JOIN b ON b.product_id = p.id
 LEFT JOIN m ON m.product_id = p.id
 """
+
+CHECK_STOCK_SQL = """
+WITH r AS (SELECT DISTINCT ON (request_id) request_id, items FROM sale_requests),
+i AS (SELECT request_id, UNNEST(items) AS it FROM r),
+s AS (SELECT i.request_id,
+             count(*) FILTER (WHERE p.id IS NULL OR coalesce(p.total_count, 0) < it.quantity) AS short,
+             coalesce(bool_or(it.quantity = 0), false) AS any_zero
+      FROM i LEFT JOIN products p ON p.id = it.product_id GROUP BY 1)
+SELECT r.request_id, CAST(len(coalesce(r.items, [])) AS INTEGER) AS lines,
+       CAST(coalesce(s.short, 0) AS INTEGER) AS short_lines,
+       len(coalesce(r.items, [])) > 0 AND coalesce(s.short, 0) = 0
+         AND NOT coalesce(s.any_zero, false) AS passes
+FROM r LEFT JOIN s ON s.request_id = r.request_id
+"""
+
+GET_STOCK_LEVELS_SQL = """
+WITH i AS (SELECT UNNEST(items) AS it FROM sale_requests)
+SELECT id AS product_id, total_count FROM products WHERE id IN (SELECT it.product_id FROM i)
+"""

@@ -153,3 +153,10 @@ def scan_tenant(spark: SparkSession, data_dir: str, table: str = "sales_items",
         tenant = F.broadcast(busiest.drop("n"))
         return rows.join(tenant, ["company_id", "branch_id"], "left_semi").select(*rows.columns)
     return rows.where((F.col("company_id") == company_id) & (F.col("branch_id") == branch_id))
+
+
+SCAN_TENANT_SQL = """
+WITH t AS (SELECT company_id, branch_id FROM sale_headers GROUP BY 1, 2
+           ORDER BY count(*) DESC, company_id, branch_id LIMIT 1)
+SELECT s.* FROM sales_items s, t WHERE s.company_id = t.company_id AND s.branch_id = t.branch_id
+"""
