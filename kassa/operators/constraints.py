@@ -117,3 +117,48 @@ def violations(checked: dict[str, DataFrame]) -> DataFrame:
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
+
+
+def _reference_sql() -> str:
+    """The rules above as one DuckDB query over the raw tables (kept once)."""
+    raw = {"sales": "sale_headers"}
+
+    def kept(table: str) -> str:
+        return f"(SELECT DISTINCT * FROM {raw.get(table, table)})"
+
+    def broken(table: str, rule: str, column: str, where: str) -> str:
+        row_id = "id"
+        return (f"SELECT '{table}' AS table_name, {row_id} AS row_id, '{rule}' AS rule, "
+                f"'{column}' AS column_name FROM {kept(table)} WHERE {where}")
+
+    parts = []
+    methods = ", ".join(f"'{m}'" for m in S.PAYMENT_METHODS)
+    kinds = ", ".join(f"'{k}'" for k in S.TRANSACTION_TYPES)
+    for table, schema in S.STORE_SCHEMAS.items():
+        for column in schema.fieldNames():
+            if column not in NULLABLE[table]:
+                parts.append(broken(table, "not_null", column, f"{column} IS NULL"))
+        for (t, column), limit in MAX_LENGTH.items():
+            if t == table:
+                parts.append(broken(table, "length", column, f"length({column}) > {limit}"))
+        if "payment_method" in schema.fieldNames():
+            parts.append(broken(table, "enum", "payment_method",
+                                f"payment_method IS NOT NULL AND payment_method NOT IN ({methods})"))
+        if table == "cash_flow":
+            parts.append(broken(table, "enum", "transaction_type",
+                                f"transaction_type IS NOT NULL AND transaction_type NOT IN ({kinds})"))
+        if table == "products":
+            parts.append(broken(table, "check", "total_count", "total_count < 0"))
+        if table != "transfer_products":
+            parts.append(broken(table, "primary_key", "id",
+                                f"id IN (SELECT id FROM {kept(table)} WHERE id IS NOT NULL "
+                                "GROUP BY id HAVING count(*) > 1)"))
+        for (t, column), target in FOREIGN_KEYS.items():
+            if t == table:
+                parts.append(broken(table, "foreign_key", column,
+                                    f"{column} IS NOT NULL AND {column} NOT IN "
+                                    f"(SELECT id FROM {kept(target)} WHERE id IS NOT NULL)"))
+    return "\nUNION ALL\n".join(parts)
+
+
+VALIDATE_CONSTRAINTS_SQL = _reference_sql()

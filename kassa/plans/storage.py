@@ -72,3 +72,21 @@ def validate_constraints(spark: SparkSession, data_dir: str, root: str | None =
         "table_name", "row_id", F.explode(constraints.BROKEN).alias("v")
     ).select("table_name", "row_id", F.col("v.rule").alias("rule"),
              F.col("v.column_name").alias("column_name"))
+
+
+def _counts_sql(read: bool) -> str:
+    raw = {"sales": "sale_headers"}
+    parts = []
+    for name in STORE_TABLES:
+        source = raw.get(name, name)
+        kept = f"(SELECT count(*) FROM (SELECT DISTINCT * FROM {source}))"
+        if read:
+            parts.append(f"SELECT '{name}' AS table_name, CAST((SELECT count(*) FROM {source}) AS BIGINT)"
+                         f" AS rows_read, CAST({kept} AS BIGINT) AS rows_kept")
+        else:
+            parts.append(f"SELECT '{name}' AS table_name, CAST({kept} AS BIGINT) AS rows")
+    return "\nUNION ALL\n".join(parts)
+
+
+LOAD_STORE_SQL = _counts_sql(read=True)
+WRITE_SNAPSHOT_SQL = _counts_sql(read=False)
