@@ -50,6 +50,12 @@ def given(col: Column) -> Column:
     return col.isNotNull() & (col != F.lit(""))
 
 
+def strip_space(col: Column | str) -> Column:
+    """Text without outer white space (tabs and line breaks included)."""
+    col = F.col(col) if isinstance(col, str) else col
+    return F.regexp_replace(col, r"(?U)^\s+|\s+$", "")
+
+
 def contains(col: Column, text: str) -> Column:
     """Case-insensitive "contains" with ``%`` and ``_`` acting as wildcards.
 

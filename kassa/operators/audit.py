@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kassa.functions.columns import TENANT, method_or_uzs, money_sum
+from kassa.functions.columns import TENANT, method_or_uzs, money_sum, strip_space
 from kassa.sources.store import Store
 
 SALE_INCOME_TEXT = "Mahsulot Sotildi"
@@ -64,7 +64,7 @@ def refund_audit(store: Store) -> DataFrame:
     """Each refund booked in the ledger against the sale its text names."""
     refunds = store.cash_flow.where(F.col("description").startswith(REFUND_PREFIX)).select(
         F.col("id").alias("entry_id"), *TENANT,
-        F.trim(F.substring(F.col("description"), len(REFUND_PREFIX) + 1, 1 << 30)).alias("sale_id"),
+        strip_space(F.substring(F.col("description"), len(REFUND_PREFIX) + 1, 1 << 30)).alias("sale_id"),
         "amount", (F.col("transaction_type") == "expense").alias("is_expense"),
     )
     sales = store.sales.select(
@@ -136,7 +136,7 @@ FROM s WHERE total_price <> expected_total
 
 REFUND_AUDIT_SQL = """
 WITH r AS (SELECT id AS entry_id, company_id, branch_id,
-                  trim(substr(description, 20)) AS sale_id, amount,
+                  regexp_replace(substr(description, 20), '^\\s+|\\s+$', '', 'g') AS sale_id, amount,
                   transaction_type = 'expense' AS is_expense
            FROM cash_flow WHERE starts_with(description, 'Refund for sale ID '))
 SELECT r.entry_id, r.company_id, r.branch_id, r.sale_id, r.amount, coalesce(r.is_expense, false) AS is_expense,

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kassa.functions.columns import TENANT, contains, given, scope
+from kassa.functions.columns import TENANT, contains, given, scope, strip_space
 from kassa.functions.ids import derived_id
 from kassa.functions.paging import page_rows, with_match_count
 from kassa.sources import schemas as S
@@ -305,7 +305,7 @@ def bulk_import_products(store: Store, requests: DataFrame, *,
     items = requests.select(
         "request_id", "at", "category_id", *TENANT, "created_by",
         F.posexplode_outer("items").alias("pos", "item"))
-    name_len = F.length(F.trim(F.col("item.name")))
+    name_len = F.length(strip_space(F.col("item.name")))
     fmt_len = F.length(F.col("item.bill_format"))
     item_ok = (
         F.col("item").isNotNull()

@@ -27,20 +27,24 @@ OUTCOMES = "outcomes"
 
 
 def run_batch(spark: SparkSession, data_dir: str, job: str, requests: DataFrame,
-              operate: Operate, columns: Sequence[str], *, key: str = "request_id",
+              operate: Operate, columns: Sequence[str], *, key: str | tuple[str, str] = "request_id",
               root: str | None = None) -> DataFrame:
     """Apply ``operate`` to the undecided requests and publish the result.
 
+    ``key`` names the request column that identifies a request, or a pair
+    (request column, outcome column) when the outcome names it differently.
     Returns the outcome table of every request decided so far (this run and
     earlier runs), restricted to ``columns``.
     """
+    request_key, outcome_key = (key, key) if isinstance(key, str) else key
     root = root or job_folder(spark, job, data_dir)
     previous = current_snapshot(spark, root)
     if previous:
         store = open_snapshot(spark, previous)
         manifest = snapshot_manifest(spark, previous)
         done = read_snapshot_table(spark, previous, OUTCOMES)
-        requests = requests.join(done.select(key), key, "left_anti")
+        decided = done.select(F.col(outcome_key).alias(request_key))
+        requests = requests.join(decided, request_key, "left_anti")
         if requests.isEmpty():
             return done.select(*columns)
     else:
@@ -68,7 +72,7 @@ def _table_change(table: str, change: Callable[[Store, DataFrame], tuple[DataFra
 def publish_table_change(spark: SparkSession, data_dir: str, job: str, table: str,
                          change: Callable[[Store, DataFrame], tuple[DataFrame, DataFrame]],
                          requests: DataFrame, columns: Sequence[str], *,
-                         key: str = "request_id") -> DataFrame:
+                         key: str | tuple[str, str] = "request_id") -> DataFrame:
     """Run a one-table catalogue, stock or ledger change as a published batch."""
     return run_batch(spark, data_dir, job, requests, _table_change(table, change), columns, key=key)
 
