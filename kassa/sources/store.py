@@ -9,7 +9,6 @@ never overwritten, and a stopped write leaves the previous snapshot current.
 
 from __future__ import annotations
 
-import dataclasses
 import json
 import os
 import uuid
@@ -93,22 +92,46 @@ def keep_once(df: DataFrame, key: str | None = None, row_key: str | None = None)
     return df.distinct()
 
 
-@dataclasses.dataclass(frozen=True)
+class _Opened:
+    """Opens each table once, on first use, for every store derived from it."""
+
+    def __init__(self, load):
+        self._load = load
+        self._cache: dict[str, DataFrame] = {}
+
+    def __call__(self, name: str) -> DataFrame:
+        if name not in self._cache:
+            self._cache[name] = self._load(name)
+        return self._cache[name]
+
+
 class Store:
-    """The nine shop tables."""
-
-    product_categories: DataFrame
-    products: DataFrame
-    sales: DataFrame
-    sales_items: DataFrame
-    purchases: DataFrame
-    purchase_items: DataFrame
-    transfers: DataFrame
-    transfer_products: DataFrame
-    cash_flow: DataFrame
+    """The nine shop tables.
+
+    Built either from DataFrames (``Store(products=..., ...)``) or lazily
+    from a loader, in which case a table is read (and its schema checked)
+    only when a job first uses it.
+    """
+
+    def __init__(self, _opened: _Opened | None = None, **tables: DataFrame):
+        unknown = set(tables) - set(STORE_TABLES)
+        if unknown:
+            raise TypeError(f"not store tables: {sorted(unknown)}")
+        if _opened is None and set(tables) != set(STORE_TABLES):
+            raise TypeError(f"missing store tables: {sorted(set(STORE_TABLES) - set(tables))}")
+        self._opened = _opened
+        self._tables = tables
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name in STORE_TABLES:
+            tables = self.__dict__.get("_tables", {})
+            if name in tables:
+                return tables[name]
+            return self.__dict__["_opened"](name)
+        raise AttributeError(name)
 
     def replace(self, **tables: DataFrame) -> "Store":
-        return dataclasses.replace(self, **tables)
+        return Store(self._opened, **{**self._tables, **tables})
 
     def tables(self) -> dict[str, DataFrame]:
         return {name: getattr(self, name) for name in STORE_TABLES}
@@ -121,13 +144,13 @@ def open_store(spark: SparkSession, folder: str) -> Store:
     kept once, partitioned on the document key; header and ledger tables carry
     unique ids, so they are read as they are.
     """
-    tables = {}
-    for name, schema in S.STORE_SCHEMAS.items():
-        df = read_table(spark, raw_path(folder, name), schema)
+    def load(name: str) -> DataFrame:
+        df = read_table(spark, raw_path(folder, name), S.STORE_SCHEMAS[name])
         if name in S.LINE_DOCUMENT_KEY:
             df = keep_once(df, S.LINE_DOCUMENT_KEY[name], S.LINE_ROW_KEY.get(name))
-        tables[name] = df
-    return Store(**tables)
+        return df
+
+    return Store(_Opened(load))
 
 
 # ---------------------------------------------------------------- snapshots
@@ -180,16 +203,17 @@ def snapshot_manifest(spark: SparkSession, folder: str) -> dict[str, dict]:
 
 
 def open_snapshot(spark: SparkSession, folder: str) -> Store:
-    """Open the store of a published snapshot."""
+    """Open the store of a published snapshot (lazily, like ``open_store``)."""
     manifest = snapshot_manifest(spark, folder)
-    tables = {}
-    for name, schema in S.STORE_SCHEMAS.items():
+
+    def load(name: str) -> DataFrame:
         entry = manifest[name]
-        df = read_table(spark, entry["path"], schema)
+        df = read_table(spark, entry["path"], S.STORE_SCHEMAS[name])
         if entry.get("raw") and name in S.LINE_DOCUMENT_KEY:
             df = keep_once(df, S.LINE_DOCUMENT_KEY[name], S.LINE_ROW_KEY.get(name))
-        tables[name] = df
-    return Store(**tables)
+        return df
+
+    return Store(_Opened(load))
 
 
 def read_snapshot_table(spark: SparkSession, folder: str, table: str) -> DataFrame:

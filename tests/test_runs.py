@@ -11,12 +11,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_root
 from kassa.operators import reports, sales
 from kassa.plans import changes
 from kassa.sources.store import current_snapshot, open_snapshot, open_store, read_raw
 from kassa.sources.workspace import job_folder
 from kassa.streaming import postings, totals
+from shop import data_root
 
 
 def small_dir() -> str:
