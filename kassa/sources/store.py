@@ -41,11 +41,13 @@ def _same_type(declared: T.DataType, found: T.DataType) -> bool:
 def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read one Parquet table with its declared schema.
 
-    The file's own schema (from the Parquet footers) is checked first so that
-    a missing column or a column of another type fails the read instead of
-    silently turning into NULLs.
+    The files' own schema (from a Parquet footer) is checked against the
+    declared one, so a missing column or a column of another type fails the
+    read instead of silently turning into NULLs. The folder is listed once;
+    the declared columns are then selected in their declared order.
     """
-    found = {f.name: f.dataType for f in spark.read.parquet(path).schema.fields}
+    df = spark.read.parquet(path)
+    found = {f.name: f.dataType for f in df.schema.fields}
     problems = []
     for field in schema.fields:
         if field.name not in found:
@@ -57,7 +59,7 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
             )
     if problems:
         raise SchemaMismatch(f"{path}: " + "; ".join(problems))
-    return spark.read.schema(schema).parquet(path)
+    return df.select(*[F.col(f.name) for f in schema.fields])
 
 
 def raw_path(folder: str, table: str) -> str:
