@@ -598,3 +598,67 @@ SELECT company_id, branch_id, target, CAST(rate AS BIGINT) AS rate,
 FROM c
 """
 
+
+
+def client_debts(store: Store, *, company_id: str | None = None,
+                 branch_id: str | None = None) -> DataFrame:
+    """What each client still owes a branch on sales made on credit.
+
+    Debt sales carry the part paid at the till in ``paid_amount``; the rest
+    is owed. One row per (tenant, client) with at least one debt sale.
+    """
+    debts = scope(store.sales, company_id, branch_id).where(
+        F.col("is_for_debt") & F.col("client_id").isNotNull())
+    owed = F.col("total_sale_price") - F.col("paid_amount")
+    return debts.groupBy(*TENANT, "client_id").agg(
+        F.count(F.lit(1)).alias("debt_sales"),
+        money_sum("total_sale_price").alias("debt_total"),
+        money_sum("paid_amount").alias("paid"),
+        money_sum(owed).alias("outstanding"),
+        F.min(F.when(owed > 0, F.col("created_at"))).alias("oldest_unpaid_at"),
+    )
+
+
+def dead_stock(store: Store, since: str, *, company_id: str | None = None,
+               branch_id: str | None = None) -> DataFrame:
+    """Products with stock on hand and no sale since a moment.
+
+    The last sale time per product is aggregated from the lines (partial
+    aggregation, so a best-selling product costs nothing extra) before it
+    meets the product table. Stock is valued at cost.
+    """
+    sold = (
+        store.sales_items.select("sale_id", "product_id")
+        .join(store.sales.where(F.col("created_at").isNotNull())
+              .select(F.col("id").alias("sale_id"), "created_at"), "sale_id", "inner")
+        .groupBy("product_id").agg(F.max("created_at").alias("last_sold_at"))
+    )
+    products = scope(store.products, company_id, branch_id).where(F.col("total_count") > 0)
+    joined = products.join(sold, products["id"] == sold["product_id"], "left")
+    still = joined.where(F.col("last_sold_at").isNull()
+                         | (F.col("last_sold_at") < F.lit(since).cast("timestamp_ntz")))
+    return still.select(
+        F.col("id").alias("product_id"), *TENANT, "name", "bill_format", "total_count",
+        "last_sold_at",
+        (F.col("incoming_price") * F.col("total_count")).cast("decimal(38,2)").alias("stock_cost"))
+
+
+CLIENT_DEBTS_SQL = """
+SELECT company_id, branch_id, client_id, CAST(count(*) AS BIGINT) AS debt_sales,
+       CAST(sum(total_sale_price) AS DECIMAL(38,2)) AS debt_total,
+       CAST(sum(paid_amount) AS DECIMAL(38,2)) AS paid,
+       CAST(sum(total_sale_price - paid_amount) AS DECIMAL(38,2)) AS outstanding,
+       min(CASE WHEN total_sale_price - paid_amount > 0 THEN created_at END) AS oldest_unpaid_at
+FROM sale_headers WHERE is_for_debt AND client_id IS NOT NULL
+GROUP BY 1, 2, 3
+"""
+
+DEAD_STOCK_SQL = """
+WITH s AS (SELECT l.product_id, max(h.created_at) AS last_sold_at
+           FROM (SELECT DISTINCT * FROM sales_items) l JOIN sale_headers h ON h.id = l.sale_id
+           WHERE h.created_at IS NOT NULL GROUP BY 1)
+SELECT p.id AS product_id, p.company_id, p.branch_id, p.name, p.bill_format, p.total_count,
+       s.last_sold_at, CAST(p.incoming_price * p.total_count AS DECIMAL(38,2)) AS stock_cost
+FROM products p LEFT JOIN s ON s.product_id = p.id
+WHERE p.total_count > 0 AND (s.last_sold_at IS NULL OR s.last_sold_at < TIMESTAMP '2026-07-01 00:00:00')
+"""

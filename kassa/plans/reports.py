@@ -160,3 +160,13 @@ WITH t AS (SELECT company_id, branch_id FROM sale_headers GROUP BY 1, 2
            ORDER BY count(*) DESC, company_id, branch_id LIMIT 1)
 SELECT s.* FROM sales_items s, t WHERE s.company_id = t.company_id AND s.branch_id = t.branch_id
 """
+
+
+def client_debts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each client owes each branch on credit sales."""
+    return reports.client_debts(open_store(spark, data_dir))
+
+
+def dead_stock(spark: SparkSession, data_dir: str, since: str = "2026-07-01 00:00:00") -> DataFrame:
+    """Products with stock and no sale since the start of July 2026."""
+    return reports.dead_stock(open_store(spark, data_dir), since)

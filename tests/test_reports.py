@@ -157,3 +157,24 @@ def test_usd_rate_from_feed(spark):
     assert [(str(r["day"]), r["usd_rate"], r["fresh"]) for r in daily] == [
         ("2025-01-01", 12850, True), ("2025-01-02", 12860, True)] + [
         (f"2025-01-0{d}", 12860, False) for d in range(3, 9)]
+
+
+def test_client_debts_sum_what_is_still_owed(spark, store):
+    from kassa.sources import schemas as S
+    from shop import t
+    # A made-up credit sale: 500.00 of 800.00 still owed.
+    credit = spark.createDataFrame(
+        [("s9", "c1", "u1", D("800.00"), True, D("300.00"), "uzs", "br1", "co1", t(9, 9))], S.SALES)
+    got = reports.client_debts(store.replace(sales=store.sales.unionByName(credit))).collect()
+    assert [(r["client_id"], r["debt_sales"], r["outstanding"], r["oldest_unpaid_at"]) for r in got] == [
+        ("c1", 1, D("500.00"), t(9, 9))]
+
+
+def test_dead_stock_lists_unsold_products_with_stock(store):
+    got = rows(reports.dead_stock(store, "2025-01-07 00:00:00", branch_id="br1"), "product_id",
+               "total_count", "stock_cost")
+    # p1 sold on the 7th; p2 last sold at midnight on the 7th (not before it); p3 has no stock.
+    assert got == []
+    got = rows(reports.dead_stock(store, "2025-01-08 00:00:00", branch_id="br1"), "product_id",
+               "stock_cost")
+    assert got == [("p1", D("80000.00")), ("p2", D("40.00"))]
