@@ -23,6 +23,19 @@ from kassa.sources.store import Store
 DEFAULT_TOP_K = 10
 
 
+def _named_or_zero(df: DataFrame, keys: dict[str, str | None], zeros: dict) -> DataFrame:
+    """When every key is named, make sure a row exists: an empty result
+    becomes one row of the named keys with ``zeros`` in the other columns."""
+    if any(v is None for v in keys.values()):
+        return df
+    spark = df.sparkSession
+    wanted = spark.createDataFrame([tuple(keys.values())], ", ".join(f"{k} string" for k in keys))
+    joined = wanted.join(df, list(keys), "left")
+    return joined.select(*[
+        F.coalesce(F.col(c), F.lit(zeros[c]).cast(df.schema[c].dataType)).alias(c) if c in zeros
+        else F.col(c) for c in df.columns])
+
+
 def _cash_in_range(store: Store, start, end, company_id, branch_id) -> DataFrame:
     cash = scope(store.cash_flow, company_id, branch_id)
     return cash.where(in_range(F.col("transaction_date"), start, end))
@@ -81,10 +94,12 @@ def inventory_value(store: Store, start: str | None = None, end: str | None = No
     products = scope(store.products, company_id, branch_id)
     value = F.when(in_range(F.col("created_at"), start, end),
                    F.col("standard_price") * F.col("total_count"))
-    return products.groupBy(*TENANT).agg(
+    out = products.groupBy(*TENANT).agg(
         F.lit("N/A").alias("payment_method"),
         F.coalesce(money_sum(value), F.lit(0).cast("decimal(38,2)")).alias("total_price"),
     )
+    return _named_or_zero(out, {"company_id": company_id, "branch_id": branch_id},
+                          {"payment_method": "N/A", "total_price": 0})
 
 
 def _headers_in_range(headers: DataFrame, start, end, company_id, branch_id) -> DataFrame:
@@ -205,13 +220,17 @@ def client_dashboard(store: Store, *, company_id: str | None = None,
         F.max("total_sale_price").alias("top_transaction"),
         F.avg(F.col("units").cast("double")).alias("_avg_units"),
     )
-    return out.select(
+    out = out.select(
         *TENANT, "client_id", "visit_count", "total_purchase_sum",
         (F.col("total_purchase_sum").cast("double") / F.col("visit_count")).alias("average_receipt"),
         "top_transaction",
         F.coalesce(F.col("_avg_units"), F.lit(0.0)).alias("average_product_count"),
         F.lit(0.0).alias("average_discount"),
     )
+    return _named_or_zero(
+        out, {"company_id": company_id, "branch_id": branch_id, "client_id": client_id},
+        {"visit_count": 0, "total_purchase_sum": 0, "average_receipt": 0.0, "top_transaction": 0,
+         "average_product_count": 0.0, "average_discount": 0.0})
 
 
 def _stock_groups(products: DataFrame, group: F.Column, name: str) -> DataFrame:
@@ -305,7 +324,18 @@ def product_dashboard(store: Store, rate: int, targets=("USD", "UZS"), *,
     and UZS values are summed separately, converted once and rounded once.
     """
     products = scope(store.products, company_id, branch_id)
-    return _dashboard(products, F.lit(int(rate)), _targets(targets)).drop("rate")
+    out = _dashboard(products, F.lit(int(rate)), _targets(targets)).drop("rate")
+    if company_id is None or branch_id is None:
+        return out
+    parts = [_named_or_zero(out.where(F.col("target") == t),
+                            {"company_id": company_id, "branch_id": branch_id, "target": t},
+                            {"product_items": 0, "product_units": 0, "amount_delivery_price": 0,
+                             "amount_sale_price": 0})
+             for t in _targets(targets)]
+    result = parts[0]
+    for part in parts[1:]:
+        result = result.unionByName(part)
+    return result
 
 
 def product_dashboard_with_rate(store: Store, rate_row: DataFrame, targets=("UZS", "USD")) -> DataFrame:

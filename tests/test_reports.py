@@ -178,3 +178,17 @@ def test_dead_stock_lists_unsold_products_with_stock(store):
     got = rows(reports.dead_stock(store, "2025-01-08 00:00:00", branch_id="br1"), "product_id",
                "stock_cost")
     assert got == [("p1", D("80000.00")), ("p2", D("40.00"))]
+
+
+def test_named_empty_tenant_and_client_give_zeros(store):
+    inv = reports.inventory_value(store, "2025-01-01 00:00:00", "2025-01-31 00:00:00",
+                                  company_id="co1", branch_id="br-empty").collect()
+    assert [(r["branch_id"], r["payment_method"], r["total_price"]) for r in inv] == [
+        ("br-empty", "N/A", D("0.00"))]
+    dash = reports.client_dashboard(store, company_id="co1", branch_id="br1", client_id="nobody").collect()
+    assert [(r["visit_count"], r["total_purchase_sum"], r["average_product_count"]) for r in dash] == [
+        (0, D("0.00"), 0.0)]
+    fx_dash = reports.product_dashboard(store, 12850, ["USD", "UZS"], company_id="co1",
+                                        branch_id="br-empty").collect()
+    assert sorted((r["target"], r["product_items"], r["amount_sale_price"]) for r in fx_dash) == [
+        ("USD", 0, D("0.00")), ("UZS", 0, D("0.00"))]
