@@ -114,14 +114,14 @@ def post_purchases(store: Store, requests: DataFrame) -> tuple[Store, DataFrame]
         F.col("item.price").alias("price"))
     unknown = unknown_products(items, store).withColumn("_unknown", F.lit(True))
     stored = store.purchases.select(F.col("id").alias("purchase_id")).withColumn("_stored", F.lit(True))
-    judged = priced.join(unknown, "request_id", "left").join(stored, "purchase_id", "left")
+    screened = priced.join(unknown, "request_id", "left").join(stored, "purchase_id", "left")
     reason = (F.when(F.col("_stored").isNotNull(), F.lit("already posted"))
               .when(F.col("price_reason").isNotNull(), F.col("price_reason"))
               .when(~valid_method(), F.lit("invalid payment method"))
               .when(F.col("_unknown").isNotNull(), F.lit("unknown product")))
-    judged = materialize(
-        judged.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull()))
-    accepted = judged.where("accepted")
+    screened = materialize(
+        screened.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull()))
+    accepted = screened.where("accepted")
 
     changes = (
         items.join(accepted.select("request_id"), "request_id", "left_semi")
@@ -132,7 +132,7 @@ def post_purchases(store: Store, requests: DataFrame) -> tuple[Store, DataFrame]
     decided = materialize(add_in_order(changes, stock))
     added = decided.where("applied").groupBy("request_id").agg(
         F.sum("quantity").cast("bigint").alias("units_added"))
-    outcomes = judged.join(added, "request_id", "left").select(
+    outcomes = screened.join(added, "request_id", "left").select(
         "request_id", "accepted", "reason",
         F.when(F.col("accepted"), F.col("purchase_id")).alias("purchase_id"),
         F.when(F.col("accepted"), F.col("total_cost")).alias("total_cost"),
@@ -173,8 +173,8 @@ def void_purchases(store: Store, requests: DataFrame) -> tuple[Store, DataFrame]
     reqs = once_per_request(requests)
     purchases = store.purchases.select(
         F.col("id").alias("doc_id"), *TENANT, "total_cost", F.col("payment_method").alias("_method"))
-    judged = first_valid_void(reqs, purchases)
-    candidates = judged.where(F.col("reason").isNull())
+    screened = first_valid_void(reqs, purchases)
+    candidates = screened.where(F.col("reason").isNull())
     lines = store.purchase_items.join(candidates.select(F.col("doc_id").alias("purchase_id")),
                                       "purchase_id", "left_semi")
     demand = materialize(
@@ -187,7 +187,7 @@ def void_purchases(store: Store, requests: DataFrame) -> tuple[Store, DataFrame]
     covered = cover_in_order(demand, stock, doc="request_id", order=[F.col("seq")],
                              bucket=seq_bucket("seq"))
     units = demand.groupBy("request_id").agg(F.sum("quantity").cast("bigint").alias("_units"))
-    decided = judged.join(covered, "request_id", "left").join(units, "request_id", "left")
+    decided = screened.join(covered, "request_id", "left").join(units, "request_id", "left")
     reason = F.when(F.col("reason").isNotNull(), F.col("reason")).when(
         ~F.coalesce("covered", F.lit(True)), F.lit("short stock"))
     decided = materialize(decided.withColumn("reason", reason))

@@ -44,14 +44,14 @@ def _sale_events(store: Store, requests: DataFrame) -> tuple[DataFrame, DataFram
         "request_id", "seq", *TENANT, F.col("item.product_id").alias("product_id"),
         F.col("item.quantity").alias("quantity"))
     unknown = unknown_products(items, store).withColumn("_unknown", F.lit(True))
-    judged = priced.join(unknown, "request_id", "left").select(
+    screened = priced.join(unknown, "request_id", "left").select(
         "request_id", "seq", F.lit("sale").alias("kind"),
         (F.col("price_reason").isNull() & sale_ops.valid_method()
          & F.col("_unknown").isNull()).alias("valid"))
-    events = items.join(judged.where("valid").select("request_id"), "request_id", "left_semi") \
+    events = items.join(screened.where("valid").select("request_id"), "request_id", "left_semi") \
         .groupBy("request_id", "seq", "product_id").agg(F.sum("quantity").alias("quantity")) \
         .withColumn("mode", F.lit("take"))
-    return judged, events
+    return screened, events
 
 
 def _purchase_events(store: Store, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -60,14 +60,14 @@ def _purchase_events(store: Store, requests: DataFrame) -> tuple[DataFrame, Data
         "request_id", "seq", *TENANT, F.col("item.product_id").alias("product_id"),
         F.col("item.quantity").alias("quantity"))
     unknown = unknown_products(items, store).withColumn("_unknown", F.lit(True))
-    judged = priced.join(unknown, "request_id", "left").select(
+    screened = priced.join(unknown, "request_id", "left").select(
         "request_id", "seq", F.lit("purchase").alias("kind"),
         (F.col("price_reason").isNull() & sale_ops.valid_method()
          & F.col("_unknown").isNull()).alias("valid"))
-    events = items.join(judged.where("valid").select("request_id"), "request_id", "left_semi") \
+    events = items.join(screened.where("valid").select("request_id"), "request_id", "left_semi") \
         .groupBy("request_id", "seq", "product_id").agg(F.sum("quantity").alias("quantity")) \
         .withColumn("mode", F.lit("add"))
-    return judged, events
+    return screened, events
 
 
 def _void_events(store: Store, requests: DataFrame, kind: str) -> tuple[DataFrame, DataFrame]:
@@ -77,20 +77,20 @@ def _void_events(store: Store, requests: DataFrame, kind: str) -> tuple[DataFram
     else:
         docs = store.purchases.select(F.col("id").alias("doc_id"), *TENANT)
         lines, key, mode = store.purchase_items, "purchase_id", "take"
-    judged = first_valid_void(once_per_request(requests), docs)
-    valid = judged.where(F.col("reason").isNull()).select("request_id", "seq",
+    screened = first_valid_void(once_per_request(requests), docs)
+    valid = screened.where(F.col("reason").isNull()).select("request_id", "seq",
                                                           F.col("doc_id").alias(key))
     events = lines.join(valid, key, "inner").groupBy("request_id", "seq", "product_id").agg(
         F.sum("quantity").alias("quantity")).withColumn("mode", F.lit(mode))
-    return judged.select("request_id", "seq", F.lit(kind).alias("kind"),
+    return screened.select("request_id", "seq", F.lit(kind).alias("kind"),
                          F.col("reason").isNull().alias("valid")), events
 
 
 def _transfer_events(store: Store, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
-    judged, items = decide_transfers(store, requests)
+    screened, items = decide_transfers(store, requests)
     # Only the stock-independent reasons count here; stock is decided by the replay.
     base_ok = F.col("reason").isNull() | (F.col("reason") == "short stock")
-    valid = judged.select("request_id", "seq", F.lit("transfer").alias("kind"), base_ok.alias("valid"))
+    valid = screened.select("request_id", "seq", F.lit("transfer").alias("kind"), base_ok.alias("valid"))
     events = items.join(valid.where("valid").select("request_id"), "request_id", "left_semi") \
         .groupBy("request_id", "seq", "cross", "product_id").agg(F.sum("quantity").alias("quantity")) \
         .select("request_id", "seq", "product_id", "quantity",
@@ -133,10 +133,10 @@ def replay_sequential(spark, store: Store, sale_requests: DataFrame,
              _void_events(store, doc_requests.where(F.col("kind") == "void_sale"), "void_sale"),
              _void_events(store, doc_requests.where(F.col("kind") == "void_purchase"), "void_purchase"),
              _transfer_events(store, doc_requests.where(F.col("kind") == "transfer"))]
-    judged = parts[0][0]
+    screened = parts[0][0]
     events = parts[0][1]
     for j, e in parts[1:]:
-        judged = judged.unionByName(j)
+        screened = screened.unionByName(j)
         events = events.unionByName(e.select(*events.columns))
     stock = store.products.select(F.col("id").alias("product_id"),
                                   F.coalesce("total_count", F.lit(0)).cast("bigint").alias("available"))
@@ -153,7 +153,7 @@ def replay_sequential(spark, store: Store, sale_requests: DataFrame,
         if changed.isEmpty():
             break
     per_request = guess.groupBy("request_id").agg(F.bool_and("applied").alias("_all"))
-    outcomes = judged.join(per_request, "request_id", "left").select(
+    outcomes = screened.join(per_request, "request_id", "left").select(
         "request_id", "kind",
         (F.col("valid") & (F.col("kind").isin("sale", "purchase", "void_sale")
                            | F.coalesce("_all", F.lit(True)))).alias("accepted"),

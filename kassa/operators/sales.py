@@ -93,14 +93,14 @@ def post_sales(store: Store, requests: DataFrame,
                          F.col("item.sale_price").alias("sale_price"))
     unknown = unknown_products(items, store).withColumn("_unknown", F.lit(True))
     stored = store.sales.select(F.col("id").alias("sale_id")).withColumn("_stored", F.lit(True))
-    judged = priced.join(unknown, "request_id", "left").join(stored, "sale_id", "left")
+    screened = priced.join(unknown, "request_id", "left").join(stored, "sale_id", "left")
     reason = (F.when(F.col("_stored").isNotNull(), F.lit("already posted"))
               .when(F.col("price_reason").isNotNull(), F.col("price_reason"))
               .when(~valid_method(), F.lit("invalid payment method"))
               .when(F.col("_unknown").isNotNull(), F.lit("unknown product")))
-    judged = materialize(
-        judged.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull()))
-    accepted = judged.where("accepted")
+    screened = materialize(
+        screened.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull()))
+    accepted = screened.where("accepted")
 
     demand = (
         items.join(accepted.select("request_id"), "request_id", "left_semi")
@@ -110,7 +110,7 @@ def post_sales(store: Store, requests: DataFrame,
         F.col("id").alias("product_id"), F.coalesce("total_count", F.lit(0)).alias("available"))
     covered = cover_in_order(demand, stock, doc="request_id",
                              order=[F.col("seq")], bucket=seq_bucket("seq"))
-    outcomes = materialize(judged.join(covered, "request_id", "left").select(
+    outcomes = materialize(screened.join(covered, "request_id", "left").select(
         "request_id", "accepted", "reason",
         F.when(F.col("accepted"), F.col("sale_id")).alias("sale_id"),
         F.when(F.col("accepted"), F.col("total_sale_price")).alias("total_sale_price"),
@@ -185,14 +185,14 @@ def void_sales(store: Store, requests: DataFrame) -> tuple[Store, DataFrame]:
     sales = store.sales.select(
         F.col("id").alias("doc_id"), *TENANT, "total_sale_price",
         F.col("payment_method").alias("_sale_method"))
-    judged = materialize(first_valid_void(reqs, sales))
-    accepted = judged.where(F.col("reason").isNull())
+    screened = materialize(first_valid_void(reqs, sales))
+    accepted = screened.where(F.col("reason").isNull())
     lines = store.sales_items.join(accepted.select(F.col("doc_id").alias("sale_id")),
                                    "sale_id", "left_semi")
     per_sale = lines.groupBy("sale_id").agg(
         F.sum("quantity").cast("bigint").alias("units_restored"),
         F.count(F.lit(1)).cast("bigint").alias("line_count"))
-    outcomes = judged.join(per_sale, judged["doc_id"] == per_sale["sale_id"], "left").select(
+    outcomes = screened.join(per_sale, screened["doc_id"] == per_sale["sale_id"], "left").select(
         "request_id", F.col("reason").isNull().alias("accepted"), "reason",
         F.when(F.col("reason").isNull(), F.col("doc_id")).alias("sale_id"),
         F.when(F.col("reason").isNull(), F.col("total_sale_price")).alias("refund_amount"),

@@ -25,7 +25,7 @@ from kassa.sources.store import Store
 def decide_transfers(store: Store, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Judge transfer requests (doc_requests of kind transfer).
 
-    Returns ``(judged, items)``: one row per request with ``reason`` (NULL
+    Returns ``(screened, items)``: one row per request with ``reason`` (NULL
     when accepted) and one row per item with its source product.
     """
     reqs = once_per_request(requests).withColumn("transfer_id", derived_id("transfer", "request_id"))
@@ -66,10 +66,10 @@ def decide_transfers(store: Store, requests: DataFrame) -> tuple[DataFrame, Data
         (F.col("running") - F.col("quantity") + F.col("_q")
          <= F.coalesce("available", F.lit(0))).alias("_fits"))
     covered = fits.groupBy("request_id").agg(F.bool_and("_fits").alias("_covered"))
-    judged = materialize(first.join(covered, "request_id", "left").withColumn(
+    screened = materialize(first.join(covered, "request_id", "left").withColumn(
         "reason", F.when(F.col("reason").isNotNull(), F.col("reason"))
         .when(~F.coalesce("_covered", F.lit(True)), F.lit("short stock"))))
-    return judged, materialize(checked)
+    return screened, materialize(checked)
 
 
 def _clone_categories(store: Store, moves: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -99,9 +99,9 @@ def _clone_categories(store: Store, moves: DataFrame) -> tuple[DataFrame, DataFr
 
 def move_stock(store: Store, requests: DataFrame) -> tuple[Store, DataFrame, DataFrame]:
     """Check, subtract and clone. Returns the new store (products and
-    categories changed), one row per moved item, and the judged requests."""
-    judged, items = decide_transfers(store, requests)
-    accepted = judged.where(F.col("reason").isNull())
+    categories changed), one row per moved item, and the screened requests."""
+    screened, items = decide_transfers(store, requests)
+    accepted = screened.where(F.col("reason").isNull())
     moves = items.join(accepted.select("request_id"), "request_id", "left_semi").where("cross")
     chosen, fresh = _clone_categories(store, moves)
     source = store.products.select(
@@ -131,7 +131,7 @@ def move_stock(store: Store, requests: DataFrame) -> tuple[Store, DataFrame, Dat
         F.col("quantity").alias("clone_total_count"),
         (F.col("_existing").isNull() & (F.col("request_id") == F.col("_first_request"))
          & (F.col("position") == F.col("_first_position"))).alias("clone_category_created"))
-    return store.replace(products=products, product_categories=categories), moved, judged
+    return store.replace(products=products, product_categories=categories), moved, screened
 
 
 def post_transfers(store: Store, requests: DataFrame) -> tuple[Store, DataFrame]:
@@ -140,12 +140,12 @@ def post_transfers(store: Store, requests: DataFrame) -> tuple[Store, DataFrame]
     Outcome columns: request_id, accepted, reason, transfer_id, units_moved,
     clones_created.
     """
-    moved_store, moved, judged = move_stock(store, requests)
-    accepted = judged.where(F.col("reason").isNull())
+    moved_store, moved, screened = move_stock(store, requests)
+    accepted = screened.where(F.col("reason").isNull())
     per_request = moved.groupBy("request_id").agg(
         F.sum("quantity").cast("bigint").alias("_units"), F.count(F.lit(1)).alias("_clones"))
     ok = F.col("reason").isNull()
-    outcomes = judged.join(per_request, "request_id", "left").select(
+    outcomes = screened.join(per_request, "request_id", "left").select(
         "request_id", ok.alias("accepted"), "reason",
         F.when(ok, F.col("transfer_id")).alias("transfer_id"),
         F.when(ok, F.coalesce("_units", F.lit(0))).cast("bigint").alias("units_moved"),

@@ -124,9 +124,9 @@ def post_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
 def move_stock(spark: SparkSession, data_dir: str) -> DataFrame:
     """Move stock for the transfer requests; one row per moved item."""
     def operate(store: Store, requests: DataFrame) -> tuple[Store, DataFrame]:
-        new_store, moved, judged = transfers.move_stock(store, requests)
+        new_store, moved, screened = transfers.move_stock(store, requests)
         # Outcomes keep every decided request; rejected ones carry no item.
-        decided = judged.select("request_id", "reason").join(moved, "request_id", "left")
+        decided = screened.select("request_id", "reason").join(moved, "request_id", "left")
         return new_store, decided
 
     columns = ["request_id", "position", "source_product_id", "to_branch_id", "quantity",
