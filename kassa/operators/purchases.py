@@ -65,7 +65,7 @@ _REPLAY_SCHEMA = "product_id string, request_id string, applied boolean"
 def _replay_product(pdf: pd.DataFrame) -> pd.DataFrame:
     """Apply one product's changes in order, skipping those that would go negative."""
     pdf = pdf.sort_values(["seq", "request_id"])
-    balance = int(pdf["available"].iloc[0])
+    balance = int(pdf["start"].iloc[0])
     applied = []
     for delta in pdf["quantity"].astype("int64"):
         if balance + delta >= 0:
@@ -82,19 +82,35 @@ def add_in_order(changes: DataFrame, stock: DataFrame) -> DataFrame:
 
     ``changes``: request_id, seq, product_id, quantity. ``stock``:
     product_id, available. Returns changes with ``applied``.
+
+    Until a product's running balance would first dip below zero, every
+    change applies; that part is a bucketed running sum. Only the changes
+    from a product's first dip onward are replayed one by one (grouped per
+    product), starting from the balance just before the dip.
     """
     running = running_total(changes, ["product_id"], [F.col("seq"), F.col("request_id")],
                             "quantity", seq_bucket("seq"))
     with_stock = running.join(stock, "product_id", "left").withColumn(
         "available", F.coalesce("available", F.lit(0)))
-    dips = with_stock.where(F.col("available") + F.col("running") < 0).select("product_id").distinct()
-    smooth = with_stock.join(dips, "product_id", "left_anti").withColumn("applied", F.lit(True))
+    first_dip = (
+        with_stock.where(F.col("available") + F.col("running") < 0)
+        .groupBy("product_id")
+        .agg(F.min(F.struct("seq", "request_id", (F.col("available") + F.col("running")
+                                                   - F.col("quantity")).alias("start"))).alias("d"))
+        .select("product_id", F.col("d.seq").alias("_dip_seq"), F.col("d.request_id").alias("_dip_req"),
+                F.col("d.start").alias("start"))
+    )
+    marked = with_stock.join(first_dip, "product_id", "left")
+    after_dip = F.col("_dip_seq").isNotNull() & (
+        (F.col("seq") > F.col("_dip_seq"))
+        | ((F.col("seq") == F.col("_dip_seq")) & (F.col("request_id") >= F.col("_dip_req"))))
+    smooth = marked.where(~after_dip).withColumn("applied", F.lit(True))
+    tail = marked.where(after_dip)
     replayed = (
-        with_stock.join(dips, "product_id", "left_semi")
-        .select("product_id", "request_id", "seq", "quantity", "available")
+        tail.select("product_id", "request_id", "seq", "quantity", "start")
         .groupBy("product_id").applyInPandas(_replay_product, _REPLAY_SCHEMA)
     )
-    rough = with_stock.join(replayed, ["product_id", "request_id"], "inner")
+    rough = tail.join(replayed, ["product_id", "request_id"], "inner")
     cols = ["request_id", "seq", "product_id", "quantity", "applied"]
     return smooth.select(*cols).unionByName(rough.select(*cols))
 

@@ -166,3 +166,26 @@ def test_running_total_splits_a_hot_key(spark):
 def test_request_prices_keep_sub_cent_digits():
     price = S.SALE_REQUESTS["items"].dataType.elementType["sale_price"].dataType
     assert (price.precision, price.scale) == (19, 6)
+
+
+def test_stock_additions_match_one_by_one(spark):
+    import random
+
+    from kassa.operators.purchases import add_in_order
+
+    rng = random.Random(7)
+    start = {"a": 0, "b": 5, "c": -4, "d": 100}
+    rows = []
+    for seq in range(1, 400):
+        product = rng.choice("abcd")
+        rows.append((f"r{seq:04d}", seq, product, rng.randint(-8, 6)))
+    changes = spark.createDataFrame(rows, "request_id string, seq long, product_id string, quantity int")
+    stock = spark.createDataFrame(list(start.items()), "product_id string, available long")
+    got = {(r["request_id"], r["product_id"]): r["applied"] for r in add_in_order(changes, stock).collect()}
+    balance, want = dict(start), {}
+    for rid, _, product, q in rows:
+        ok = balance[product] + q >= 0
+        if ok:
+            balance[product] += q
+        want[(rid, product)] = ok
+    assert got == want
