@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kassa.functions.columns import TENANT, method_or_uzs
-from kassa.functions.ids import derived_id
+from kassa.functions.ids import derived_id, may_be_derived
 from kassa.functions.materialize import materialize
 from kassa.functions.prefix import running_total, seq_bucket
 from kassa.operators.cash import (
@@ -129,7 +129,8 @@ def post_purchases(store: Store, requests: DataFrame) -> tuple[Store, DataFrame]
         F.col("item.product_id").alias("product_id"), F.col("item.quantity").alias("quantity"),
         F.col("item.price").alias("price"))
     unknown = unknown_products(items, store).withColumn("_unknown", F.lit(True))
-    stored = store.purchases.select(F.col("id").alias("purchase_id")).withColumn("_stored", F.lit(True))
+    stored = store.purchases.where(may_be_derived(F.col("id"))).select(
+        F.col("id").alias("purchase_id")).withColumn("_stored", F.lit(True))
     screened = priced.join(unknown, "request_id", "left").join(stored, "purchase_id", "left")
     reason = (F.when(F.col("_stored").isNotNull(), F.lit("already posted"))
               .when(F.col("price_reason").isNotNull(), F.col("price_reason"))

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kassa.functions.columns import TENANT, method_or_uzs
-from kassa.functions.ids import derived_id
+from kassa.functions.ids import derived_id, may_be_derived
 from kassa.functions.materialize import materialize
 from kassa.functions.prefix import seq_bucket
 from kassa.operators.cash import SALE_INCOME, SALE_REFUND_PREFIX, ledger_rows, valid_method
@@ -92,7 +92,8 @@ def post_sales(store: Store, requests: DataFrame,
                          F.col("item.quantity").alias("quantity"),
                          F.col("item.sale_price").alias("sale_price"))
     unknown = unknown_products(items, store).withColumn("_unknown", F.lit(True))
-    stored = store.sales.select(F.col("id").alias("sale_id")).withColumn("_stored", F.lit(True))
+    stored = store.sales.where(may_be_derived(F.col("id"))).select(
+        F.col("id").alias("sale_id")).withColumn("_stored", F.lit(True))
     screened = priced.join(unknown, "request_id", "left").join(stored, "sale_id", "left")
     reason = (F.when(F.col("_stored").isNotNull(), F.lit("already posted"))
               .when(F.col("price_reason").isNotNull(), F.col("price_reason"))

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kassa.functions.ids import derived_id
+from kassa.functions.ids import derived_id, may_be_derived
 from kassa.functions.materialize import materialize
 from kassa.functions.prefix import running_total, seq_bucket
 from kassa.operators.catalog import DEFAULT_IMAGE, TRANSFER_CATEGORY
@@ -44,7 +44,8 @@ def decide_transfers(store: Store, requests: DataFrame) -> tuple[DataFrame, Data
     per_request = checked.groupBy("request_id").agg(
         F.bool_or(F.col("quantity") < 0).alias("_negative"),
         F.bool_or(F.col("_known").isNull()).alias("_unknown"))
-    stored = store.transfers.select(F.col("id").alias("transfer_id")).withColumn("_stored", F.lit(True))
+    stored = store.transfers.where(may_be_derived(F.col("id"))).select(
+        F.col("id").alias("transfer_id")).withColumn("_stored", F.lit(True))
     first = reqs.join(per_request, "request_id", "left").join(stored, "transfer_id", "left")
     pre_reason = (F.when(F.col("_stored").isNotNull(), F.lit("already posted"))
                   .when(F.coalesce("_negative", F.lit(False)), F.lit("negative quantity"))

@@ -189,3 +189,15 @@ def test_stock_additions_match_one_by_one(spark):
             balance[product] += q
         want[(rid, product)] = ok
     assert got == want
+
+
+def test_derived_ids_never_look_like_random_ids(spark):
+    from kassa.functions.ids import derived_id, may_be_derived
+
+    df = spark.createDataFrame([("r1",), ("r2",)], "request_id string").select(
+        derived_id("sale", "request_id").alias("id"))
+    ids = [r["id"] for r in df.collect()]
+    assert len(set(ids)) == 2 and all(len(i) == 36 and i[14] == "8" for i in ids)
+    # A random (version 4) id is never taken for a derived one.
+    random_id = spark.createDataFrame([("6b7e7c75-a582-4856-95a0-8e235ed4934b",)], "id string")
+    assert random_id.where(may_be_derived(F.col("id"))).count() == 0
