@@ -6,8 +6,6 @@ code generation and push down to the Parquet scan where Spark can.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -82,11 +80,6 @@ def money_sum(col: Column | str) -> Column:
     return F.sum(col).cast("decimal(38,2)")
 
 
-def round_money(col: Column) -> Column:
-    """Round half up to two places (Spark rounds decimals HALF_UP)."""
-    return F.round(col, 2)
-
-
 def weekday_name(col: Column) -> Column:
     """English weekday name blank-padded to nine characters ("Monday   ")."""
     return F.rpad(F.date_format(col, "EEEE"), 9, " ")
@@ -120,7 +113,3 @@ def period_start(col: Column, period: str) -> Column:
             first = F.floor((year - 1) / F.lit(size)).cast("int") * size + 1
         return F.make_date(first, F.lit(1), F.lit(1))
     raise ValueError(f"unknown period {period!r}; expected one of {', '.join(PERIODS)}")
-
-
-def cols(names: Sequence[str]) -> list[Column]:
-    return [F.col(n) for n in names]
