@@ -184,9 +184,13 @@ def post_purchases(store: Store, requests: DataFrame) -> tuple[Store, DataFrame]
     return new, outcomes
 
 
-def void_purchases(store: Store, requests: DataFrame) -> tuple[Store, DataFrame]:
+def void_purchases(store: Store, requests: DataFrame,
+                   available: DataFrame | None = None) -> tuple[Store, DataFrame]:
     """Void purchases: take their units back out of stock, delete lines and
-    header and book an income; short stock rejects the whole void."""
+    header and book an income; short stock rejects the whole void.
+
+    ``available`` (product_id, available) replaces the stored balances as the
+    limit of the running demand."""
     reqs = once_per_request(requests)
     purchases = store.purchases.select(
         F.col("id").alias("doc_id"), *TENANT, "total_cost", F.col("payment_method").alias("_method"))
@@ -199,8 +203,8 @@ def void_purchases(store: Store, requests: DataFrame) -> tuple[Store, DataFrame]
         .join(candidates.select(F.col("doc_id").alias("purchase_id"), "request_id", "seq"),
               "purchase_id", "inner")
     )
-    stock = store.products.select(F.col("id").alias("product_id"),
-                                  F.coalesce("total_count", F.lit(0)).alias("available"))
+    stock = available if available is not None else store.products.select(
+        F.col("id").alias("product_id"), F.coalesce("total_count", F.lit(0)).alias("available"))
     covered = cover_in_order(demand, stock, doc="request_id", order=[F.col("seq")],
                              bucket=seq_bucket("seq"))
     units = demand.groupBy("request_id").agg(F.sum("quantity").cast("bigint").alias("_units"))

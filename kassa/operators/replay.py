@@ -27,6 +27,7 @@ from kassa.operators import purchases as purchase_ops
 from kassa.operators import sales as sale_ops
 from kassa.operators.sales import first_valid_void, once_per_request, unknown_products
 from kassa.operators.stock import apply_deltas
+from kassa.operators import transfers as transfer_ops
 from kassa.operators.transfers import decide_transfers
 from kassa.sources.store import Store
 
@@ -164,3 +165,40 @@ def replay_sequential(spark, store: Store, sale_requests: DataFrame,
         F.col("product_id").alias("id"),
         F.when(F.col("mode") == "take", -F.col("quantity")).otherwise(F.col("quantity")).alias("delta"))
     return outcomes, apply_deltas(store.products, deltas)
+
+
+def apply_replay(store: Store, outcomes: DataFrame, balances: DataFrame,
+                 sale_requests: DataFrame, doc_requests: DataFrame) -> Store:
+    """The store after the replay.
+
+    The accepted requests are posted with the batch operators, in the order
+    sales, purchases, sale voids, purchase voids, transfers, with stock
+    checks lifted (the replay already decided them), which stores their
+    headers, lines, ledger entries, transfer clones and categories. Stored
+    products then take the replayed balances; clones keep their own.
+    """
+    accepted = outcomes.where("accepted").select("request_id")
+    unlimited = store.products.select(F.col("id").alias("product_id"),
+                                      F.lit(1 << 62).cast("bigint").alias("available"))
+
+    def only(requests: DataFrame, kind: str | None = None) -> DataFrame:
+        if kind is not None:
+            requests = requests.where(F.col("kind") == kind)
+        return requests.join(accepted, "request_id", "left_semi")
+
+    # Each step starts from the stored products: their balances come from
+    # the replay, so the steps' own stock changes are not carried along.
+    base = store.products
+    step, _ = sale_ops.post_sales(store, only(sale_requests), available=unlimited)
+    step, _ = purchase_ops.post_purchases(step.replace(products=base),
+                                          only(doc_requests, "purchase"))
+    step, _ = sale_ops.void_sales(step.replace(products=base), only(doc_requests, "void_sale"))
+    step, _ = purchase_ops.void_purchases(step.replace(products=base),
+                                          only(doc_requests, "void_purchase"), available=unlimited)
+    step, _ = transfer_ops.post_transfers(step.replace(products=base),
+                                          only(doc_requests, "transfer"), available=unlimited)
+    replayed = balances.select("id", F.col("total_count").alias("_replayed"))
+    products = step.products.join(replayed, "id", "left").select(*[
+        (F.coalesce(F.col("_replayed"), F.col(c)) if c == "total_count" else F.col(c)).alias(c)
+        for c in step.products.columns])
+    return step.replace(products=products)

@@ -22,8 +22,9 @@ from kassa.sources import schemas as S
 from kassa.sources.store import Store
 
 
-def decide_transfers(store: Store, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Judge transfer requests (doc_requests of kind transfer).
+def decide_transfers(store: Store, requests: DataFrame,
+                     available: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """Screen transfer requests (doc_requests of kind transfer).
 
     Returns ``(screened, items)``: one row per request with ``reason`` (NULL
     when accepted) and one row per item with its source product.
@@ -60,8 +61,8 @@ def decide_transfers(store: Store, requests: DataFrame) -> tuple[DataFrame, Data
         .withColumn("quantity", F.when(F.col("cross"), F.col("_q")).otherwise(F.lit(0)))
     )
     running = running_total(demand, ["product_id"], [F.col("seq")], "quantity", seq_bucket("seq"))
-    stock = store.products.select(F.col("id").alias("product_id"),
-                                  F.coalesce("total_count", F.lit(0)).alias("available"))
+    stock = available if available is not None else store.products.select(
+        F.col("id").alias("product_id"), F.coalesce("total_count", F.lit(0)).alias("available"))
     fits = running.join(stock, "product_id", "left").select(
         "request_id",
         (F.col("running") - F.col("quantity") + F.col("_q")
@@ -98,10 +99,11 @@ def _clone_categories(store: Store, moves: DataFrame) -> tuple[DataFrame, DataFr
     return chosen, fresh
 
 
-def move_stock(store: Store, requests: DataFrame) -> tuple[Store, DataFrame, DataFrame]:
+def move_stock(store: Store, requests: DataFrame,
+               available: DataFrame | None = None) -> tuple[Store, DataFrame, DataFrame]:
     """Check, subtract and clone. Returns the new store (products and
     categories changed), one row per moved item, and the screened requests."""
-    screened, items = decide_transfers(store, requests)
+    screened, items = decide_transfers(store, requests, available)
     accepted = screened.where(F.col("reason").isNull())
     moves = items.join(accepted.select("request_id"), "request_id", "left_semi").where("cross")
     chosen, fresh = _clone_categories(store, moves)
@@ -135,13 +137,14 @@ def move_stock(store: Store, requests: DataFrame) -> tuple[Store, DataFrame, Dat
     return store.replace(products=products, product_categories=categories), moved, screened
 
 
-def post_transfers(store: Store, requests: DataFrame) -> tuple[Store, DataFrame]:
+def post_transfers(store: Store, requests: DataFrame,
+                   available: DataFrame | None = None) -> tuple[Store, DataFrame]:
     """Move stock, then store transfer headers and lines (source product ids).
 
     Outcome columns: request_id, accepted, reason, transfer_id, units_moved,
     clones_created.
     """
-    moved_store, moved, screened = move_stock(store, requests)
+    moved_store, moved, screened = move_stock(store, requests, available)
     accepted = screened.where(F.col("reason").isNull())
     per_request = moved.groupBy("request_id").agg(
         F.sum("quantity").cast("bigint").alias("_units"), F.count(F.lit(1)).alias("_clones"))

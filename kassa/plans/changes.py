@@ -195,14 +195,18 @@ def transfer_clone_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def replay_requests_sequential(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply both request logs one request at a time in arrival order; publish
-    the products after the last request with the outcome of every request."""
+    the documents, ledger entries and products after the last request with
+    the outcome of every request."""
     shared_root(spark)
     store = open_store(spark, data_dir)
-    outcomes, products = replay.replay_sequential(
-        spark, store, read_raw(spark, data_dir, "sale_requests"),
-        read_raw(spark, data_dir, "doc_requests"))
-    keep = {name: entry for name, entry in raw_manifest(data_dir).items() if name != "products"}
+    sale_requests = read_raw(spark, data_dir, "sale_requests")
+    doc_requests = read_raw(spark, data_dir, "doc_requests")
+    outcomes, balances = replay.replay_sequential(spark, store, sale_requests, doc_requests)
+    after = replay.apply_replay(store, outcomes, balances, sale_requests, doc_requests)
+    before = store.tables()
+    changed = {name: df for name, df in after.tables().items() if df is not before[name]}
+    keep = {name: entry for name, entry in raw_manifest(data_dir).items() if name not in changed}
     folder = publish(spark, job_folder(spark, "replay_requests_sequential", data_dir),
-                     {"products": products, OUTCOMES: outcomes}, keep=keep)
+                     {**changed, OUTCOMES: outcomes}, keep=keep)
     return read_snapshot_table(spark, folder, OUTCOMES).select(
         "request_id", "kind", "accepted", "stock_applied")
