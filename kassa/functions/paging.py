@@ -38,8 +38,14 @@ def page_rows(df: DataFrame, group: Sequence[str], order: Sequence[Column],
     return number_rows(df, group, order, position=position)
 
 
+def match_counts(matches: DataFrame, group: Sequence[str], *,
+                 name: str = "total_matches") -> DataFrame:
+    """Number of matches per group, independent of any page (a page past the
+    end has no rows, but its group still has a count)."""
+    return matches.groupBy(*group).agg(F.count(F.lit(1)).alias(name))
+
+
 def with_match_count(page: DataFrame, matches: DataFrame, group: Sequence[str],
                      *, name: str = "total_matches") -> DataFrame:
     """Attach the number of matches per group (counted before paging)."""
-    counts = matches.groupBy(*group).agg(F.count(F.lit(1)).alias(name))
-    return page.join(counts, list(group), "inner")
+    return page.join(match_counts(matches, group, name=name), list(group), "inner")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from kassa.functions.columns import TENANT, contains, given, scope, strip_space
 from kassa.functions.ids import derived_id
-from kassa.functions.paging import page_rows, with_match_count
+from kassa.functions.paging import match_counts, page_rows, with_match_count
 from kassa.sources import schemas as S
 from kassa.sources.store import Store
 
@@ -47,13 +47,16 @@ def get_products(store: Store, keys: DataFrame) -> DataFrame:
 
 def list_categories(store: Store, *, name: str | None = None, created_by: str | None = None,
                     limit: int = 0, page: int = 0, company_id: str | None = None,
-                    branch_id: str | None = None) -> DataFrame:
-    """Page through each tenant's categories whose name contains a text."""
+                    branch_id: str | None = None, counts_only: bool = False) -> DataFrame:
+    """Page through each tenant's categories whose name contains a text.
+    ``counts_only`` returns the number of matches per tenant instead."""
     rows = scope(store.product_categories, company_id, branch_id)
     if name:
         rows = rows.where(contains(F.col("name"), name))
     if created_by:
         rows = rows.where(F.col("created_by") == created_by)
+    if counts_only:
+        return match_counts(rows, TENANT)
     order = [F.col("created_at").desc_nulls_first(), F.col("id")]
     paged = with_match_count(page_rows(rows, TENANT, order, limit, page), rows, TENANT)
     return paged.select(*TENANT, F.col("position").cast("bigint"), "id", "name", "image_url",
@@ -63,7 +66,8 @@ def list_categories(store: Store, *, name: str | None = None, created_by: str |
 def list_products(store: Store, *, low_stock: int = 0, category_id: str | None = None,
                   name: str | None = None, created_by: str | None = None,
                   created_at: str | None = None, limit: int = 0, page: int = 0,
-                  company_id: str | None = None, branch_id: str | None = None) -> DataFrame:
+                  company_id: str | None = None, branch_id: str | None = None,
+                  counts_only: bool = False) -> DataFrame:
     """Page through each tenant's products; ``low_stock`` n > 0 keeps
     ``total_count <= n``. A filter of 0 or empty text is not applied."""
     rows = scope(store.products, company_id, branch_id)
@@ -77,6 +81,8 @@ def list_products(store: Store, *, low_stock: int = 0, category_id: str | None =
         rows = rows.where(F.col("created_at") == F.lit(created_at).cast("timestamp_ntz"))
     if low_stock and low_stock > 0:
         rows = rows.where(F.col("total_count") <= F.lit(low_stock))
+    if counts_only:
+        return match_counts(rows, TENANT)
     order = [F.col("created_at").desc_nulls_first(), F.col("id")]
     paged = with_match_count(page_rows(rows, TENANT, order, limit, page), rows, TENANT)
     return paged.select(*TENANT, F.col("position").cast("bigint"), "id", "name", "total_count",

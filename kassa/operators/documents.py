@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kassa.functions.columns import TENANT, contains, in_days, in_range, scope
-from kassa.functions.paging import page_rows, with_match_count
+from kassa.functions.paging import match_counts, page_rows, with_match_count
 from kassa.sources.store import Store
 
 
@@ -105,9 +105,11 @@ def get_transfers(store: Store, keys: DataFrame) -> DataFrame:
 def list_sales(store: Store, *, start: str | None = None, end: str | None = None,
                product_name: str | None = None, client_id: str | None = None,
                sold_by: str | None = None, limit: int = 0, page: int = 0,
-               company_id: str | None = None, branch_id: str | None = None) -> DataFrame:
+               company_id: str | None = None, branch_id: str | None = None,
+               counts_only: bool = False) -> DataFrame:
     """Page through each tenant's sales in a whole-day range that have a line
-    whose product name contains a text; only matching lines are nested."""
+    whose product name contains a text; only matching lines are nested.
+    ``counts_only`` returns the number of matching sales per tenant instead."""
     headers = scope(store.sales, company_id, branch_id).where(in_days(F.col("created_at"), start, end))
     if client_id:
         headers = headers.where(contains(F.col("client_id"), client_id))
@@ -123,6 +125,8 @@ def list_sales(store: Store, *, start: str | None = None, end: str | None = None
     else:
         matching = in_scope.join(products, "product_id", "left")
         matched = headers
+    if counts_only:
+        return match_counts(matched, TENANT)
     order = [F.col("created_at").desc(), F.col("id")]
     paged = page_rows(matched, TENANT, order, limit, page)
     paged = with_match_count(paged, matched, TENANT)
@@ -140,8 +144,9 @@ def list_purchases(store: Store, *, description: str | None = None,
                    created_at_text: str | None = None, supplier_id: str | None = None,
                    purchased_by: str | None = None, total_cost=None, limit: int = 0,
                    page: int = 0, company_id: str | None = None,
-                   branch_id: str | None = None) -> DataFrame:
-    """Page through each tenant's purchases, then attach all of their lines."""
+                   branch_id: str | None = None, counts_only: bool = False) -> DataFrame:
+    """Page through each tenant's purchases, then attach all of their lines.
+    ``counts_only`` returns the number of matching purchases per tenant."""
     headers = scope(store.purchases, company_id, branch_id)
     if supplier_id:
         headers = headers.where(F.col("supplier_id") == supplier_id)
@@ -153,6 +158,8 @@ def list_purchases(store: Store, *, description: str | None = None,
         headers = headers.where(contains(F.col("description"), description))
     if created_at_text:
         headers = headers.where(contains(F.col("created_at").cast("string"), created_at_text))
+    if counts_only:
+        return match_counts(headers, TENANT)
     order = [F.col("created_at").desc(), F.col("id")]
     paged = with_match_count(page_rows(headers, TENANT, order, limit, page), headers, TENANT)
     lines = store.purchase_items.join(
@@ -170,9 +177,10 @@ def list_purchases(store: Store, *, description: str | None = None,
 def list_transfers(store: Store, *, product_name: str | None = None,
                    transferred_by: str | None = None, description: str | None = None,
                    limit: int = 0, page: int = 0, company_id: str | None = None,
-                   from_branch_id: str | None = None) -> DataFrame:
+                   from_branch_id: str | None = None, counts_only: bool = False) -> DataFrame:
     """Page through each branch's outbound transfers having a line whose
-    product name contains a text (trimmed); only matching lines are nested."""
+    product name contains a text (trimmed); only matching lines are nested.
+    ``counts_only`` returns the number of matching transfers per branch."""
     tenant = ["company_id", "from_branch_id"]
     headers = scope(store.transfers, company_id, from_branch_id, branch_col="from_branch_id")
     if transferred_by:
@@ -191,6 +199,8 @@ def list_transfers(store: Store, *, product_name: str | None = None,
     else:
         matching = lines.join(products, "product_id", "left")
         matched = headers
+    if counts_only:
+        return match_counts(matched, tenant)
     order = [F.col("created_at").desc(), F.col("id")]
     paged = with_match_count(page_rows(matched, tenant, order, limit, page), matched, tenant)
     wanted = matching.join(paged.select(F.col("id").alias("product_transfers_id")),
@@ -207,8 +217,10 @@ def list_transfers(store: Store, *, product_name: str | None = None,
 def list_cash_flow(store: Store, *, start: str | None = None, end: str | None = None,
                    description: str | None = None, transaction_type: str | None = None,
                    payment_method: str | None = None, limit: int = 0, page: int = 0,
-                   company_id: str | None = None, branch_id: str | None = None) -> DataFrame:
-    """Page through each tenant's ledger entries in a time range, newest first."""
+                   company_id: str | None = None, branch_id: str | None = None,
+                   counts_only: bool = False) -> DataFrame:
+    """Page through each tenant's ledger entries in a time range, newest first.
+    ``counts_only`` returns the number of matching entries per tenant."""
     rows = scope(store.cash_flow, company_id, branch_id).where(
         in_range(F.col("transaction_date"), start, end))
     if description:
@@ -217,6 +229,8 @@ def list_cash_flow(store: Store, *, start: str | None = None, end: str | None =
         rows = rows.where(F.col("transaction_type") == transaction_type)
     if payment_method:
         rows = rows.where(F.col("payment_method") == payment_method)
+    if counts_only:
+        return match_counts(rows, TENANT)
     order = [F.col("transaction_date").desc(), F.col("id")]
     paged = with_match_count(page_rows(rows, TENANT, order, limit, page), rows, TENANT)
     return paged.select(

@@ -192,3 +192,12 @@ def test_named_empty_tenant_and_client_give_zeros(store):
                                         branch_id="br-empty").collect()
     assert sorted((r["target"], r["product_items"], r["amount_sale_price"]) for r in fx_dash) == [
         ("USD", 0, D("0.00")), ("UZS", 0, D("0.00"))]
+
+
+def test_match_counts_survive_a_page_past_the_end(store):
+    page = catalog.list_products(store, low_stock=4, limit=10, page=5, branch_id="br1")
+    assert page.count() == 0
+    counts = catalog.list_products(store, low_stock=4, branch_id="br1", counts_only=True).collect()
+    assert [(r["branch_id"], r["total_matches"]) for r in counts] == [("br1", 2)]
+    sales_counts = documents.list_sales(store, start="2025-01-01", end="2025-01-07", counts_only=True)
+    assert [r["total_matches"] for r in sales_counts.collect()] == [3]
