@@ -1,16 +1,17 @@
 """Typed reads of the shop tables, the in-memory ``Store`` and snapshots.
 
 A *store* is the nine shop tables as DataFrames. Jobs never update a table
-in place: a change produces a new ``Store`` that is written as a complete
-snapshot into a fresh folder and published only after every table has been
-written (see ``write_snapshot``). A folder that is being read is therefore
-never overwritten, and a stopped write leaves the previous snapshot current.
+in place: a change produces a new ``Store`` whose changed tables are written
+into a fresh snapshot folder and published only after every table has been
+written (see ``publish``). A folder that is being read is therefore never
+overwritten, and a stopped write leaves the previous snapshot current.
 """
 
 from __future__ import annotations
 
 import json
 import os
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -157,7 +158,7 @@ def open_store(spark: SparkSession, folder: str) -> Store:
 
 # ---------------------------------------------------------------- snapshots
 
-CURRENT_POINTER = "_CURRENT"
+PUBLISHED = "_published"
 MANIFEST = "_MANIFEST.json"
 
 
@@ -169,8 +170,9 @@ def _fs(spark: SparkSession, path: str):
 
 
 def _write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a new small text file; an existing file is never replaced."""
     fs, hpath, _ = _fs(spark, path)
-    stream = fs.create(hpath, True)
+    stream = fs.create(hpath, False)
     stream.write(bytearray(text.encode("utf-8")))
     stream.close()
 
@@ -191,9 +193,18 @@ def _read_text(spark: SparkSession, path: str) -> str | None:
 
 
 def current_snapshot(spark: SparkSession, root: str) -> str | None:
-    """Folder of the snapshot published last under ``root``, if any."""
-    name = _read_text(spark, os.path.join(root, CURRENT_POINTER))
-    return None if not name else os.path.join(root, name.strip())
+    """Folder of the snapshot published last under ``root``, if any.
+
+    Every publication adds a marker named by its time; the latest marker
+    names the current snapshot. Markers are only ever added.
+    """
+    fs, hpath, _ = _fs(spark, os.path.join(root, PUBLISHED))
+    if not fs.exists(hpath):
+        return None
+    names = sorted(str(status.getPath().getName()) for status in fs.listStatus(hpath))
+    if not names:
+        return None
+    return os.path.join(root, names[-1].split("_", 1)[1])
 
 
 def snapshot_manifest(spark: SparkSession, folder: str) -> dict[str, dict]:
@@ -229,10 +240,10 @@ def publish(spark: SparkSession, root: str, tables: dict[str, DataFrame], *,
 
     ``tables`` are written to ``root/<snapshot>/<table>``; ``keep`` lists
     unchanged tables by their existing location, so they are not rewritten.
-    Only after every write has succeeded is the manifest written and the
-    ``_CURRENT`` pointer moved, so a failed or stopped run leaves the previous
-    snapshot current and a rerun writes a complete new one. Folders are never
-    overwritten.
+    Only after every write has succeeded is the manifest written and a
+    publication marker added, so a failed or stopped run leaves the previous
+    snapshot current and a rerun writes a complete new one. Nothing is ever
+    overwritten or deleted.
     """
     name = "snapshot-" + uuid.uuid4().hex
     folder = os.path.join(root, name)
@@ -242,7 +253,8 @@ def publish(spark: SparkSession, root: str, tables: dict[str, DataFrame], *,
         df.write.mode("errorifexists").parquet(path)
         manifest[table] = {"path": path, "raw": False}
     _write_text(spark, os.path.join(folder, MANIFEST), json.dumps(manifest, indent=1, sort_keys=True))
-    _write_text(spark, os.path.join(root, CURRENT_POINTER), name)
+    marker = f"{time.time_ns():020d}_{name}"
+    _write_text(spark, os.path.join(root, PUBLISHED, marker), name)
     return folder
 
 
