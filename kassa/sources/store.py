@@ -238,7 +238,8 @@ def publish(spark: SparkSession, root: str, tables: dict[str, DataFrame], *,
             keep: dict[str, dict] | None = None) -> str:
     """Write tables into a new snapshot folder, then publish it.
 
-    ``tables`` are written to ``root/<snapshot>/<table>``; ``keep`` lists
+    ``tables`` are written to ``root/<snapshot>/<table>`` (store tables
+    partitioned by ``company_id``); ``keep`` lists
     unchanged tables by their existing location, so they are not rewritten.
     Only after every write has succeeded is the manifest written and a
     publication marker added, so a failed or stopped run leaves the previous
@@ -250,7 +251,11 @@ def publish(spark: SparkSession, root: str, tables: dict[str, DataFrame], *,
     manifest = dict(keep or {})
     for table, df in tables.items():
         path = os.path.join(folder, table)
-        df.write.mode("errorifexists").parquet(path)
+        writer = df.write.mode("errorifexists")
+        if table in S.STORE_SCHEMAS and "company_id" in df.columns:
+            # Tenant-scoped reads of the snapshot then skip other companies' files.
+            writer = writer.partitionBy("company_id")
+        writer.parquet(path)
         manifest[table] = {"path": path, "raw": False}
     _write_text(spark, os.path.join(folder, MANIFEST), json.dumps(manifest, indent=1, sort_keys=True))
     marker = f"{time.time_ns():020d}_{name}"
