@@ -115,11 +115,13 @@ def add_in_order(changes: DataFrame, stock: DataFrame) -> DataFrame:
     return smooth.select(*cols).unionByName(rough.select(*cols))
 
 
-def post_purchases(store: Store, requests: DataFrame) -> tuple[Store, DataFrame]:
+def post_purchases(store: Store, requests: DataFrame,
+                   available: DataFrame | None = None) -> tuple[Store, DataFrame]:
     """Post purchase requests (doc_requests of kind purchase).
 
     Outcome columns: request_id, accepted, reason, purchase_id, total_cost,
-    line_count, units_added.
+    line_count, units_added. ``available`` (product_id, available) replaces
+    the stored balances the additions start from.
     """
     priced = price_purchase_baskets(once_per_request(requests)).withColumn(
         "purchase_id", derived_id("purchase", "request_id"))
@@ -144,8 +146,8 @@ def post_purchases(store: Store, requests: DataFrame) -> tuple[Store, DataFrame]
         items.join(accepted.select("request_id"), "request_id", "left_semi")
         .groupBy("request_id", "seq", "product_id").agg(F.sum("quantity").alias("quantity"))
     )
-    stock = store.products.select(F.col("id").alias("product_id"),
-                                  F.coalesce("total_count", F.lit(0)).alias("available"))
+    stock = available if available is not None else store.products.select(
+        F.col("id").alias("product_id"), F.coalesce("total_count", F.lit(0)).alias("available"))
     decided = materialize(add_in_order(changes, stock))
     added = decided.where("applied").groupBy("request_id").agg(
         F.sum("quantity").cast("bigint").alias("units_added"))

@@ -118,7 +118,7 @@ def _decide(events: DataFrame, stock: DataFrame) -> DataFrame:
     decided = balance.withColumn("_ok", ok)
     whole = decided.groupBy("request_id").agg(F.bool_and("_ok").alias("_all"))
     return decided.join(whole, "request_id", "inner").select(
-        "request_id", "seq", "product_id", "quantity", "mode",
+        "request_id", "seq", "product_id", "quantity", "mode", F.col("applied").alias("_was"),
         F.when(F.col("mode") == "add", F.col("_ok")).otherwise(F.col("_all")).alias("applied"))
 
 
@@ -145,13 +145,10 @@ def replay_sequential(spark, store: Store, sale_requests: DataFrame,
     rounds = 0
     while True:
         rounds += 1
-        nxt = _decide(guess, stock).checkpoint(eager=True)
-        changed = nxt.join(guess.select("request_id", "product_id",
-                                        F.col("applied").alias("_was")),
-                           ["request_id", "product_id"], "inner") \
-            .where(F.col("applied") != F.col("_was"))
+        # Each round keeps the previous decision next to the new one.
+        nxt = _decide(guess.drop("_was"), stock).checkpoint(eager=True)
         guess = nxt
-        if changed.isEmpty():
+        if nxt.where(F.col("applied") != F.col("_was")).isEmpty():
             break
     per_request = guess.groupBy("request_id").agg(F.bool_and("applied").alias("_all"))
     outcomes = screened.join(per_request, "request_id", "left").select(
@@ -191,7 +188,7 @@ def apply_replay(store: Store, outcomes: DataFrame, balances: DataFrame,
     base = store.products
     step, _ = sale_ops.post_sales(store, only(sale_requests), available=unlimited)
     step, _ = purchase_ops.post_purchases(step.replace(products=base),
-                                          only(doc_requests, "purchase"))
+                                          only(doc_requests, "purchase"), available=unlimited)
     step, _ = sale_ops.void_sales(step.replace(products=base), only(doc_requests, "void_sale"))
     step, _ = purchase_ops.void_purchases(step.replace(products=base),
                                           only(doc_requests, "void_purchase"), available=unlimited)
