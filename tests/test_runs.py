@@ -130,3 +130,27 @@ def test_stock_never_goes_negative_after_posting(spark):
     assert bad.count() == 0
     assert out.where("accepted AND total_sale_price < 0").count() == 0
     assert D("0") <= (out.agg(F.min("total_sale_price")).collect()[0][0] or D("0"))
+
+
+def test_ingest_lands_good_lines_once_and_quarantines_bad_ones_once(spark):
+    from kassa.streaming import ingest
+
+    table = pq.read_table(os.path.join(small_dir(), "sales_items.parquet"))
+    source = tempfile.mkdtemp(prefix="kassa-lines-src-")
+    step = max(1, table.num_rows // 3)
+    for n, start in enumerate(range(0, table.num_rows, step)):
+        pq.write_table(table.slice(start, step), os.path.join(source, f"part-{n:03d}.parquet"))
+    # The first file is delivered again, later.
+    pq.write_table(table.slice(0, step), os.path.join(source, "part-999.parquet"))
+    work = tempfile.mkdtemp(prefix="kassa-lines-work-")
+    store = open_store(spark, small_dir())
+    landed = ingest.stream_ingest_sales_items(spark, source, store.sales, store.products, work,
+                                              max_files_per_trigger=1)
+    landed_ids = [r["id"] for r in landed.select("id").collect()]
+    bad = ingest.quarantined_lines(spark, work)
+    bad_ids = [r["id"] for r in bad.select("id").collect()]
+    assert len(landed_ids) == len(set(landed_ids)) and len(bad_ids) == len(set(bad_ids))
+    assert not set(landed_ids) & set(bad_ids)
+    all_ids = set(table.column("id").to_pylist())
+    assert set(landed_ids) | set(bad_ids) == all_ids
+    assert all(len(r["broken_rules"]) > 0 for r in bad.collect())
