@@ -31,13 +31,13 @@ def load_store(spark: SparkSession, data_dir: str, root: str | None = None) -> D
     """
     store, raw = kept_store(spark, data_dir)
     folder = publish(spark, root or job_folder(spark, "load_store", data_dir), store.tables())
-    manifest = snapshot_manifest(spark, folder)
-    rows = []
+    kept = snapshot_counts(spark, folder).withColumnRenamed("rows", "rows_kept")
+    read = None
     for name in STORE_TABLES:
-        read = raw[name].count()
-        kept = spark.read.parquet(manifest[name]["path"]).count()
-        rows.append((name, read, kept))
-    return spark.createDataFrame(rows, "table_name string, rows_read bigint, rows_kept bigint")
+        part = raw[name].agg(F.count(F.lit(1)).cast("bigint").alias("rows_read")).select(
+            F.lit(name).alias("table_name"), "rows_read")
+        read = part if read is None else read.unionByName(part)
+    return read.join(kept, "table_name", "inner").select("table_name", "rows_read", "rows_kept")
 
 
 def write_snapshot(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
