@@ -159,7 +159,7 @@ def apply_sales(store: Store, accepted: DataFrame, items: DataFrame, demand: Dat
 
 
 def first_valid_void(requests: DataFrame, docs: DataFrame, *, doc_key: str = "doc_id") -> DataFrame:
-    """Judge void requests: the document must exist in the request's tenant,
+    """Screen void requests: the document must exist in the request's tenant,
     and only the earliest such request (by seq) per document may void it.
 
     ``docs`` holds the known documents as (doc_id, company_id, branch_id, ...).
