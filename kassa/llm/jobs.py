@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kassa.llm import decontamination, language, quality, secrets
+from kassa.llm import decontamination, fingerprints, language, packing, quality, secrets, toxicity
 from kassa.llm.learning import fold
 
 BYTE_RANKS = "byte_bpe_50k.tiktoken"
@@ -69,6 +69,27 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return _predicted(found, held_out)
 
 
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The toxicity of each document, learnt from three quarters of the
+    labelled ones; ``held_out`` marks the others."""
+    docs, labels = _read(spark, data_dir, "documents"), _read(spark, data_dir, "labels")
+    held_out = fold(4) == 2
+    compressors = toxicity.fit_toxicity(docs, labels.where(~held_out))
+    found = toxicity.score_toxicity(docs, compressors, keep=["doc_id"]).select("document.doc_id", "score")
+    return _predicted(found, held_out)
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fingerprint of each document, and how near it stays to an edited
+    text and to the next document."""
+    return fingerprints.compare_with_next(_read(spark, data_dir, "documents"))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where each piece of each document goes in training sequences of 1024 tokens."""
+    return packing.pack(_read(spark, data_dir, "documents"), _vocabulary(tokenizer_dir, BYTE_RANKS))
+
+
 def _predicted(found: DataFrame, held_out, threshold: float = 0.3) -> DataFrame:
     return found.select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted"))

@@ -13,16 +13,14 @@ empty and has none.
 
 from __future__ import annotations
 
-import base64
-import os
 import re
-from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kassa.llm.text import annotate
+from kassa.llm.tokens import tokenizer
 
 ASSIGN = re.compile(
     r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII)
@@ -37,7 +35,6 @@ KNOWN = re.compile(
 
 RANDOM_BELOW = 2.2
 ORDER = ("assign", "access", "hex", "random")
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
 def find_secrets(docs: DataFrame, vocabulary: str, *, keep: list[str] | None = None,
@@ -96,13 +93,3 @@ def _looks_random(run: str, vocabulary: str, below: float) -> bool:
     if len(run) in DIGEST_LENGTHS and re.fullmatch("[0-9a-fA-F]+", run):
         return False
     return len(run) < below * len(tokenizer(vocabulary).encode_ordinary(run))
-
-
-@lru_cache(maxsize=1)
-def tokenizer(path: str):
-    """The byte-level tokenizer whose ranks ``path`` lists, loaded once per process."""
-    import tiktoken
-
-    with open(path, "rb") as lines:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
