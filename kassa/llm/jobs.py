@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kassa.llm import decontamination, fingerprints, language, packing, quality, secrets, toxicity
+from kassa.llm import decontamination, fingerprints, language, near_duplicates, packing, quality, repeated_chunks, secrets, toxicity
 from kassa.llm.learning import fold
 
 BYTE_RANKS = "byte_bpe_50k.tiktoken"
@@ -93,3 +93,16 @@ def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
 def _predicted(found: DataFrame, held_out, threshold: float = 0.3) -> DataFrame:
     return found.select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted"))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near-duplicates of each document, by shingles of four
+    words, and whether it is the one that is kept."""
+    groups = near_duplicates.group_near_duplicates(_read(spark, data_dir, "documents"), shingle_words=4)
+    return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def shared_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the passages that an earlier one has already."""
+    found = repeated_chunks.remove_repeats(_read(spark, data_dir, "documents").select("doc_id", "text"))
+    return found.select("document.doc_id", "n_bytes", "n_repeated", "n_removed", "n_spans", F.col("kept").alias("text"))
