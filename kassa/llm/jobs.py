@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kassa.llm import decontamination, fingerprints, language, near_duplicates, packing, quality, repeated_chunks, secrets, toxicity
+from kassa.llm import decontamination, fingerprints, language, near_duplicates, packing, quality, repeated_chunks, repeated_strings, secrets, toxicity
 from kassa.llm.learning import fold
 
 BYTE_RANKS = "byte_bpe_50k.tiktoken"
@@ -106,3 +106,9 @@ def shared_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the passages that an earlier one has already."""
     found = repeated_chunks.remove_repeats(_read(spark, data_dir, "documents").select("doc_id", "text"))
     return found.select("document.doc_id", "n_bytes", "n_repeated", "n_removed", "n_spans", F.col("kept").alias("text"))
+
+
+def repeated_strings_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without strings of 400 bytes that are
+    found more than once."""
+    return repeated_strings.remove_repeated_strings(_read(spark, data_dir, "documents")).drop("kept")

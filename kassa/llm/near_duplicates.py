@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kassa.llm.components import components
-from kassa.llm.stored import stored
+from kassa.llm.stored import join_few, stored
 from kassa.llm.text import BYTE_VALUES, LOWER, RunHashes, annotate, bounded, mix, slices, words
 
 SHINGLE_WORDS = 5
@@ -54,7 +54,8 @@ def group_near_duplicates(docs: DataFrame, *, shingle_words: int = SHINGLE_WORDS
     some = signed.where("n_shingles > 0 and doc_id is not null")
     classes = some.groupBy("digest", "n_shingles").agg(F.min("doc_id").alias("id"))
     members = stored(_members(some.join(classes.select("id", "digest"), "digest").where("doc_id = id").dropDuplicates(["id"])))
-    texts = stored(docs.select(F.col("doc_id").alias("id"), "text").join(members.select("id").distinct(), "id").dropDuplicates(["id"]))
+    of = stored(members.select("id").distinct())
+    texts = stored(join_few(docs.select(F.col("doc_id").alias("id"), "text"), of, "id").dropDuplicates(["id"]))
 
     near = _confirmed(_with_hubs(members), texts, shingle_words, percent)
     found = components(near)

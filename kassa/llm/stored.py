@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from kassa.sources.workspace import shared_root
 
@@ -15,3 +16,13 @@ def stored(df: DataFrame) -> DataFrame:
     path = f"{shared_root(df.sparkSession)}/llm-{uuid.uuid4().hex}"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+BROADCAST_ROWS = 500_000
+
+
+def join_few(large: DataFrame, few: DataFrame, on: str, how: str = "inner") -> DataFrame:
+    """Join texts to a stored table of small rows. Up to ``BROADCAST_ROWS``
+    rows go to every task, so that the texts stay where they are; more are
+    joined by a shuffle."""
+    return large.join(F.broadcast(few) if few.count() <= BROADCAST_ROWS else few, on, how)
