@@ -48,7 +48,7 @@ def remove_repeated_strings(docs: DataFrame, *, length: int = LENGTH) -> DataFra
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), *map(pa.array, columns, kinds)], ["id", "n_removed", "n_spans", "kept_sha256", "kept"])
 
-    changed = join_few(docs, spans, "doc_id").select("doc_id", "text", "spans").mapInArrow(
+    changed = join_few(docs, spans, "doc_id", "size(spans)").select("doc_id", "text", "spans").mapInArrow(
         cut, "id long, n_removed long, n_spans long, kept_sha256 string, kept binary")
     whole = docs.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
                         F.sha2(F.coalesce("text", F.lit("")), 256).alias("sha256"))
@@ -59,8 +59,8 @@ def remove_repeated_strings(docs: DataFrame, *, length: int = LENGTH) -> DataFra
 
 
 def find_repeated_strings(docs: DataFrame, *, length: int = LENGTH) -> DataFrame:
-    """``doc_id`` and ``spans`` (``start`` and ``end`` in bytes, which may
-    overlap) of the documents with a string of ``length`` bytes that also starts
+    """``doc_id`` and ``spans`` (``start`` and ``end`` in bytes, in order and
+    apart) of the documents with a string of ``length`` bytes that also starts
     elsewhere."""
     sampled = annotate(
         docs, lambda texts: _sample(texts, length),
@@ -73,13 +73,14 @@ def find_repeated_strings(docs: DataFrame, *, length: int = LENGTH) -> DataFrame
         (F.col("mixed").isNotNull() & (F.col("doc_id") == F.col("first"))).alias("ranked")))
 
     ranges = stored(found.where("ranked").groupBy("doc_id").agg(F.collect_list(F.struct("start", "windows", "settled")).alias("ranges")))
-    windows = join_few(docs, ranges, "doc_id").select("doc_id", "text", "ranges").mapInArrow(
+    windows = join_few(docs, ranges, "doc_id", "size(ranges)").select("doc_id", "text", "ranges").mapInArrow(
         lambda batches: _rank(batches, length), "doc_id long, start int, settled boolean, rank long")
     equal = windows.groupBy("rank").agg(F.count("*").alias("n")).where("n > 1").select("rank")
     alone = windows.where("not settled").join(equal, "rank").select("doc_id", "start", F.lit(1).alias("windows"))
-    end = (F.col("start") + F.col("windows") + length - 1).alias("end")
-    return found.where("settled").select("doc_id", "start", "windows").union(alone).groupBy("doc_id").agg(
-        F.collect_list(F.struct("start", end)).alias("spans"))
+    repeated = found.where("settled").select("doc_id", "start", "windows").union(alone).groupBy("doc_id").agg(
+        F.collect_list("start").alias("starts"), F.collect_list("windows").alias("windows"))
+    return repeated.mapInArrow(
+        lambda batches: _merge(batches, length), "doc_id long, spans array<struct<start: int, end: int>>")
 
 
 def _sample(texts: pa.Array, length: int) -> list[pa.Array]:
@@ -133,11 +134,23 @@ def _rank(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordB
                     pa.array(RunHashes(BYTE_VALUES[data])(at, at + length).view(np.int64))], ["doc_id", "start", "settled", "rank"])
 
 
+def _merge(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    """The windows of each document as the runs of bytes that they cover."""
+    for batch in batches:
+        spans = []
+        for starts, windows in zip(batch.column(1), batch.column(2), strict=True):
+            starts, windows = starts.values.to_numpy(), windows.values.to_numpy()
+            order = np.argsort(starts)
+            starts, ends = starts[order], np.maximum.accumulate(starts[order] + windows[order] + length - 1)
+            apart = np.flatnonzero(starts[1:] > ends[:-1])
+            first, last = np.concatenate(([0], apart + 1)), np.append(apart, len(starts) - 1)
+            spans.append([{"start": a, "end": b} for a, b in zip(starts[first].tolist(), ends[last].tolist(), strict=True)])
+        kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(spans, kind)], ["doc_id", "spans"])
+
+
 def _cut(text: str | None, spans: list[dict]) -> tuple[int, int, str, bytes]:
-    data = np.frombuffer((text or "").encode(), dtype=np.uint8)
-    edges = np.zeros(len(data) + 1, dtype=np.int64)
-    np.add.at(edges, np.minimum([s["start"] for s in spans], len(data)), 1)
-    np.add.at(edges, np.minimum([s["end"] for s in spans], len(data)), -1)
-    gone = np.cumsum(edges[:-1]) > 0
-    kept = data[~gone].tobytes()
-    return int(gone.sum()), int((np.diff(gone.astype(np.int8), prepend=0) == 1).sum()), hashlib.sha256(kept).hexdigest(), kept
+    data = (text or "").encode()
+    at = [0, *(span["end"] for span in spans)]
+    kept = b"".join(data[i:j] for i, j in zip(at, [*(span["start"] for span in spans), len(data)], strict=True))
+    return len(data) - len(kept), len(spans), hashlib.sha256(kept).hexdigest(), kept

@@ -18,11 +18,12 @@ def stored(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-BROADCAST_ROWS = 500_000
+BROADCAST_ITEMS = 500_000
 
 
-def join_few(large: DataFrame, few: DataFrame, on: str, how: str = "inner") -> DataFrame:
-    """Join texts to a stored table of small rows. Up to ``BROADCAST_ROWS``
-    rows go to every task, so that the texts stay where they are; more are
-    joined by a shuffle."""
-    return large.join(F.broadcast(few) if few.count() <= BROADCAST_ROWS else few, on, how)
+def join_few(large: DataFrame, few: DataFrame, on: str, items: str = "1") -> DataFrame:
+    """Join texts to a stored table of small rows, of which ``items`` tells the
+    size. Up to ``BROADCAST_ITEMS`` go to every task, so that the texts stay
+    where they are; more are joined by a shuffle."""
+    size = few.agg(F.sum(F.expr(items))).first()[0] or 0
+    return large.join(F.broadcast(few) if size <= BROADCAST_ITEMS else few, on)
