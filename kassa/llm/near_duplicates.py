@@ -53,13 +53,14 @@ def group_near_duplicates(docs: DataFrame, *, shingle_words: int = SHINGLE_WORDS
         "n_shingles long, digest long, bands array<long>, sketch array<long>", ["doc_id"]).select("document.doc_id", "n_shingles", "digest", "bands", "sketch"))
     some = signed.where("n_shingles > 0 and doc_id is not null")
     classes = some.groupBy("digest", "n_shingles").agg(F.min("doc_id").alias("id"))
-    members = stored(_members(some.join(classes.select("id", "digest"), "digest").where("doc_id = id").dropDuplicates(["id"])))
+    firsts = some.join(classes.select("id", "digest"), "digest").where("doc_id = id").dropDuplicates(["id"])
+    members = stored(_members(firsts))
     of = stored(members.select("id").distinct())
     texts = stored(join_few(docs.select(F.col("doc_id").alias("id"), "text"), of, "id").dropDuplicates(["id"]))
 
     near = _confirmed(_with_hubs(members), texts, shingle_words, percent)
     found = components(near)
-    links = _confirmed(_across(members, found, percent / 100 - MARGIN), texts, shingle_words, percent)
+    links = _confirmed(_across(members, firsts, found, percent / 100 - MARGIN), texts, shingle_words, percent)
     found = components(links.union(found.select("id", "component_id")))
 
     of_class = classes.join(found, "id", "left").select("digest", F.coalesce("component_id", "id").alias("component_id"))
@@ -128,7 +129,7 @@ def _signatures(texts: pa.Array, length: int) -> list[pa.Array]:
 
 def _members(classes: DataFrame) -> DataFrame:
     """A row for each document and band bucket that holds others too."""
-    keyed = classes.select("id", "n_shingles", "bands", "sketch", F.posexplode("bands").alias("band", "key"))
+    keyed = classes.select("id", F.posexplode("bands").alias("band", "key"))
     shared = keyed.groupBy("band", "key").agg(F.count("*").alias("size")).where("size > 1")
     return keyed.join(shared, ["band", "key"])
 
@@ -136,22 +137,23 @@ def _members(classes: DataFrame) -> DataFrame:
 def _with_hubs(members: DataFrame) -> DataFrame:
     """Pairs of each document with the one in its bucket that shares most buckets."""
     degree = members.groupBy("id").agg(F.sum("size").alias("degree"))
-    ranked = members.select("id", "band", "key").join(degree, "id")
+    ranked = members.drop("size").join(degree, "id")
     most = ranked.groupBy("band", "key").agg(F.max("degree").alias("degree"))
     hubs = ranked.join(most, ["band", "key", "degree"]).groupBy("band", "key").agg(F.min("id").alias("hub"))
-    return members.select("id", "band", "key").join(hubs, ["band", "key"]).where("id <> hub").select(
+    return members.drop("size").join(hubs, ["band", "key"]).where("id <> hub").select(
         F.col("id").alias("a"), F.col("hub").alias("b")).distinct()
 
 
-def _across(members: DataFrame, found: DataFrame, least: float) -> DataFrame:
+def _across(members: DataFrame, firsts: DataFrame, found: DataFrame, least: float) -> DataFrame:
     """Pairs in a bucket that are not joined yet and whose odd sketches allow a
     similarity of ``least``. A pair is listed for its first common bucket."""
     known = members.join(found, "id", "left").withColumn("component_id", F.coalesce("component_id", "id"))
     mixed = known.groupBy("band", "key").agg(
         F.min("component_id").alias("low"), F.max("component_id").alias("high")).where("low <> high")
-    open_ = known.join(mixed.select("band", "key"), ["band", "key"]).select(
-        "band", "key", F.struct("id", "component_id", "n_shingles", "bands", *[
-            F.col("sketch")[i].alias(f"s{i}") for i in range(SKETCH_WORDS)]).alias("of"))
+    open_ = known.join(mixed.select("band", "key"), ["band", "key"])
+    sketched = firsts.select("id", "n_shingles", "bands", *[F.col("sketch")[i].alias(f"s{i}") for i in range(SKETCH_WORDS)])
+    open_ = open_.select("id", "band", "key", "component_id").join(sketched, "id").select(
+        "band", "key", F.struct("id", "component_id", *sketched.columns[1:]).alias("of"))
     x, y = open_.withColumnRenamed("of", "x"), open_.withColumnRenamed("of", "y")
     differ = sum((F.bit_count(F.col(f"x.s{i}").bitwiseXOR(F.col(f"y.s{i}"))) for i in range(1, SKETCH_WORDS)),
                  F.bit_count(F.col("x.s0").bitwiseXOR(F.col("y.s0"))))
