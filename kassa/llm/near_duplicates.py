@@ -166,12 +166,14 @@ def _across(members: DataFrame, firsts: DataFrame, found: DataFrame, least: floa
 def _allowed(least: float) -> F.Column:
     """Most bits in which the odd sketches of two sets as similar as ``least`` differ.
 
-    A set of n shingles has samples in ``BINS * (1 - exp(-n / BINS))`` bins. Of
-    those of two sets, twice a share ``1 - least`` differ; so many flips of
-    ``bits`` bits leave ``bits / 2 * (1 - exp(-2 * flips / bits))`` odd."""
+    A set of n shingles has samples in ``BINS * (1 - exp(-n / BINS))`` bins, and
+    two sets agree in a share ``least`` of the bins of their union. Each sample
+    without a match flips a bit; so many flips of ``bits`` bits leave
+    ``bits / 2 * (1 - exp(-2 * flips / bits))`` of them odd."""
     bits = SKETCH_WORDS * 64
-    most = F.greatest("x.n_shingles", "y.n_shingles") / least
-    flips = 2 * (1 - least) * BINS * (1 - F.exp(-most / BINS))
+    samples = lambda n: BINS * (1 - F.exp(-n / BINS))
+    x, y = F.col("x.n_shingles"), F.col("y.n_shingles")
+    flips = samples(x) + samples(y) - 2 * least * samples((x + y) / (1 + least))
     return bits / 2 * (1 - F.exp(-2 * flips / bits)) + 4
 
 
