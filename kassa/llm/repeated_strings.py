@@ -73,7 +73,7 @@ def find_repeated_strings(docs: DataFrame, *, length: int = LENGTH) -> DataFrame
         (F.col("mixed").isNotNull() & (F.col("doc_id") == F.col("first"))).alias("ranked")))
 
     ranges = stored(found.where("ranked").groupBy("doc_id").agg(F.collect_list(F.struct("start", "windows", "settled")).alias("ranges")))
-    windows = join_few(docs, ranges, "doc_id", "size(ranges)").select("doc_id", "text", "ranges").mapInArrow(
+    windows = docs.join(ranges, "doc_id").select("doc_id", "text", "ranges").mapInArrow(
         lambda batches: _rank(batches, length), "doc_id long, start int, settled boolean, rank long")
     equal = windows.groupBy("rank").agg(F.count("*").alias("n")).where("n > 1").select("rank")
     alone = windows.where("not settled").join(equal, "rank").select("doc_id", "start", F.lit(1).alias("windows"))
