@@ -80,7 +80,7 @@ def cut_passages(docs: DataFrame, items: DataFrame, **limits) -> DataFrame:
             kept = [_cut(text, runs) if runs else text for text, runs in zip(texts, hits, strict=True)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(kept, pa.string())], ["document", "kept"])
 
-    shape = found.select("document", F.lit("").alias("kept")).schema
+    shape = found.select("document", F.lit(None).cast("string").alias("kept")).schema
     clean = found.select("document", "hits").mapInArrow(cut, shape)
     return clean.select(*[
         F.col("kept").alias("text") if name == "text" else F.col(f"document.`{name}`") for name in docs.columns])
