@@ -9,7 +9,7 @@ unparsable rate makes the feed invalid.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 FEED_SCHEMA = "array<struct<Ccy:string,Rate:string>>"
@@ -22,9 +22,7 @@ def usd_rate(feeds: DataFrame) -> DataFrame:
     entries = F.from_json(payload, FEED_SCHEMA)
     usd = F.filter(entries, lambda e: e["Ccy"] == F.lit("USD"))
     first_text = F.try_element_at(usd, F.lit(1))["Rate"]
-    # from_json also accepts a lone object as a one-element array; require "[".
-    staged = feeds.withColumn(
-        "_text", F.when(F.ltrim(payload).startswith("["), first_text))
+    staged = feeds.withColumn("_text", F.when(_is_json_array(payload), first_text))
     staged = staged.withColumn(
         "_value", F.when(F.col("_text").rlike(PLAIN_DECIMAL),
                          F.col("_text").try_cast("decimal(38,6)")))
@@ -37,6 +35,16 @@ def usd_rate(feeds: DataFrame) -> DataFrame:
     )
 
 
+def _is_json_array(payload: Column) -> Column:
+    """Whether the text is one valid JSON array and nothing else.
+
+    The JSON functions ignore what follows the first value, so the text is
+    also parsed as a member of an object and of an array."""
+    inside = [F.try_parse_json(F.concat(F.lit(before), payload, F.lit(after))).isNotNull()
+              for before, after in (('{"a":', "}"), ("[", "]"))]
+    return payload.rlike(r"^\s*\[") & inside[0] & inside[1]
+
+
 def valid_rates_by_date(feeds: DataFrame) -> DataFrame:
     """One row per feed date with a valid feed; the larger rate on ties."""
     return (

@@ -41,11 +41,13 @@ def price_purchase_baskets(requests: DataFrame) -> DataFrame:
     rounded = F.aggregate("kept", F.lit(0).cast("decimal(38,2)"),
                           lambda acc, x: (acc + F.round(_product(x), 2)).cast("decimal(38,2)"))
     empty = F.col("items").isNull() | (F.size("items") == 0)
+    total = F.round(exact, 2).try_cast(S.MONEY)
     return staged.select(
         "*", F.size("kept").alias("line_count"),
-        F.round(exact, 2).cast(S.MONEY).alias("total_cost"),
+        total.alias("total_cost"),
         rounded.alias("rounded_line_sum"),
-        F.when(empty, F.lit("empty basket")).alias("price_reason"))
+        F.when(empty, F.lit("empty basket"))
+        .when(total.isNull(), F.lit("total too large")).alias("price_reason"))
 
 
 def price_purchases(requests: DataFrame) -> DataFrame:

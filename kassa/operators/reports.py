@@ -379,14 +379,17 @@ def transfer_flows(store: Store, *, company_id: str | None = None) -> DataFrame:
     )
 
 
-def approx_client_count(store: Store, *, relative_error: float = 0.01) -> DataFrame:
-    """Approximate distinct clients per tenant and month (HyperLogLog++)."""
+def approx_client_count(store: Store, *, sketch_bits: int = 12) -> DataFrame:
+    """Approximate distinct clients per tenant and month.
+
+    The sketch counts small groups exactly; with 12 bits the error of large
+    ones is about 1.6 %."""
     headers = store.sales.where(F.col("created_at").isNotNull() & F.col("client_id").isNotNull())
     return headers.groupBy(
         *TENANT, F.trunc(F.to_date("created_at"), "month").alias("month"),
     ).agg(
         F.count(F.lit(1)).alias("sales"),
-        F.approx_count_distinct("client_id", rsd=relative_error).cast("double").alias("approx_clients"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("client_id", sketch_bits)).cast("double").alias("approx_clients"),
     )
 
 

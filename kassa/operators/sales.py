@@ -41,11 +41,13 @@ def price_baskets(requests: DataFrame, *, price: str = "sale_price") -> DataFram
     rounded = F.aggregate("kept", F.lit(0).cast("decimal(38,2)"),
                           lambda acc, x: (acc + F.round(_product(x, price), 2)).cast("decimal(38,2)"))
     negative = F.exists("kept", lambda x: x[price] < 0)
+    total = F.round(exact, 2).try_cast(S.MONEY)
     reason = (F.when(F.size("kept") == 0, F.lit("empty basket"))
-              .when(negative, F.lit("negative price")))
+              .when(negative, F.lit("negative price"))
+              .when(total.isNull(), F.lit("total too large")))
     return staged.select(
         "*", F.size("kept").alias("line_count"), exact.alias("exact_total"),
-        F.round(exact, 2).cast(S.MONEY).alias("total_sale_price"),
+        total.alias("total_sale_price"),
         rounded.alias("rounded_line_sum"), reason.alias("price_reason"))
 
 

@@ -39,6 +39,12 @@ def _same_type(declared: T.DataType, found: T.DataType) -> bool:
     return declared == found
 
 
+def read_published(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read a table that ``publish`` wrote. Its partition column is part of the
+    declared schema, so that ids made of digits stay strings."""
+    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+
+
 def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read one Parquet table with its declared schema.
 
@@ -221,7 +227,8 @@ def open_snapshot(spark: SparkSession, folder: str) -> Store:
 
     def load(name: str) -> DataFrame:
         entry = manifest[name]
-        df = read_table(spark, entry["path"], S.STORE_SCHEMAS[name])
+        read = read_table if entry.get("raw") else read_published
+        df = read(spark, entry["path"], S.STORE_SCHEMAS[name])
         if entry.get("raw") and name in S.LINE_DOCUMENT_KEY:
             df = keep_once(df, S.LINE_DOCUMENT_KEY[name], S.LINE_ROW_KEY.get(name))
         return df
@@ -251,11 +258,12 @@ def publish(spark: SparkSession, root: str, tables: dict[str, DataFrame], *,
     manifest = dict(keep or {})
     for table, df in tables.items():
         path = os.path.join(folder, table)
-        writer = df.write.mode("errorifexists")
         if table in S.STORE_SCHEMAS and "company_id" in df.columns:
             # Tenant-scoped reads of the snapshot then skip other companies' files.
-            writer = writer.partitionBy("company_id")
-        writer.parquet(path)
+            # Each company's rows are brought together first, a large one in several files.
+            df.hint("rebalance", "company_id").write.mode("errorifexists").partitionBy("company_id").parquet(path)
+        else:
+            df.write.mode("errorifexists").parquet(path)
         manifest[table] = {"path": path, "raw": False}
     _write_text(spark, os.path.join(folder, MANIFEST), json.dumps(manifest, indent=1, sort_keys=True))
     marker = f"{time.time_ns():020d}_{name}"

@@ -15,23 +15,6 @@ import tempfile
 from pyspark.sql import SparkSession
 
 
-def _code_digest() -> str:
-    """Digest of this package's source: work folders of one code version are
-    resumed by reruns, never by a different version."""
-    package = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
-    digest = hashlib.sha1()
-    for folder, _, files in sorted(os.walk(package)):
-        for name in sorted(files):
-            if name.endswith(".py"):
-                with open(os.path.join(folder, name), "rb") as handle:
-                    digest.update(name.encode("utf-8"))
-                    digest.update(handle.read())
-    return digest.hexdigest()[:12]
-
-
-CODE_DIGEST = _code_digest()
-
-
 def shared_root(spark: SparkSession) -> str:
     """The session's shared work folder (``spark.checkpoint.dir``)."""
     root = spark.conf.get("spark.checkpoint.dir", None)
@@ -51,12 +34,18 @@ def shared_root(spark: SparkSession) -> str:
     return root
 
 
-def job_folder(spark: SparkSession, job: str, source: str) -> str:
+def job_folder(spark: SparkSession, job: str, source: str, *, grows: bool = False) -> str:
     """The folder where ``job`` keeps its snapshots for input ``source``.
 
-    The name is derived from the input and the code version, so a rerun
-    after a stop finds the snapshots and outcomes published by the earlier
-    run of the same code.
-    """
-    digest = hashlib.sha1(os.path.abspath(source).encode("utf-8")).hexdigest()[:16]
-    return os.path.join(shared_root(spark), "kassa", CODE_DIGEST, job, digest)
+    The name is derived from the input's path and files, so a rerun after a
+    stop finds what earlier runs published, and a refreshed export starts
+    anew. An input that ``grows`` while the job follows it is known by its path
+    alone."""
+    known = os.path.abspath(source)
+    if not grows:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(source)
+        fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        files = fs.listStatus(path) if fs.exists(path) else []
+        known += "".join(sorted(f"|{f.getPath().getName()}:{f.getLen()}:{f.getModificationTime()}" for f in files))
+    digest = hashlib.sha1(known.encode("utf-8")).hexdigest()[:16]
+    return os.path.join(shared_root(spark), "kassa", job, digest)

@@ -3,8 +3,9 @@
 Each micro-batch writes its result into its own attempt folder,
 ``<root>/<table>/batch=<id>-<attempt>``. Spark's checkpoint guarantees a
 batch id always covers the same input files, so a batch re-run after a
-stop produces the same rows; readers keep one attempt per batch (the first
-that committed rows), so nothing is counted twice and nothing is deleted.
+stop produces the same rows; readers keep one finished attempt per batch, so
+nothing is counted twice, a half-written attempt is never read, and nothing is
+deleted.
 """
 
 from __future__ import annotations
@@ -14,7 +15,6 @@ import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 BATCH = "batch"
@@ -30,19 +30,19 @@ def write_batch(df: DataFrame, root: str, table: str, batch_id: int) -> None:
 
 
 def read_batches(spark: SparkSession, root: str, table: str, schema: T.StructType) -> DataFrame:
-    """All rows written for ``table``, one attempt per micro-batch."""
-    path = os.path.join(root, table)
+    """All rows written for ``table``, one finished attempt per micro-batch.
+
+    Spark adds ``_SUCCESS`` to a folder once all its files are in place."""
     jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
+    done = jvm.org.apache.hadoop.fs.Path(os.path.join(root, table, f"{BATCH}=*", "_SUCCESS"))
+    fs = done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    attempts: dict[str, str] = {}
+    for status in fs.globStatus(done) or []:
+        folder = str(status.getPath().getParent())
+        attempts.setdefault(os.path.basename(folder).split("-")[0], folder)
+    if not attempts:
         return spark.createDataFrame([], schema)
-    with_batch = T.StructType([*schema.fields, T.StructField(BATCH, T.StringType())])
-    rows = spark.read.schema(with_batch).parquet(path)
-    rows = rows.withColumn("_batch", F.split(F.col(BATCH), "-")[0]).withColumn(
-        "_attempt", F.split(F.col(BATCH), "-")[1])
-    first = rows.groupBy("_batch").agg(F.min("_attempt").alias("_attempt"))
-    return rows.join(first, ["_batch", "_attempt"], "left_semi").drop(BATCH, "_batch", "_attempt")
+    return spark.read.schema(schema).parquet(*attempts.values())
 
 
 def run_available(stream: DataFrame, checkpoint: str,
