@@ -35,10 +35,11 @@ from kassa.llm.text import BYTE_VALUES, LOWER, RunHashes, annotate, bounded, mix
 SHINGLE_WORDS = 5
 PERCENT = 80
 BANDS, BAND_VALUES = 24, 4
-BINS = 512
+# Sketches of so many bits are most precise at high similarities with about as many samples.
+BINS = 2048
 SKETCH_WORDS = 32
-# Odd sketches estimate a similarity to about 2 points; pairs are ruled out only well below the limit.
-MARGIN = 0.09
+# Pairs are ruled out only so many standard deviations below the limit.
+DEVIATIONS = 5
 
 SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 FACTORS = mix(np.arange(1, BANDS * BAND_VALUES + 1, dtype=np.uint64)) | np.uint64(1)
@@ -60,7 +61,7 @@ def group_near_duplicates(docs: DataFrame, *, shingle_words: int = SHINGLE_WORDS
 
     near = _confirmed(_with_hubs(members), texts, shingle_words, percent)
     found = components(near)
-    links = _confirmed(_across(members, firsts, found, percent / 100 - MARGIN), texts, shingle_words, percent)
+    links = _confirmed(_across(members, firsts, found, texts, shingle_words, percent), texts, shingle_words, percent)
     found = components(links.union(found.select("id", "component_id")))
 
     of_class = classes.join(found, "id", "left").select("digest", F.coalesce("component_id", "id").alias("component_id"))
@@ -144,23 +145,49 @@ def _with_hubs(members: DataFrame) -> DataFrame:
         F.col("id").alias("a"), F.col("hub").alias("b")).distinct()
 
 
-def _across(members: DataFrame, firsts: DataFrame, found: DataFrame, least: float) -> DataFrame:
-    """Pairs in a bucket that are not joined yet and whose odd sketches allow a
-    similarity of ``least``. A pair is listed for its first common bucket."""
+def _across(members: DataFrame, firsts: DataFrame, found: DataFrame, texts: DataFrame, length: int, percent: int) -> DataFrame:
+    """Pairs in a bucket that are not joined yet and may still be linked: their
+    odd sketches are near enough, and of their rarest shingles one is the same.
+    A pair is listed for its first common bucket."""
     known = members.join(found, "id", "left").withColumn("component_id", F.coalesce("component_id", "id"))
     mixed = known.groupBy("band", "key").agg(
         F.min("component_id").alias("low"), F.max("component_id").alias("high")).where("low <> high")
-    open_ = known.join(mixed.select("band", "key"), ["band", "key"])
-    sketched = firsts.select("id", "n_shingles", "bands", *[F.col("sketch")[i].alias(f"s{i}") for i in range(SKETCH_WORDS)])
-    open_ = open_.select("id", "band", "key", "component_id").join(sketched, "id").select(
-        "band", "key", F.struct("id", "component_id", *sketched.columns[1:]).alias("of"))
-    x, y = open_.withColumnRenamed("of", "x"), open_.withColumnRenamed("of", "y")
+    open_ = stored(known.join(mixed.select("band", "key"), ["band", "key"]).select("id", "band", "key", "component_id"))
+    rarest = _rarest_shingles(join_few(texts, stored(open_.select("id").distinct()), "id"), length, percent)
+    sketched = firsts.join(rarest, "id").select(
+        "id", "n_shingles", "rarest", "bands", *[F.col("sketch")[i].alias(f"s{i}") for i in range(SKETCH_WORDS)])
+    pairable = open_.join(sketched, "id").select("band", "key", F.struct("id", "component_id", *sketched.columns[1:]).alias("of"))
+    x, y = pairable.withColumnRenamed("of", "x"), pairable.withColumnRenamed("of", "y")
     differ = sum((F.bit_count(F.col(f"x.s{i}").bitwiseXOR(F.col(f"y.s{i}"))) for i in range(1, SKETCH_WORDS)),
                  F.bit_count(F.col("x.s0").bitwiseXOR(F.col("y.s0"))))
+    # Sets this similar share so many shingles that they meet before only fewer are left.
+    common = F.ceil(percent * (F.col("x.n_shingles") + F.col("y.n_shingles")) / (100 + percent))
+    head = lambda of: F.slice(of["rarest"], 1, F.greatest(of["n_shingles"] - common + 1, F.lit(0)).cast("int"))
     first = F.array_position(F.zip_with("x.bands", "y.bands", lambda p, q: p == q), F.lit(True)) - 1
     return x.join(y, ["band", "key"]).where(
         (F.col("x.id") < F.col("y.id")) & (F.col("x.component_id") != F.col("y.component_id"))
-        & (differ <= _allowed(least)) & (first == F.col("band"))).select(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
+        & (differ <= _allowed(percent / 100)) & (first == F.col("band"))
+        & F.arrays_overlap(head(F.col("x")), head(F.col("y")))).select(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
+
+
+def _rarest_shingles(texts: DataFrame, length: int, percent: int) -> DataFrame:
+    """``id`` and ``rarest``, those shingles of each text that the fewest texts
+    have, the rarest first: one more than a linked text may lack."""
+
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in bounded(batch):
+                ids = part.column(0).to_numpy()
+                for n, hashes, first in _shingles(part.column(1), length):
+                    own, ids = ids[:n], ids[n:]
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(np.repeat(own, np.diff(first))), pa.array(hashes.view(np.int64))], ["id", "shingle"])
+
+    rows = texts.select("id", "text").mapInArrow(listed, "id long, shingle long")
+    known = rows.groupBy("shingle").agg(F.count("*").alias("n"))
+    ranked = rows.join(known, "shingle").groupBy("id").agg(F.sort_array(F.collect_list(F.struct("n", "shingle"))).alias("all"))
+    most = (F.floor(F.size("all") * (100 - percent) / 100) + 1).cast("int")
+    return ranked.select("id", F.slice(F.col("all.shingle"), 1, most).alias("rarest"))
 
 
 def _allowed(least: float) -> F.Column:
@@ -169,12 +196,17 @@ def _allowed(least: float) -> F.Column:
     A set of n shingles has samples in ``BINS * (1 - exp(-n / BINS))`` bins, and
     two sets agree in a share ``least`` of the bins of their union. Each sample
     without a match flips a bit; so many flips of ``bits`` bits leave
-    ``bits / 2 * (1 - exp(-2 * flips / bits))`` of them odd."""
+    ``bits / 2 * (1 - exp(-2 * flips / bits))`` of them odd. That varies with
+    the shingles that get sampled, none if all are, and with flips that meet."""
     bits = SKETCH_WORDS * 64
     samples = lambda n: BINS * (1 - F.exp(-n / BINS))
     x, y = F.col("x.n_shingles"), F.col("y.n_shingles")
-    flips = samples(x) + samples(y) - 2 * least * samples((x + y) / (1 + least))
-    return bits / 2 * (1 - F.exp(-2 * flips / bits)) + 4
+    union = (x + y) / (1 + least)
+    flips = samples(x) + samples(y) - 2 * least * samples(union)
+    single = F.exp(-2 * flips / bits)
+    sampling = 4 * least * (1 - least) * samples(union) * (1 - samples(union) / union)
+    meeting = bits / 4 * (1 - single * single) - flips * single * single
+    return bits / 2 * (1 - single) + DEVIATIONS * F.sqrt(single * single * sampling + meeting) + 2
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, length: int, percent: int) -> DataFrame:
