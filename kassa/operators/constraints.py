@@ -2,14 +2,14 @@
 
 Row-local rules (not null, text length, enum, non-negative stock) are
 evaluated as one array column per row, so they cost no shuffle. The primary
-key rule counts ids with a window on the id; foreign keys are left joins
-to the referenced ids. Every row ends up with the list of rules it breaks:
+key rule counts ids and joins the few found more than once; foreign keys are
+left joins to the referenced ids. Every row ends up with the list of rules it breaks:
 rows with none form the validated store, the others go to quarantine.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kassa.sources import schemas as S
@@ -81,10 +81,9 @@ def check_table(store: Store, table: str) -> DataFrame:
     df = getattr(store, table)
     checks = _local_rules(table)
     if table != "transfer_products":
-        same_id = Window.partitionBy("id")
-        df = df.withColumn("_id_rows", F.count(F.lit(1)).over(same_id))
-        checks.append(_violation("primary_key", "id",
-                                 F.col("id").isNotNull() & (F.col("_id_rows") > 1)))
+        repeated = df.groupBy("id").agg(F.count(F.lit(1)).alias("_id_rows")).where("_id_rows > 1")
+        df = df.join(repeated, "id", "left")
+        checks.append(_violation("primary_key", "id", F.col("_id_rows").isNotNull()))
     for (t, column), target in FOREIGN_KEYS.items():
         if t != table:
             continue

@@ -695,3 +695,46 @@ SELECT p.id AS product_id, p.company_id, p.branch_id, p.name, p.bill_format, p.t
 FROM products p LEFT JOIN s ON s.product_id = p.id
 WHERE p.total_count > 0 AND (s.last_sold_at IS NULL OR s.last_sold_at < TIMESTAMP '2026-07-01 00:00:00')
 """
+
+
+def bought_together(store: Store) -> DataFrame:
+    """How often each pair of products is in one sale, per company.
+
+    ``lift`` compares that with chance: 1 when the products are bought
+    independently of each other. Each sale counts once for a product, however
+    many lines or units it has. Pairs come from a join on the sale, so only the
+    products of one sale ever meet.
+    """
+    baskets = (
+        store.sales_items.where(F.col("quantity") > 0).select("sale_id", "product_id").distinct()
+        .join(store.sales.select(F.col("id").alias("sale_id"), "company_id"), "sale_id"))
+    other = baskets.select("sale_id", F.col("product_id").alias("product_b"))
+    pairs = (
+        baskets.withColumnRenamed("product_id", "product_a").join(other, "sale_id")
+        .where(F.col("product_a") < F.col("product_b"))
+        .groupBy("company_id", "product_a", "product_b").agg(F.count(F.lit(1)).alias("sales_together")))
+    sold = baskets.groupBy("company_id", "product_id").agg(F.count(F.lit(1)).alias("n"))
+    a, b = (sold.select("company_id", F.col("product_id").alias(f"product_{x}"), F.col("n").alias(f"sales_{x}"))
+            for x in "ab")
+    sales = baskets.select("company_id", "sale_id").distinct().groupBy("company_id").agg(
+        F.count(F.lit(1)).alias("_sales"))
+    chance = F.col("sales_a").cast("double") * F.col("sales_b")
+    return (
+        pairs.join(a, ["company_id", "product_a"]).join(b, ["company_id", "product_b"]).join(sales, "company_id")
+        .select("company_id", "product_a", "product_b", "sales_together", "sales_a", "sales_b",
+                (F.col("sales_together").cast("double") * F.col("_sales") / chance).alias("lift")))
+
+
+BOUGHT_TOGETHER_SQL = """
+WITH k AS (SELECT DISTINCT h.company_id, i.sale_id, i.product_id
+           FROM sales_items i JOIN sale_headers h ON h.id = i.sale_id WHERE i.quantity > 0),
+p AS (SELECT company_id, product_id, count(*) AS n FROM k GROUP BY ALL),
+c AS (SELECT company_id, count(DISTINCT sale_id) AS n FROM k GROUP BY ALL),
+t AS (SELECT x.company_id, x.product_id AS product_a, y.product_id AS product_b, count(*) AS n
+      FROM k x JOIN k y ON x.sale_id = y.sale_id AND x.product_id < y.product_id GROUP BY ALL)
+SELECT t.company_id, product_a, product_b, t.n AS sales_together, a.n AS sales_a, b.n AS sales_b,
+       CAST(t.n AS DOUBLE) * c.n / (CAST(a.n AS DOUBLE) * b.n) AS lift
+FROM t JOIN p a ON a.company_id = t.company_id AND a.product_id = product_a
+       JOIN p b ON b.company_id = t.company_id AND b.product_id = product_b
+       JOIN c ON c.company_id = t.company_id
+"""

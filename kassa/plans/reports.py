@@ -170,3 +170,8 @@ def client_debts(spark: SparkSession, data_dir: str) -> DataFrame:
 def dead_stock(spark: SparkSession, data_dir: str, since: str = "2026-07-01 00:00:00") -> DataFrame:
     """Products with stock and no sale since the start of July 2026."""
     return reports.dead_stock(open_store(spark, data_dir), since)
+
+
+def bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of products that customers buy in one sale, for shelves and offers."""
+    return reports.bought_together(open_store(spark, data_dir))

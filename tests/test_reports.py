@@ -201,3 +201,14 @@ def test_match_counts_survive_a_page_past_the_end(store):
     assert [(r["branch_id"], r["total_matches"]) for r in counts] == [("br1", 2)]
     sales_counts = documents.list_sales(store, start="2025-01-01", end="2025-01-07", counts_only=True)
     assert [r["total_matches"] for r in sales_counts.collect()] == [3]
+
+
+def test_bought_together(spark, store):
+    sales = spark.createDataFrame([("s1", "co1"), ("s2", "co1"), ("s3", "co1"), ("s4", "co2"), ("s5", "co1")],
+                                  "id string, company_id string")
+    lines = spark.createDataFrame(
+        [("s1", "tea", 1), ("s1", "cup", 2), ("s1", "cup", 1), ("s2", "cup", 1), ("s2", "tea", 5), ("s3", "tea", 1),
+         ("s3", "cup", 0), ("s4", "tea", 1), ("s5", "cup", -1), ("gone", "tea", 1), ("gone", "cup", 1)],
+        "sale_id string, product_id string, quantity int")
+    got = reports.bought_together(store.replace(sales=sales, sales_items=lines)).collect()
+    assert [tuple(r) for r in got] == [("co1", "cup", "tea", 2, 2, 3, 1.0)]
