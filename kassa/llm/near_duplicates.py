@@ -148,16 +148,20 @@ def _with_hubs(members: DataFrame) -> DataFrame:
 def _across(members: DataFrame, firsts: DataFrame, found: DataFrame, texts: DataFrame, length: int, percent: int) -> DataFrame:
     """Pairs in a bucket that are not joined yet and may still be linked: their
     odd sketches are near enough, and of their rarest shingles one is the same.
-    A pair is listed for its first common bucket."""
+    A pair is listed for its first common bucket. The largest group of a bucket
+    is compared with the others there, never with itself."""
     known = members.join(found, "id", "left").withColumn("component_id", F.coalesce("component_id", "id"))
-    mixed = known.groupBy("band", "key").agg(
-        F.min("component_id").alias("low"), F.max("component_id").alias("high")).where("low <> high")
-    open_ = stored(known.join(mixed.select("band", "key"), ["band", "key"]).select("id", "band", "key", "component_id"))
+    sizes = known.groupBy("band", "key", "component_id").agg(F.count("*").alias("n"))
+    mixed = sizes.groupBy("band", "key").agg(
+        F.max_by("component_id", F.struct("n", "component_id")).alias("largest"), F.count("*").alias("groups")).where("groups > 1")
+    open_ = stored(known.join(mixed, ["band", "key"]).select(
+        "id", "band", "key", "component_id", (F.col("component_id") == F.col("largest")).alias("in_largest")))
     rarest = _rarest_shingles(join_few(texts, stored(open_.select("id").distinct()), "id"), length, percent)
     sketched = firsts.join(rarest, "id").select(
         "id", "n_shingles", "rarest", "bands", *[F.col("sketch")[i].alias(f"s{i}") for i in range(SKETCH_WORDS)])
-    pairable = open_.join(sketched, "id").select("band", "key", F.struct("id", "component_id", *sketched.columns[1:]).alias("of"))
-    x, y = pairable.withColumnRenamed("of", "x"), pairable.withColumnRenamed("of", "y")
+    pairable = open_.join(sketched, "id").select(
+        "band", "key", F.struct("id", "component_id", "in_largest", *sketched.columns[1:]).alias("of"))
+    x, y = pairable.where("not of.in_largest").withColumnRenamed("of", "x"), pairable.withColumnRenamed("of", "y")
     differ = sum((F.bit_count(F.col(f"x.s{i}").bitwiseXOR(F.col(f"y.s{i}"))) for i in range(1, SKETCH_WORDS)),
                  F.bit_count(F.col("x.s0").bitwiseXOR(F.col("y.s0"))))
     # Sets this similar share so many shingles that they meet before only fewer are left.
@@ -165,7 +169,7 @@ def _across(members: DataFrame, firsts: DataFrame, found: DataFrame, texts: Data
     head = lambda of: F.slice(of["rarest"], 1, F.greatest(of["n_shingles"] - common + 1, F.lit(0)).cast("int"))
     first = F.array_position(F.zip_with("x.bands", "y.bands", lambda p, q: p == q), F.lit(True)) - 1
     return x.join(y, ["band", "key"]).where(
-        (F.col("x.id") < F.col("y.id")) & (F.col("x.component_id") != F.col("y.component_id"))
+        (F.col("y.in_largest") | (F.col("x.id") < F.col("y.id"))) & (F.col("x.component_id") != F.col("y.component_id"))
         & (differ <= _allowed(percent / 100)) & (first == F.col("band"))
         & F.arrays_overlap(head(F.col("x")), head(F.col("y")))).select(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
 
