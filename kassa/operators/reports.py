@@ -738,3 +738,63 @@ FROM t JOIN p a ON a.company_id = t.company_id AND a.product_id = product_a
        JOIN p b ON b.company_id = t.company_id AND b.product_id = product_b
        JOIN c ON c.company_id = t.company_id
 """
+
+
+def product_margin(store: Store) -> DataFrame:
+    """Gross margin of each product per month: revenue minus cost of the goods.
+
+    Goods cost what the product's latest purchase at or before the sale paid
+    (the highest price of that moment), or the product's ``incoming_price`` when
+    there is none. Sales meet purchases within one day of one product, which
+    starts with the price left by earlier days, so that no task gets all sales
+    of a product. Sales without a time and of unknown products are left out.
+    """
+    def timed(headers: DataFrame, key: str) -> DataFrame:
+        return headers.where(F.col("created_at").isNotNull()).select(F.col("id").alias(key), F.col("created_at").alias("at"))
+
+    bought = (
+        store.purchase_items.where(F.col("quantity") > 0).select("purchase_id", "product_id", "purchase_price")
+        .join(timed(store.purchases, "purchase_id"), "purchase_id")
+        .groupBy("product_id", "at").agg(F.max("purchase_price").alias("price")))
+    sold = (
+        store.sales_items.select("sale_id", "product_id", "quantity", "total_price")
+        .join(timed(store.sales, "sale_id"), "sale_id")
+        .groupBy("product_id", "at").agg(F.sum("quantity").alias("units"), F.sum("total_price").alias("revenue")))
+    events = bought.unionByName(sold, allowMissingColumns=True).withColumn("day", F.to_date("at"))
+
+    priced = F.when(F.col("price").isNotNull(), F.struct("at", "price"))
+    days = events.groupBy("product_id", "day").agg(F.max(priced)["price"].alias("last_price"))
+    earlier = Window.partitionBy("product_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    opening = days.select("product_id", "day", F.last("last_price", ignorenulls=True).over(earlier).alias("price"))
+
+    # The opening price has no time and so comes first; at one moment purchases come before sales.
+    so_far = Window.partitionBy("product_id", "day").orderBy(
+        F.col("at").asc_nulls_first(), F.col("units").isNotNull()).rowsBetween(Window.unboundedPreceding, 0)
+    costed = (
+        events.unionByName(opening, allowMissingColumns=True)
+        .withColumn("unit_cost", F.last("price", ignorenulls=True).over(so_far)).where(F.col("units").isNotNull()))
+    monthly = costed.groupBy("product_id", F.trunc("day", "month").alias("month")).agg(
+        F.sum("units").alias("units"), money_sum("revenue").alias("revenue"),
+        money_sum(F.col("units") * F.col("unit_cost")).alias("known_cost"),
+        F.sum(F.when(F.col("unit_cost").isNull(), F.col("units"))).alias("other_units"))
+    zero = F.lit(0)
+    cost = F.coalesce("known_cost", zero) + F.coalesce(F.col("other_units") * F.col("incoming_price"), zero)
+    products = store.products.select(F.col("id").alias("product_id"), *TENANT, "incoming_price")
+    return monthly.join(products, "product_id").withColumn("cost", cost.cast("decimal(38,2)")).select(
+        *TENANT, "product_id", "month", "units", "revenue", "cost",
+        (F.col("revenue") - F.col("cost")).cast("decimal(38,2)").alias("margin"))
+
+
+PRODUCT_MARGIN_SQL = """
+WITH b AS (SELECT i.product_id, p.created_at AS at, max(i.purchase_price) AS price
+           FROM purchase_items i JOIN purchases p ON p.id = i.purchase_id
+           WHERE i.quantity > 0 AND p.created_at IS NOT NULL GROUP BY ALL),
+s AS (SELECT d.company_id, d.branch_id, l.product_id, h.created_at AS at, l.quantity, l.total_price, d.incoming_price
+      FROM (SELECT DISTINCT * FROM sales_items) l JOIN sale_headers h ON h.id = l.sale_id
+      JOIN products d ON d.id = l.product_id WHERE h.created_at IS NOT NULL),
+m AS (SELECT s.company_id, s.branch_id, s.product_id, CAST(date_trunc('month', s.at) AS DATE) AS month,
+             CAST(sum(s.quantity) AS BIGINT) AS units, CAST(sum(s.total_price) AS DECIMAL(38,2)) AS revenue,
+             CAST(sum(s.quantity * coalesce(b.price, s.incoming_price)) AS DECIMAL(38,2)) AS cost
+      FROM s ASOF LEFT JOIN b ON s.product_id = b.product_id AND s.at >= b.at GROUP BY 1, 2, 3, 4)
+SELECT *, CAST(revenue - cost AS DECIMAL(38,2)) AS margin FROM m
+"""

@@ -175,3 +175,8 @@ def dead_stock(spark: SparkSession, data_dir: str, since: str = "2026-07-01 00:0
 def bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of products that customers buy in one sale, for shelves and offers."""
     return reports.bought_together(open_store(spark, data_dir))
+
+
+def product_margin(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each product earned per month over what its goods cost."""
+    return reports.product_margin(open_store(spark, data_dir))

@@ -212,3 +212,23 @@ def test_bought_together(spark, store):
         "sale_id string, product_id string, quantity int")
     got = reports.bought_together(store.replace(sales=sales, sales_items=lines)).collect()
     assert [tuple(r) for r in got] == [("co1", "cup", "tea", 2, 2, 3, 1.0)]
+
+
+def test_product_margin_uses_the_cost_at_the_time_of_sale(spark, store):
+    from kassa.sources import schemas as S
+    from shop import t
+    # Made-up purchases: p1 gets dearer at the very moment of s3, p3 is only bought after its sale.
+    later = spark.createDataFrame(
+        [("b3", "v1", "u1", D("0.00"), "uzs", "", "br1", "co1", t(7, 15)),
+         ("b4", "v1", "u1", D("0.00"), "uzs", "", "br1", "co1", t(8, 9))], S.PURCHASES)
+    lines = spark.createDataFrame(
+        [("pl3", "b3", "p1", 1, D("9000.00"), D("9000.00"), "br1", "co1"),
+         ("pl4", "b3", "p1", 1, D("8500.00"), D("8500.00"), "br1", "co1"),
+         ("pl5", "b3", "p1", -1, D("9900.00"), D("-9900.00"), "br1", "co1"),
+         ("pl6", "b4", "p3", 1, D("700.00"), D("700.00"), "br1", "co1")], S.PURCHASE_ITEMS)
+    got = reports.product_margin(store.replace(
+        purchases=store.purchases.unionByName(later), purchase_items=store.purchase_items.unionByName(lines)))
+    assert rows(got, "product_id", "units", "revenue", "cost", "margin") == [
+        ("p1", 3, D("30000.00"), D("25000.00"), D("5000.00")),
+        ("p2", 2, D("31.00"), D("20.00"), D("11.00")),
+        ("p3", 10, D("10000.00"), D("5000.00"), D("5000.00"))]
