@@ -15,9 +15,14 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int) -
     """``label`` and ``text`` of at most ``rows`` documents for each label,
     the same ones in every run. ``labels`` has ``doc_id`` and the label;
     documents without one, or without text, are left out. Only ids and labels
-    are ranked, and the ids sent to the tasks are bounded by ``rows``."""
-    order = Window.partitionBy("label").orderBy(F.xxhash64("doc_id"), "doc_id")
+    are ranked, of each label about twice as many as are taken: those with the
+    smallest hashes. The ids sent to the tasks are bounded by ``rows``."""
+    known = labels.select("doc_id", F.col(label).alias("label"), F.xxhash64("doc_id").alias("hash")).where(
+        "doc_id is not null and label is not null")
+    sizes = known.groupBy("label").agg(F.count("*").alias("n"))  # a row for each class
+    place = (F.col("hash") / F.lit(2.0 ** 64) + 0.5) * F.col("n")
+    order = Window.partitionBy("label").orderBy("hash", "doc_id")
     chosen = (
-        labels.select("doc_id", F.col(label).alias("label")).where("doc_id is not null and label is not null")
-        .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= rows).drop("rank"))
+        known.join(F.broadcast(sizes), "label").where(place <= 2 * rows + 50)
+        .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= rows).select("doc_id", "label"))
     return docs.select("doc_id", "text").where("text is not null").join(F.broadcast(chosen), "doc_id").select("label", "text")
