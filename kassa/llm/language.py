@@ -14,6 +14,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -58,22 +59,29 @@ class Languages:
         self.words = len(self.known[0])
         self.scores[0] = np.concatenate((self.scores[0], np.zeros((REMEMBERED, len(names)))))
 
-    def backoff(self, word: str) -> np.ndarray:
-        """Scores of an unknown word."""
+    def backoff(self, words: list[str]) -> np.ndarray:
+        """Scores of unknown words, a row for each."""
+        scores, left = np.zeros((len(words), len(self.names))), range(len(words))
         for length in range(LONGEST, 0, -1):
-            at = [i for s in sequences(word, length) if (i := self.known[length].get(s)) is not None]
-            if at:
-                return self.scores[length][at].mean(0)
-        return np.zeros(len(self.names))
-
-    def remember(self, word: str) -> int:
-        """Row of an unknown word's scores, kept until ``REMEMBERED`` others came."""
+            known = self.known[length]
+            at = [[i for s in sequences(words[w], length) if (i := known.get(s)) is not None] for w in left]
+            some = [w for w, i in zip(left, at, strict=True) if i]
+            if some:
+                sizes = np.array([len(i) for i in at if i])
+                rows = self.scores[length].take(list(chain.from_iterable(at)), axis=0)
+                scores[some] = np.add.reduceat(rows, np.cumsum(sizes) - sizes) / sizes[:, None]
+            left = [w for w, i in zip(left, at, strict=True) if not i]
+        return scores
+
+    def remember(self, words: list[str]) -> None:
+        """Keep the scores of unknown words, at most ``REMEMBERED`` at a time."""
         known = self.known[0]
-        if len(known) == len(self.scores[0]):
+        if len(known) + len(words) > len(self.scores[0]):
             for old in list(known)[self.words:]:
                 del known[old]
-        self.scores[0][len(known)] = self.backoff(word)
-        return known.setdefault(word, len(known))
+        first = len(known)
+        self.scores[0][first:first + len(words)] = self.backoff(words)
+        known.update(zip(words, range(first, first + len(words)), strict=True))
 
     def tell(self, text: str | None) -> tuple[str, float]:
         """Language and its probability against the others."""
@@ -84,12 +92,12 @@ class Languages:
         total = np.zeros(len(self.names))
         for start in range(0, len(found), REMEMBERED):
             part = found[start:start + REMEMBERED]
-            at = [known.get(word, -1) for word in part]
-            total += self.scores[0][[i for i in at if i >= 0]].sum(0)
-            for word, i in zip(part, at, strict=True):
-                if i < 0:
-                    row = known.get(word, -1)
-                    total += self.scores[0][row if row >= 0 else self.remember(word)]
+            new = list(dict.fromkeys(word for word in part if word not in known))
+            if len(known) + len(new) > len(self.scores[0]):
+                new = list(dict.fromkeys(word for word in part if known.get(word, self.words) >= self.words))
+            if new:
+                self.remember(new)
+            total += self.scores[0].take([known[word] for word in part], axis=0).sum(0)
         odds = np.exp(total - total.max())
         return self.names[int(odds.argmax())], float(odds.max() / odds.sum())
 
