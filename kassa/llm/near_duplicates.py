@@ -15,8 +15,8 @@ that only pairs that no chain of links joins yet are compared.
 
 Words are separated by ASCII white space, after lower-casing A-Z; a text of
 fewer words than a shingle has is one shingle, and one without words is linked
-with nothing. Rows with the same ``doc_id`` share one group; a null ``doc_id``
-is its own group and is kept.
+with nothing. Groups are told by ``doc_id``: rows with the same one share a
+group, and a null one has none.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kassa.llm.components import components
-from kassa.llm.stored import join_few, stored
+from kassa.llm.stored import join_few, numbered, stored
 from kassa.llm.text import BYTE_VALUES, LOWER, RunHashes, annotate, bounded, mix, slices, words
 
 SHINGLE_WORDS = 5
@@ -72,10 +72,19 @@ def group_near_duplicates(docs: DataFrame, *, shingle_words: int = SHINGLE_WORDS
 
 def drop_near_duplicates(docs: DataFrame, *, shingle_words: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
     """The documents, with all their columns, without those that have a
-    near-duplicate with a smaller ``doc_id`` in their group."""
-    groups = group_near_duplicates(docs, shingle_words=shingle_words, percent=percent)
-    dropped = groups.where("component_id <> doc_id").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    near-duplicate with a smaller ``doc_id`` in their group. Each row counts as
+    a document of its own: of rows with the same ``doc_id`` one comes first, and
+    those with a null ``doc_id`` come after all others."""
+    rows = numbered(docs)
+    groups = stored(group_near_duplicates(
+        rows.select(F.col("row").alias("doc_id"), "document.text"), shingle_words=shingle_words, percent=percent)
+        .select(F.col("doc_id").alias("row"), "component_id"))
+    several = groups.where("component_id <> row").select("component_id").distinct()
+    members = groups.join(several, "component_id").join(rows.select("row", "document.doc_id"), "row")
+    place = F.struct(F.col("doc_id").isNull(), "doc_id", "row")
+    first = members.groupBy("component_id").agg(F.min(place)["row"].alias("first"))
+    dropped = members.join(first, "component_id").where("row <> first").select("row")
+    return rows.join(dropped, "row", "left_anti").select("document.*")
 
 
 def _shingles(texts: pa.Array, length: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:

@@ -4,20 +4,23 @@ A gear hash rolls over the bytes of each text and ends a chunk wherever its
 top bits are zero. The hash sees only the last 32 bytes, so the same passage is
 cut at the same places wherever it stands, and an insertion shifts nothing
 beyond the chunk it falls in. Chunks are then deduplicated by digest: the
-smallest ``doc_id`` that has a chunk keeps it, in its first place there.
+smallest ``doc_id`` that has a chunk keeps it, in its first place there. Each
+row counts as a document of its own: of rows with the same ``doc_id`` one comes
+first, and those with a null ``doc_id`` come after all others.
 
 Single chunks are short and may repeat by chance or as common phrases. So
-chunks go only in unbroken runs of ``LEAST_BYTES`` or more. Null and empty texts have no chunks. Rows with the same ``doc_id`` are
-cut alike.
+chunks go only in unbroken runs of ``LEAST_BYTES`` or more. Null and empty
+texts have no chunks.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from kassa.llm.stored import numbered
 from kassa.llm.text import BYTE_VALUES, RunHashes, annotate, slices
 
 ZERO_BITS = 5
@@ -59,15 +62,18 @@ def _chunks(texts: pa.Array) -> list[pa.Array]:
     return [pa.ListArray.from_arrays(pa.array(first), rows)]
 
 
-def find_repeats(docs: DataFrame) -> DataFrame:
-    """Per document that has chunks found elsewhere: ``id`` and ``repeats``,
-    structs of ``start`` and ``size`` in bytes, ``digest``, and ``first``, the
-    smallest ``doc_id`` with that chunk."""
-    chunks = annotate(docs, _chunks, "chunks array<struct<start: int, size: int, digest: long>>", ["doc_id"]).select(
-        F.col("document.doc_id").alias("id"), F.inline("chunks"))
-    known = chunks.groupBy("digest").agg(F.count("*").alias("n"), F.min("id").alias("first")).where("n > 1")
-    return chunks.join(known.select("digest", "first"), "digest").groupBy("id").agg(
-        F.collect_list(F.struct("start", "size", "digest", "first")).alias("repeats"))
+def find_repeats(rows: DataFrame) -> DataFrame:
+    """Per row of ``rows`` (``row``, a number of its own, ``doc_id`` and
+    ``text``) that has chunks found elsewhere too: ``id``, its number, and
+    ``repeats``, structs of ``start`` and ``size`` in bytes and ``extra``,
+    whether the chunk is kept in another place."""
+    chunks = annotate(rows, _chunks, "chunks array<struct<start: int, size: int, digest: long>>", ["row", "doc_id"]).select(
+        F.col("document.row").alias("id"), "document.doc_id", F.inline("chunks"))
+    places = Window.partitionBy("digest").orderBy(F.asc_nulls_last("doc_id"), "id", "start")
+    placed = chunks.select(
+        "id", "start", "size", (F.row_number().over(places) > 1).alias("extra"), F.lead("id").over(places).alias("next"))
+    return placed.where("extra or next is not null").groupBy("id").agg(
+        F.collect_list(F.struct("start", "size", "extra")).alias("repeats"))
 
 
 def remove_repeats(docs: DataFrame, *, least_bytes: int = LEAST_BYTES) -> DataFrame:
@@ -75,18 +81,17 @@ def remove_repeats(docs: DataFrame, *, least_bytes: int = LEAST_BYTES) -> DataFr
     (the text without chunks kept elsewhere), ``n_bytes``, ``n_repeated`` (bytes
     in runs of repeated chunks, kept or not), ``n_removed`` and ``n_spans``
     (removed runs)."""
-    found = find_repeats(docs)
-    joined = docs.select(F.struct("*").alias("document")).join(
-        found, F.col("document.doc_id").eqNullSafe(F.col("id")), "left").select("document", "repeats")
+    rows = numbered(docs)
+    found = find_repeats(rows.select("row", "document.doc_id", "document.text"))
+    joined = rows.join(found, F.col("row") == F.col("id"), "left").select("document", "repeats")
     fields = "kept string, n_bytes long, n_repeated long, n_removed long, n_spans long"
-    schema = docs.select(F.struct("*").alias("document"), F.expr(f"from_json('', '{fields}')").alias("of")).select("document", "of.*").schema
+    schema = rows.select("document", F.expr(f"from_json('', '{fields}')").alias("of")).select("document", "of.*").schema
 
     def cut(batches):
         for batch in batches:
             documents = batch.column(0)
-            texts, ids = documents.field("text").to_pylist(), documents.field("doc_id").to_pylist()
-            rows = [_cut(text, doc, repeats.as_py(), least_bytes)
-                    for text, doc, repeats in zip(texts, ids, batch.column(1), strict=True)]
+            rows = [_cut(text, repeats.as_py(), least_bytes)
+                    for text, repeats in zip(documents.field("text").to_pylist(), batch.column(1), strict=True)]
             columns = zip(*rows, strict=True) if rows else [[]] * 5
             yield pa.RecordBatch.from_arrays(
                 [documents, *[pa.array(c, t) for c, t in zip(columns, [pa.string()] + [pa.int64()] * 4, strict=True)]], schema.fieldNames())
@@ -94,17 +99,16 @@ def remove_repeats(docs: DataFrame, *, least_bytes: int = LEAST_BYTES) -> DataFr
     return joined.mapInArrow(cut, schema)
 
 
-def _cut(text: str | None, doc: int | None, repeats: list[dict] | None, least_bytes: int) -> tuple:
+def _cut(text: str | None, repeats: list[dict] | None, least_bytes: int) -> tuple:
     data = (text or "").encode()
     if not repeats:
         return text, len(data), 0, 0, 0
-    repeated, extra, seen = [], [], set()
+    repeated, extra = [], []
     for chunk in sorted(repeats, key=lambda c: c["start"]):
         start, end = chunk["start"], chunk["start"] + chunk["size"]
         _extend(repeated, start, end)
-        if chunk["first"] != doc or chunk["digest"] in seen:
+        if chunk["extra"]:
             _extend(extra, start, end)
-        seen.add(chunk["digest"])
     repeated, extra = ([run for run in runs if run[1] - run[0] >= least_bytes] for runs in (repeated, extra))
     at = [0, *(end for _, end in extra)]
     kept = b"".join(data[i:j] for i, j in zip(at, [*(start for start, _ in extra), len(data)], strict=True))

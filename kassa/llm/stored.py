@@ -18,6 +18,12 @@ def stored(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """``document``, a struct of the columns of ``docs``, and ``row``, a number
+    that no other row has. Stored, so that it stays the same in every use."""
+    return stored(docs.select(F.struct("*").alias("document"), F.monotonically_increasing_id().alias("row")))
+
+
 BROADCAST_ITEMS = 500_000
 
 
