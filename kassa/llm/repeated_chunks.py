@@ -1,16 +1,21 @@
 """Remove passages that documents share, by content-defined chunks.
 
 A gear hash rolls over the bytes of each text and ends a chunk wherever its
-top bits are zero. The hash sees only the last 32 bytes, so the same passage is
+top bits are zero. The hash sees only the last 16 bytes, so the same passage is
 cut at the same places wherever it stands, and an insertion shifts nothing
 beyond the chunk it falls in. Chunks are then deduplicated by digest: the
 smallest ``doc_id`` that has a chunk keeps it, in its first place there. Each
 row counts as a document of its own: of rows with the same ``doc_id`` one comes
 first, and those with a null ``doc_id`` come after all others.
 
-Single chunks are short and may repeat by chance or as common phrases. So
-chunks go only in unbroken runs of ``LEAST_BYTES`` or more. Null and empty
+Single chunks are short and may repeat by chance or as common phrases. So each
+is compared together with the next one, and they go only in runs of
+``LEAST_BYTES`` or more in which each pair overlaps the one before. Null and empty
 texts have no chunks.
+
+At either end of a shared passage the bytes up to the next cut stay: about 32 at
+its start and 16 at its end, by chance more. Nearly all passages of 50 words are
+still long enough between the cuts; a few are not, and stay whole.
 """
 
 from __future__ import annotations
@@ -23,19 +28,19 @@ from pyspark.sql import functions as F
 from kassa.llm.stored import numbered
 from kassa.llm.text import BYTE_VALUES, RunHashes, annotate, slices
 
-ZERO_BITS = 5
+ZERO_BITS = 4
 LEAST_BYTES = 100
-GEAR = (BYTE_VALUES >> np.uint64(32)).astype(np.uint32)
-SEEN = 32
+GEAR = (BYTE_VALUES >> np.uint64(48)).astype(np.uint16)
+SEEN = 16
 
 
 def edges(data: np.ndarray, offsets: np.ndarray, zero_bits: int = ZERO_BITS) -> np.ndarray:
     """Where chunks end, exclusive, in order; every text ends one."""
     gear = GEAR[data]
-    for span in (1, 2, 4, 8, 16):  # doubles the bytes that each hash has seen
-        gear[span:] += gear[:-span] << np.uint32(span)
+    for span in (1, 2, 4, 8):  # doubles the bytes that each hash has seen
+        gear[span:] += gear[:-span] << np.uint16(span)
     end = np.zeros(len(data) + 1, dtype=bool)
-    end[1:] = gear >> np.uint32(32 - zero_bits) == 0
+    end[1:] = gear >> np.uint16(16 - zero_bits) == 0
     end[:-1] &= data & 0xC0 != 0x80  # never within a character
     for back in range(SEEN):  # the first hashes of a text have seen the one before
         at = offsets[:-1] + back
@@ -50,9 +55,11 @@ def _chunks(texts: pa.Array) -> list[pa.Array]:
         ends = edges(data, offsets)
         begin = np.concatenate(([0], ends[:-1])).astype(np.int64)[:len(ends)]
         owner = np.searchsorted(offsets, begin, side="right") - 1
+        until = ends.copy()  # each with the next one of its text
+        until[:-1] = np.where(owner[1:] == owner[:-1], ends[1:], ends[:-1])
         starts.append(begin - offsets[owner])
-        sizes.append(ends - begin)
-        digests.append(RunHashes(BYTE_VALUES[data])(begin, ends).view(np.int64))
+        sizes.append(until - begin)
+        digests.append(RunHashes(BYTE_VALUES[data])(begin, until).view(np.int64))
         counts.append(np.bincount(owner, minlength=len(offsets) - 1))
     join = lambda parts: np.concatenate(parts) if parts else np.empty(0, np.int64)
     first = np.concatenate(([0], np.cumsum(join(counts)))).astype(np.int32)
@@ -116,7 +123,7 @@ def _cut(text: str | None, repeats: list[dict] | None, least_bytes: int) -> tupl
 
 
 def _extend(runs: list[list[int]], start: int, end: int) -> None:
-    if runs and runs[-1][1] >= start:
+    if runs and runs[-1][1] > start:
         runs[-1][1] = max(end, runs[-1][1])
     else:
         runs.append([start, end])
