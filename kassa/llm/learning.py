@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,7 +14,8 @@ def fold(folds: int) -> F.Column:
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int) -> DataFrame:
     """``label`` and ``text`` of at most ``rows`` documents for each label,
-    the same ones in every run. ``labels`` has ``doc_id`` and the label;
+    the same ones in every run, and ``weight``, how many labelled documents each
+    stands for. ``labels`` has ``doc_id`` and the label;
     documents without one, or without text, are left out. Only ids and labels
     are ranked, of each label about twice as many as are taken: those with the
     smallest hashes. The ids sent to the tasks are bounded by ``rows``."""
@@ -24,5 +26,14 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int) -
     order = Window.partitionBy("label").orderBy("hash", "doc_id")
     chosen = (
         known.join(F.broadcast(sizes), "label").where(place <= 2 * rows + 50)
-        .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= rows).select("doc_id", "label"))
-    return docs.select("doc_id", "text").where("text is not null").join(F.broadcast(chosen), "doc_id").select("label", "text")
+        .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= rows)
+        .select("doc_id", "label", (F.col("n") / F.least("n", F.lit(rows))).alias("weight")))
+    return docs.select("doc_id", "text").where("text is not null").join(F.broadcast(chosen), "doc_id").select("label", "text", "weight")
+
+
+def odds_ratio(positive: np.ndarray, weight: np.ndarray) -> float:
+    """The odds of a positive label among all labelled documents, as a multiple
+    of those in the sample; 1 if the sample has one kind only."""
+    if positive.all() or not positive.any():
+        return 1.0
+    return float(weight[positive].mean() / weight[~positive].mean())

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kassa.llm.learning import labelled_sample
+from kassa.llm.learning import labelled_sample, odds_ratio
 from kassa.llm.text import BYTE_VALUES, LOWER, RunHashes, annotate, slices, words
 
 DEPTH, TREES, BINS, RATE = 4, 60, 64, 0.2
@@ -62,10 +62,12 @@ class Trees:
 
 
 def fit_trees(x: np.ndarray, y: np.ndarray, *, depth: int = DEPTH, trees: int = TREES, bins: int = BINS,
-              rate: float = RATE, smoothing: float = 5.0) -> Trees:
+              rate: float = RATE, smoothing: float = 5.0, odds: float = 1.0) -> Trees:
     """Boost ``trees`` trees on the logistic loss, each split chosen from the
     summed gradients of ``bins`` bins a feature. Without rows, or with one
-    label only, every score is the share of label 1 (0.5 without rows)."""
+    label only, every score is the share of label 1 (0.5 without rows). Where the
+    rows are a sample with another share of label 1 than the documents to score,
+    ``odds`` is the ratio of the odds there to those in the rows."""
     share = np.clip((y.sum() + 0.5) / (len(y) + 1), 1e-3, 1 - 1e-3)
     base = float(np.log(share / (1 - share)))
     inner, width = 2 ** depth - 1, x.shape[1]
@@ -97,7 +99,7 @@ def fit_trees(x: np.ndarray, y: np.ndarray, *, depth: int = DEPTH, trees: int =
         leaf = node - inner
         value[tree] = rate * np.bincount(leaf, slope, inner + 1) / (np.bincount(leaf, curve, inner + 1) + smoothing)
         score += value[tree][leaf]
-    return Trees(base, feature, threshold, value)
+    return Trees(base + float(np.log(odds)), feature, threshold, value)
 
 
 def statistics(texts: pa.Array) -> np.ndarray:
@@ -138,11 +140,11 @@ def fit_quality(docs: DataFrame, labels: DataFrame, *, label: str = "quality", s
     """Trees fitted on at most ``sample_rows`` labelled documents of each label."""
     sample = labelled_sample(docs, labels, label, sample_rows)
     columns = ", ".join(f"{name} double" for name in STATISTICS)
-    rows = annotate(sample, lambda texts: list(map(pa.array, statistics(texts).T)), columns, ["label"]).toArrow()
+    rows = annotate(sample, lambda texts: list(map(pa.array, statistics(texts).T)), columns, ["label", "weight"]).toArrow()
     x = np.stack([rows[name].to_numpy() for name in STATISTICS], axis=1)
-    y = rows["document"].combine_chunks().field("label").to_numpy(zero_copy_only=False)
+    y, weight = (rows["document"].combine_chunks().field(name).to_numpy(zero_copy_only=False) for name in ("label", "weight"))
     order = np.lexsort([*x.T, y])  # the same trees whatever order the rows arrive in
-    return fit_trees(x[order], y[order].astype(float))
+    return fit_trees(x[order], y[order].astype(float), odds=odds_ratio(y == 1, weight))
 
 
 def score_quality(docs: DataFrame, trees: Trees, *, keep: list[str] | None = None) -> DataFrame:

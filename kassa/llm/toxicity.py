@@ -20,7 +20,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kassa.llm.learning import labelled_sample
+from kassa.llm.learning import labelled_sample, odds_ratio
 from kassa.llm.quality import Trees, fit_trees
 from kassa.llm.text import annotate
 
@@ -83,8 +83,9 @@ def windows(data: bytes) -> list[bytes]:
     return found
 
 
-def fit_compressors(texts: list[str], toxic: list[bool]) -> Compressors:
-    """Dictionaries from the first half of the texts, thresholds from the rest."""
+def fit_compressors(texts: list[str], toxic: list[bool], *, odds: float = 1.0) -> Compressors:
+    """Dictionaries from the first half of the texts, thresholds from the rest;
+    ``odds`` as for ``fit_trees``."""
     half = len(texts) // 2
     shown = list(zip(texts[:half], toxic[:half], strict=True))
     counts = {True: Counter(), False: Counter()}
@@ -101,7 +102,7 @@ def fit_compressors(texts: list[str], toxic: list[bool]) -> Compressors:
     wording = Counter({word: n for word, n in words.items() if word[:STEM] in telling})
     ordinary = [text.lower().encode()[:4000] for text, is_toxic in shown if not is_toxic]
     found = Compressors(_trained(ordinary, ORDINARY_BYTES), _wording(wording))
-    found.thresholds = fit_trees(found.savings(texts[half:]), np.array(toxic[half:], dtype=float))
+    found.thresholds = fit_trees(found.savings(texts[half:]), np.array(toxic[half:], dtype=float), odds=odds)
     return found
 
 
@@ -125,9 +126,11 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, *, label: str = "toxic", sa
     of more than ``SAMPLE_CHARS`` characters."""
     short = docs.where(F.char_length("text") <= SAMPLE_CHARS)
     rows = labelled_sample(short, labels, label, sample_rows).select(
-        "text", (F.col("label") == 1).alias("toxic"), F.xxhash64("text").alias("order")).toArrow().to_pylist()
+        "text", "weight", (F.col("label") == 1).alias("toxic"), F.xxhash64("text").alias("order")).toArrow().to_pylist()
     rows.sort(key=lambda row: (row["order"], row["text"]))
-    return fit_compressors([row["text"] for row in rows], [row["toxic"] for row in rows])
+    toxic = [row["toxic"] for row in rows]
+    odds = odds_ratio(np.array(toxic, dtype=bool), np.array([row["weight"] for row in rows]))
+    return fit_compressors([row["text"] for row in rows], toxic, odds=odds)
 
 
 def score_toxicity(docs: DataFrame, compressors: Compressors, *, keep: list[str] | None = None) -> DataFrame:
