@@ -21,8 +21,14 @@ LEAST_SCORE = 0.5
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without words, and those of which no language is likely."""
-    told = language.tell_languages(docs, language.fit_languages(docs, docs))
+    """Drop documents without words, and those of which no language is likely.
+
+    Languages are learnt from the documents' own ``lang``. If none can be, as
+    when it is null everywhere, every document that has a letter is kept."""
+    languages = language.fit_languages(docs, docs)
+    if not languages.names:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    told = language.tell_languages(docs, languages)
     return told.where((F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= LEAST_SCORE)).select("document.*")
 
 
