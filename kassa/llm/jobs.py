@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kassa.llm import decontamination, fingerprints, language, near_duplicates, packing, quality, repeated_chunks, repeated_strings, secrets, toxicity
+from kassa.llm import decontamination, fingerprints, language, manifest, near_duplicates, packing, quality, repeated_chunks, repeated_strings, secrets, toxicity
 from kassa.llm.learning import fold
 
 BYTE_RANKS = "byte_bpe_50k.tiktoken"
@@ -112,3 +112,19 @@ def repeated_strings_removed(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without strings of 400 bytes that are
     found more than once."""
     return repeated_strings.remove_repeated_strings(_read(spark, data_dir, "documents")).drop("kept")
+
+
+def dataset_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The Merkle proof of each document, and whether it finds out documents
+    that were changed: those with an even checksum of their id lose their line
+    breaks before they are verified."""
+    docs = _read(spark, data_dir, "documents")
+    own = lambda text: manifest.row_digest(*map(F.col, ("doc_id", "source", "lang", "n_chars")), text)
+    tampered = F.when(F.crc32(F.col("doc_id").cast("string")) % 2 == 0, F.replace("text", F.lit("\n"), F.lit("")))
+    leaves = docs.select("source", "doc_id", own(F.col("text")).alias("leaf"), own(F.coalesce(tampered, "text")).alias("delivered"))
+    found = manifest.proofs(leaves, "source", ["doc_id"])
+    beside = F.array_join(F.transform("path", lambda step: F.concat(step["before"], step["after"])), "")
+    return found.select(
+        "item.doc_id", "leaf", "subroot", "root", F.sha2(beside, 256).alias("proof_sha256"),
+        manifest.fold(F.col("item.delivered"), F.col("path")).alias("folded_root")).withColumn(
+            "verified", F.col("folded_root") == F.col("root"))
