@@ -8,7 +8,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kassa.llm import decontamination, fingerprints, language, manifest, near_duplicates, packing, quality, repeated_chunks, repeated_strings, secrets, toxicity
+from kassa.llm import (
+    decontamination, fingerprints, language, manifest, near_duplicates, packing, quality, repeated_chunks, repeated_strings,
+    secrets, similar_prints, toxicity, vector_codes)
 from kassa.llm.learning import fold
 
 BYTE_RANKS = "byte_bpe_50k.tiktoken"
@@ -128,3 +130,22 @@ def dataset_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
         "item.doc_id", "leaf", "subroot", "root", F.sha2(beside, 256).alias("proof_sha256"),
         manifest.fold(F.col("item.delivered"), F.col("path")).alias("folded_root")).withColumn(
             "verified", F.col("folded_root") == F.col("root"))
+
+
+def similar_fingerprint_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fingerprint of each document, and the group of those that differ in
+    at most three bits, directly or through others."""
+    found = similar_prints.group_similar(_read(spark, data_dir, "documents"))
+    return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def embedding_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding as eight code bytes, with the error of the code and that
+    of all embeddings with its label."""
+    rows = _read(spark, data_dir, "embeddings")
+    codebooks, coded = vector_codes.compress(rows)
+    errors = coded.groupBy(F.col("item.label").alias("of")).agg(F.sum("error").alias("label_error"))
+    entries = ",".join(str(x) for part in codebooks for entry in part for x in entry)
+    return coded.join(errors, F.col("item.label").eqNullSafe(F.col("of"))).select(
+        "item.vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error",
+        F.sha2(F.lit(entries), 256).alias("codebooks_sha256"))
