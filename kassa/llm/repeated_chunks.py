@@ -6,7 +6,8 @@ cut at the same places wherever it stands, and an insertion shifts nothing
 beyond the chunk it falls in. Chunks are then deduplicated by digest: the
 smallest ``doc_id`` that has a chunk keeps it, in its first place there. Each
 row counts as a document of its own: of rows with the same ``doc_id`` one comes
-first, and those with a null ``doc_id`` come after all others.
+first, and those with a null ``doc_id`` come after all others. Of rows that are
+equal in both ``doc_id`` and text, any one keeps the text.
 
 Single chunks are short and may repeat by chance or as common phrases. So each
 is compared together with the next one, and they go only in runs of
@@ -20,18 +21,25 @@ still long enough between the cuts; a few are not, and stay whole.
 
 from __future__ import annotations
 
+from itertools import repeat
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kassa.llm.stored import numbered
+from kassa.llm.stored import stored
 from kassa.llm.text import BYTE_VALUES, RunHashes, annotate, slices
 
 ZERO_BITS = 4
 LEAST_BYTES = 100
 GEAR = (BYTE_VALUES >> np.uint64(48)).astype(np.uint16)
 SEEN = 16
+# Chunks that a sample of the documents shows to be frequent are spread over many tasks.
+SAMPLE = 0.01
+FREQUENT = 20
+MOST_FREQUENT = 100_000
+TASKS = 256
 
 
 def edges(data: np.ndarray, offsets: np.ndarray, zero_bits: int = ZERO_BITS) -> np.ndarray:
@@ -50,37 +58,60 @@ def edges(data: np.ndarray, offsets: np.ndarray, zero_bits: int = ZERO_BITS) ->
 
 
 def _chunks(texts: pa.Array) -> list[pa.Array]:
-    starts, sizes, digests, counts = [], [], [], []
+    places, digests, counts = [], [], []
     for _, offsets, data in slices(texts):
         ends = edges(data, offsets)
         begin = np.concatenate(([0], ends[:-1])).astype(np.int64)[:len(ends)]
         owner = np.searchsorted(offsets, begin, side="right") - 1
         until = ends.copy()  # each with the next one of its text
         until[:-1] = np.where(owner[1:] == owner[:-1], ends[1:], ends[:-1])
-        starts.append(begin - offsets[owner])
-        sizes.append(until - begin)
+        places.append((begin - offsets[owner]) << 32 | until - begin)
         digests.append(RunHashes(BYTE_VALUES[data])(begin, until).view(np.int64))
         counts.append(np.bincount(owner, minlength=len(offsets) - 1))
     join = lambda parts: np.concatenate(parts) if parts else np.empty(0, np.int64)
     first = np.concatenate(([0], np.cumsum(join(counts)))).astype(np.int32)
-    rows = pa.StructArray.from_arrays(
-        [pa.array(join(starts), pa.int32()), pa.array(join(sizes), pa.int32()), pa.array(join(digests), pa.int64())],
-        ["start", "size", "digest"])
+    rows = pa.StructArray.from_arrays([pa.array(join(places), pa.int64()), pa.array(join(digests), pa.int64())], ["place", "digest"])
     return [pa.ListArray.from_arrays(pa.array(first), rows)]
 
 
-def find_repeats(rows: DataFrame) -> DataFrame:
-    """Per row of ``rows`` (``row``, a number of its own, ``doc_id`` and
-    ``text``) that has chunks found elsewhere too: ``id``, its number, and
-    ``repeats``, structs of ``start`` and ``size`` in bytes and ``extra``,
-    whether the chunk is kept in another place."""
-    chunks = annotate(rows, _chunks, "chunks array<struct<start: int, size: int, digest: long>>", ["row", "doc_id"]).select(
-        F.col("document.row").alias("id"), "document.doc_id", F.inline("chunks"))
-    places = Window.partitionBy("digest").orderBy(F.asc_nulls_last("doc_id"), "id", "start")
-    placed = chunks.select(
-        "id", "start", "size", (F.row_number().over(places) > 1).alias("extra"), F.lead("id").over(places).alias("next"))
-    return placed.where("extra or next is not null").groupBy("id").agg(
-        F.collect_list(F.struct("start", "size", "extra")).alias("repeats"))
+def find_repeats(docs: DataFrame) -> DataFrame:
+    """The documents (``id``, their ``doc_id`` or 0, and ``key``, a hash of it and
+    their text) that have chunks found elsewhere too. ``repeats`` has a number
+    for each: the byte where it starts, times 2 ** 32, plus its size, and below 0
+    if the chunk is kept in another place. Rows equal in both are listed as one."""
+    chunks = _digests(docs)
+    order = [F.col("doc_id").isNull().alias("last"), F.col("doc_id"), F.col("key"), F.col("place")]
+    firsts = stored(chunks.join(F.broadcast(_frequent(docs)), "digest").groupBy("digest").agg(
+        F.min(F.struct(*order)).alias("first"), (F.count("*") > 1).alias("several")))
+    # What is known of a frequent chunk goes along, so that its rows may go to any task.
+    known = chunks.join(F.broadcast(firsts), "digest", "left").select(
+        F.when(F.col("first").isNull(), F.col("digest")).otherwise(F.xxhash64("digest", F.pmod("key", F.lit(TASKS)))).alias("digest"),
+        "doc_id", "key", "place", F.when(F.col("several"), F.when(F.struct(*order) == F.col("first"), 1).otherwise(2))
+        .when(~F.col("several"), 0).alias("found"))
+    same = Window.partitionBy("digest").orderBy(F.asc_nulls_last("doc_id"), "key", "place")
+    usual = F.when(F.row_number().over(same) > 1, 2).when(F.lead("key").over(same).isNotNull(), 1).otherwise(0)
+    placed = known.select("doc_id", "key", "place", F.coalesce("found", usual).alias("found")).where("found > 0")
+    return placed.groupBy(_id(docs).alias("id"), "key").agg(
+        F.collect_list(F.when(F.col("found") == 2, -F.col("place")).otherwise(F.col("place"))).alias("repeats"))
+
+
+def _frequent(docs: DataFrame) -> DataFrame:
+    """Digests of frequent chunks, fewer than ``MOST_FREQUENT``. They are only
+    handled apart, so that a sample may tell which they are."""
+    counts = stored(_digests(docs.sample(SAMPLE, 1)).groupBy("digest").agg(F.count("*").alias("n")))
+    total = counts.agg(F.sum("n")).first()[0] or 0
+    return counts.where(F.col("n") > max(FREQUENT, total // MOST_FREQUENT)).select("digest")
+
+
+def _digests(docs: DataFrame) -> DataFrame:
+    """A row for each chunk of each text."""
+    rows = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("key"), "text")
+    return annotate(rows, _chunks, "chunks array<struct<place: long, digest: long>>", ["doc_id", "key"]).select(
+        "document.doc_id", "document.key", F.inline("chunks"))
+
+
+def _id(docs: DataFrame) -> F.Column:
+    return F.coalesce("doc_id", F.lit(0).cast(docs.schema["doc_id"].dataType))
 
 
 def remove_repeats(docs: DataFrame, *, least_bytes: int = LEAST_BYTES) -> DataFrame:
@@ -88,33 +119,36 @@ def remove_repeats(docs: DataFrame, *, least_bytes: int = LEAST_BYTES) -> DataFr
     (the text without chunks kept elsewhere), ``n_bytes``, ``n_repeated`` (bytes
     in runs of repeated chunks, kept or not), ``n_removed`` and ``n_spans``
     (removed runs)."""
-    rows = numbered(docs)
-    found = find_repeats(rows.select("row", "document.doc_id", "document.text"))
-    joined = rows.join(found, F.col("row") == F.col("id"), "left").select("document", "repeats")
+    found = find_repeats(docs.select("doc_id", "text"))
+    rows = docs.select(F.struct("*").alias("document"), _id(docs).alias("id"), F.xxhash64("doc_id", "text").alias("key"))
+    equal = Window.partitionBy("id", "key").orderBy("key")
+    joined = rows.withColumn("copy", F.row_number().over(equal) > 1).join(found, ["id", "key"], "left").select("document", "repeats", "copy")
     fields = "kept string, n_bytes long, n_repeated long, n_removed long, n_spans long"
     schema = rows.select("document", F.expr(f"from_json('', '{fields}')").alias("of")).select("document", "of.*").schema
 
     def cut(batches):
         for batch in batches:
             documents = batch.column(0)
-            rows = [_cut(text, repeats.as_py(), least_bytes)
-                    for text, repeats in zip(documents.field("text").to_pylist(), batch.column(1), strict=True)]
-            columns = zip(*rows, strict=True) if rows else [[]] * 5
+            columns = zip(*map(_cut, documents.field("text").to_pylist(), batch.column(1).to_pylist(), batch.column(2).to_pylist(),
+                               repeat(least_bytes))) if len(batch) else [[]] * 5
             yield pa.RecordBatch.from_arrays(
                 [documents, *[pa.array(c, t) for c, t in zip(columns, [pa.string()] + [pa.int64()] * 4, strict=True)]], schema.fieldNames())
 
     return joined.mapInArrow(cut, schema)
 
 
-def _cut(text: str | None, repeats: list[dict] | None, least_bytes: int) -> tuple:
+def _cut(text: str | None, repeats: list[int] | None, copy: bool, least_bytes: int) -> tuple:
+    """What is left of a text; of a ``copy`` of another row, nothing that repeats."""
     data = (text or "").encode()
     if not repeats:
         return text, len(data), 0, 0, 0
+    # Chunks of equal rows are listed for each; one of those places may be the one that stays.
+    stays = set() if copy else {place for place in repeats if place > 0}
     repeated, extra = [], []
-    for chunk in sorted(repeats, key=lambda c: c["start"]):
-        start, end = chunk["start"], chunk["start"] + chunk["size"]
+    for place in sorted(set(map(abs, repeats))):
+        start, end = place >> 32, (place >> 32) + (place & 0xFFFFFFFF)
         _extend(repeated, start, end)
-        if chunk["extra"]:
+        if place not in stays:
             _extend(extra, start, end)
     repeated, extra = ([run for run in runs if run[1] - run[0] >= least_bytes] for runs in (repeated, extra))
     at = [0, *(end for _, end in extra)]
