@@ -38,6 +38,8 @@ BANDS, BAND_VALUES = 24, 4
 # Sketches of so many bits are most precise at high similarities with about as many samples.
 BINS = 2048
 SKETCH_WORDS = 32
+# Texts whose sketches are made at once; each takes some 50 KB meanwhile.
+SKETCHED_TEXTS = 128
 # Pairs are ruled out only so many standard deviations below the limit.
 DEVIATIONS = 5
 
@@ -90,7 +92,7 @@ def drop_near_duplicates(docs: DataFrame, *, shingle_words: int = SHINGLE_WORDS,
 def _shingles(texts: pa.Array, length: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """For runs of texts: their number, the distinct shingle hashes of each in
     order, and where those of each text begin."""
-    for _, offsets, data in slices(texts):
+    for _, offsets, data in slices(texts, most=SKETCHED_TEXTS):
         n, low = len(offsets) - 1, LOWER[data]
         starts, ends, owner = words(low, offsets, ~SPACE)
         hashes = RunHashes(RunHashes(BYTE_VALUES[low])(starts, ends))

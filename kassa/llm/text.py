@@ -31,14 +31,17 @@ def annotate(docs: DataFrame, function: Callable[[pa.Array], Sequence[pa.Array]]
     texts. A null text is passed as null. The struct keeps further columns of
     the documents apart from the new ones, whatever their names are."""
     names = list(keep) if keep is not None else docs.columns
-    packed = docs.select(F.struct(*[docs[c] for c in names]).alias("document"), docs["text"].alias("text"))
+    quoted = lambda name: docs[f"`{name.replace('`', '``')}`"]
+    within = "text" in names
+    packed = docs.select(F.struct(*map(quoted, names)).alias("document"), *([] if within else [docs["text"].alias("text")]))
     added = T._parse_datatype_string(fields)
     schema = T.StructType([packed.schema["document"], *added.fields])
     out = schema.fieldNames()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in bounded(batch):
+            texts = batch.column(0).field("text") if within else batch.column(1)
+            for part in bounded(pa.RecordBatch.from_arrays([batch.column(0), texts], ["document", "text"])):
                 yield pa.RecordBatch.from_arrays([part.column(0), *function(part.column(1))], out)
 
     return packed.mapInArrow(run, schema)
@@ -52,25 +55,25 @@ def bounded(batch: pa.RecordBatch, limit: int = 16 << 20) -> Iterator[pa.RecordB
         yield batch.slice(start, end - start)
 
 
-def _runs(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
+def _runs(sizes: np.ndarray, limit: int, most: int = 1 << 62) -> Iterator[tuple[int, int]]:
     ends = np.cumsum(sizes, dtype=np.int64)
     start = 0
     while start < len(sizes):
         base = ends[start - 1] if start else 0
-        end = max(start + 1, int(np.searchsorted(ends, base + limit, side="right")))
+        end = min(start + most, max(start + 1, int(np.searchsorted(ends, base + limit, side="right"))))
         yield start, end
         start = end
 
 
-def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """``(first row, offsets, bytes)`` for runs of texts of about ``limit``
-    bytes; text ``i`` of a run is ``bytes[offsets[i]:offsets[i + 1]]``. A null
+def slices(texts: pa.Array, limit: int = SLICE_BYTES, most: int = 1 << 62) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """``(first row, offsets, bytes)`` for runs of at most ``most`` texts and
+    about ``limit`` bytes; text ``i`` of a run is ``bytes[offsets[i]:offsets[i + 1]]``. A null
     text is empty."""
     texts = pc.fill_null(texts.cast(pa.large_string()), "")
     _, offsets, data = texts.buffers()
     offsets = np.frombuffer(offsets, dtype=np.int64)[texts.offset:texts.offset + len(texts) + 1]
     data = np.frombuffer(data, dtype=np.uint8) if data is not None else np.empty(0, np.uint8)
-    for start, end in _runs(np.diff(offsets), limit):
+    for start, end in _runs(np.diff(offsets), limit, most):
         own = offsets[start:end + 1]
         yield start, own - own[0], data[own[0]:own[-1]]
 
