@@ -22,8 +22,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kassa.functions.materialize import materialize
 from kassa.functions.prefix import running_total
+from kassa.llm.stored import stored
 from kassa.llm.text import annotate
 from kassa.llm.tokens import tokenizer
 
@@ -40,7 +40,7 @@ def pack(docs: DataFrame, vocabulary: str, *, capacity: int = CAPACITY, with_ids
     ``start`` (tokens of the document before it), ``length``, ``ids_crc32`` (of
     its ids as little-endian 32-bit numbers), ``ids`` if asked for, and where it
     goes: ``sequence_id`` and ``offset``."""
-    pieces = materialize(cut(docs, vocabulary, capacity=capacity, with_ids=with_ids))
+    pieces = stored(cut(docs, vocabulary, capacity=capacity, with_ids=with_ids))
     counts = pieces.groupBy("length").count().collect()  # at most `capacity` rows
     slots = plan({row["length"]: row["count"] for row in counts}, capacity)
     spark = docs.sparkSession
