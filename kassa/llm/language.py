@@ -85,8 +85,10 @@ class Languages:
 
     def tell(self, text: str | None) -> tuple[str, float]:
         """Language and its probability against the others."""
-        found = WORD.findall(text.lower()) if text else []
-        if not found or not self.names:
+        if not text or not self.names or not any(map(str.isalpha, text)):
+            return UNKNOWN, 0.0
+        found = WORD.findall(text.lower())
+        if not found:
             return UNKNOWN, 0.0
         known = self.known[0]
         total = np.zeros(len(self.names))
