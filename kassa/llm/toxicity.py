@@ -28,6 +28,8 @@ SAMPLE_ROWS = 2_000
 SAMPLE_CHARS = 50_000
 WINDOW = 64
 ORDINARY_BYTES, TOXIC_BYTES = 8192, 600
+# The trainer of dictionaries takes short samples, so texts are cut into pieces of this size.
+SAMPLE_BYTES = 4000
 STEM = 5
 SAVINGS = (1, 2, 3, 4, 5, 6, 8)
 
@@ -100,7 +102,8 @@ def fit_compressors(texts: list[str], toxic: list[bool], *, odds: float = 1.0) -
         stem for stem, n in counts[True].items()
         if n >= max(3, sizes[True] / 50) and n / sizes[True] > 8 * (counts[False][stem] + 0.5) / sizes[False]}
     wording = Counter({word: n for word, n in words.items() if word[:STEM] in telling})
-    ordinary = [text.lower().encode()[:4000] for text, is_toxic in shown if not is_toxic]
+    whole = [text.lower().encode() for text, is_toxic in shown if not is_toxic]
+    ordinary = [text[i:i + SAMPLE_BYTES] for text in whole for i in range(0, len(text), SAMPLE_BYTES)]
     found = Compressors(_trained(ordinary, ORDINARY_BYTES), _wording(wording))
     found.thresholds = fit_trees(found.savings(texts[half:]), np.array(toxic[half:], dtype=float), odds=odds)
     return found
