@@ -1,12 +1,14 @@
 """Where transferred products came from.
 
-A transfer clones each moved product into the target branch, under the
-target's ``transferred_from_branch`` category, with the source's name,
-created by the mover at the transfer's time. Nothing stores the link, so a
-clone is matched to the transfer line that made it: same company, target
-branch, mover and time, and a source product of the same name. Chains (a
-clone moved again) are followed by pointer jumping: each round doubles the
-hops covered, so a chain of length n takes about log2(n) rounds of joins.
+A transfer clones each moved product into the target branch. ``clone_sources``
+records, for each clone, the product it was made from, which is often a clone
+itself. Chains of such links are followed by pointer jumping: each round joins
+every open link to the one that its end has reached so far, which doubles the
+links covered. A chain of ``n`` links takes about ``log2(n)`` rounds, whatever
+``n`` is.
+
+Links that run into a cycle never end. But no chain without a cycle can have
+more links than there are clones, so one that grows beyond that is given up.
 """
 
 from __future__ import annotations
@@ -14,73 +16,57 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kassa.operators.catalog import TRANSFER_CATEGORY
-from kassa.sources.store import Store
+from kassa.functions.materialize import materialize
 
+OPEN, TRACED, LOST = "open", "traced", "lost"
 
-def clone_parents(store: Store) -> DataFrame:
-    """One row per clone: clone_id and its direct source (parent_id or NULL)."""
-    clone_cats = store.product_categories.where(F.col("name") == TRANSFER_CATEGORY).select(
-        F.col("id").alias("category_id"))
-    clones = store.products.join(clone_cats, "category_id", "left_semi").select(
-        F.col("id").alias("clone_id"), "company_id", F.col("branch_id").alias("to_branch_id"),
-        F.col("created_by").alias("transferred_by"), F.col("created_at"), F.col("name"))
-    moves = store.transfers.where(F.col("from_branch_id") != F.col("to_branch_id")).select(
-        F.col("id").alias("product_transfers_id"), "company_id", "to_branch_id", "transferred_by",
-        "created_at")
-    lines = store.transfer_products.select("product_transfers_id", "product_id").join(
-        moves, "product_transfers_id", "inner")
-    sources = store.products.select(F.col("id").alias("product_id"), "name")
-    candidates = lines.join(sources, "product_id", "inner")
-    matched = clones.join(
-        candidates, ["company_id", "to_branch_id", "transferred_by", "created_at", "name"], "left")
-    # A clone matches at most one line when ids are derived per line; keep
-    # the smallest source id should several lines look alike.
-    return matched.groupBy("clone_id").agg(F.min("product_id").alias("parent_id"))
 
+def trace_origins(clone_sources: DataFrame) -> DataFrame:
+    """One row per clone: ``product_id``, ``branch_id`` (where it went),
+    ``state`` (``traced`` or ``lost``), and, if traced, ``origin_id``, the first
+    product of its chain, ``origin_branch_id`` and ``hops``, the number of links."""
+    state = lambda end: F.when(end.isNull(), LOST).otherwise(OPEN)
+    links = materialize(clone_sources.select(
+        "product_id", F.col("to_branch_id").alias("branch_id"), F.col("source_product_id").alias("origin_id"),
+        F.col("from_branch_id").alias("origin_branch_id"), F.lit(1).cast("bigint").alias("hops"),
+        state(F.col("source_product_id")).alias("state")))
+    clones = links.count()
+    while not links.where(F.col("state") == OPEN).isEmpty():
+        reached = links.select(
+            F.col("product_id").alias("origin_id"), F.col("origin_id").alias("_origin"),
+            F.col("origin_branch_id").alias("_branch"), F.col("hops").alias("_hops"), F.col("state").alias("_state"))
+        hops = F.col("hops") + F.col("_hops")
+        moved = links.where(F.col("state") == OPEN).join(reached, "origin_id", "left").select(
+            "product_id", "branch_id", F.when(F.col("_state").isNull(), F.col("origin_id")).otherwise(F.col("_origin")).alias("origin_id"),
+            F.coalesce("_branch", "origin_branch_id").alias("origin_branch_id"), F.coalesce(hops, "hops").alias("hops"),
+            F.when(F.col("_state").isNull(), TRACED).when(hops > clones, LOST).otherwise(F.col("_state")).alias("state"))
+        links = materialize(links.where(F.col("state") != OPEN).unionByName(moved))
+    traced = F.col("state") == TRACED
+    return links.select("product_id", "branch_id", "state", *[
+        F.when(traced, F.col(c)).alias(c) for c in ("origin_id", "origin_branch_id", "hops")])
 
-def trace_origins(spark, parents: DataFrame, *, max_rounds: int = 64) -> DataFrame:
-    """Follow parent links to the root of each chain.
 
-    Returns clone_id, origin_id (the last product reached), hops. Each round
-    is checkpointed (to the shared checkpoint folder) so the plan does not
-    grow with the chain length. Rounds double the hops covered, so
-    ``max_rounds`` only stops a cycle of links, which no real chain forms.
-    """
-    links = parents.select("clone_id", F.col("parent_id").alias("next_id"),
-                           F.when(F.col("parent_id").isNotNull(), 1).otherwise(0).alias("hops"))
-    current = links.checkpoint(eager=True)
-    rounds = 0
-    while True:
-        step = current.select(F.col("clone_id").alias("next_id"),
-                              F.col("next_id").alias("_after"), F.col("hops").alias("_more"))
-        advanced = current.join(step, "next_id", "left").select(
-            "clone_id",
-            F.when(F.col("_after").isNotNull(), F.col("_after")).otherwise(F.col("next_id"))
-            .alias("next_id"),
-            (F.col("hops") + F.coalesce(F.col("_more"), F.lit(0))).alias("hops"),
-            F.col("_after").isNotNull().alias("_moved"))
-        advanced = advanced.checkpoint(eager=True)
-        rounds += 1
-        if advanced.where("_moved").isEmpty() or rounds >= max_rounds:
-            current = advanced.drop("_moved")
-            break
-        current = advanced.drop("_moved")
-    return current.withColumnRenamed("next_id", "origin_id")
+def transfer_clone_lineage(clone_sources: DataFrame, products: DataFrame) -> DataFrame:
+    """Each clone with its original product, that product's branch and current
+    name (NULL when it is no longer stored), and the number of transfers between."""
+    names = products.select(F.col("id").alias("origin_id"), F.col("name").alias("original_name"))
+    return trace_origins(clone_sources).join(names, "origin_id", "left").select(
+        "product_id", "branch_id", (F.col("state") == TRACED).alias("traced"),
+        F.col("origin_id").alias("original_product_id"), F.col("origin_branch_id").alias("original_branch_id"),
+        "original_name", "hops")
 
 
-def transfer_clone_lineage(spark, store: Store) -> DataFrame:
-    """Each clone with its original product and branch and the number of
-    transfers between them; ``resolved`` is false when no transfer line
-    explains the clone."""
-    parents = clone_parents(store)
-    traced = trace_origins(spark, parents)
-    products = store.products.select(
-        F.col("id").alias("origin_id"), F.col("branch_id").alias("origin_branch_id"),
-        F.col("name").alias("origin_name"))
-    clones = store.products.select(F.col("id").alias("clone_id"), "company_id", "branch_id", "name")
-    return traced.join(clones, "clone_id", "inner").join(products, "origin_id", "left").select(
-        "clone_id", "company_id", "branch_id", "name",
-        F.when(F.col("hops") > 0, F.col("origin_id")).alias("origin_product_id"),
-        F.when(F.col("hops") > 0, F.col("origin_branch_id")).alias("origin_branch_id"),
-        F.col("hops").cast("int").alias("hops"), (F.col("hops") > 0).alias("resolved"))
+TRANSFER_CLONE_LINEAGE_SQL = """
+WITH RECURSIVE chain AS (
+    SELECT product_id AS clone_id, source_product_id AS reached, from_branch_id, CAST(1 AS BIGINT) AS hops FROM clone_sources
+    UNION ALL
+    SELECT c.clone_id, s.source_product_id, s.from_branch_id, c.hops + 1
+    FROM chain c JOIN clone_sources s ON s.product_id = c.reached
+    WHERE c.hops <= (SELECT count(*) FROM clone_sources)),
+origin AS (
+    SELECT * FROM chain
+    WHERE reached IS NOT NULL AND reached NOT IN (SELECT product_id FROM clone_sources))
+SELECT s.product_id, s.to_branch_id AS branch_id, o.clone_id IS NOT NULL AS traced, o.reached AS original_product_id,
+       o.from_branch_id AS original_branch_id, p.name AS original_name, o.hops
+FROM clone_sources s LEFT JOIN origin o ON o.clone_id = s.product_id LEFT JOIN products p ON p.id = o.reached
+"""

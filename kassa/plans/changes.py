@@ -15,7 +15,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kassa.operators import catalog, lineage, purchases, replay, sales, stock, transfers
+from kassa.operators import catalog, change_log, lineage, purchases, replay, sales, stock, transfers
 from kassa.sources.store import (
     STORE_TABLES, Store, current_snapshot, open_snapshot, open_store, publish, raw_manifest,
     read_raw, read_snapshot_table, snapshot_manifest,
@@ -121,6 +121,14 @@ def post_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
         ["request_id", "accepted", "transfer_id", "units_moved", "clones_created"])
 
 
+def apply_change_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply the log of catalogue, stock, document and ledger changes. Voids of
+    receipts belong to the sale requests and are left to them."""
+    requests = read_raw(spark, data_dir, "change_requests").where(~F.col("kind").eqNullSafe("void_receipt"))
+    return run_batch(spark, data_dir, "apply_change_requests", requests, change_log.apply_changes,
+                     ["request_id", "kind", "accepted", "name", "total_count"])
+
+
 def move_stock(spark: SparkSession, data_dir: str) -> DataFrame:
     """Move stock for the transfer requests; one row per moved item."""
     def operate(store: Store, requests: DataFrame) -> tuple[Store, DataFrame]:
@@ -184,13 +192,9 @@ def list_products(spark: SparkSession, data_dir: str, low_stock: int = 5, limit:
 
 
 def transfer_clone_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trace every clone to its original product, over the store left by
-    posting the transfer request log (stored clones whose transfer is not on
-    record come back unresolved)."""
-    post_transfers(spark, data_dir)
-    shared_root(spark)
-    store = open_snapshot(spark, current_snapshot(spark, job_folder(spark, "post_transfers", data_dir)))
-    return lineage.transfer_clone_lineage(spark, store)
+    """Trace every product cloned by a transfer to its original product."""
+    return lineage.transfer_clone_lineage(
+        read_raw(spark, data_dir, "clone_sources"), read_raw(spark, data_dir, "products"))
 
 
 def replay_requests_sequential(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kassa.operators import audit, fx, reports
+from kassa.operators import audit, fx, report_requests, reports
 from kassa.sources.store import open_store, read_raw
 
 YEAR_START = "2025-01-01 00:00:00"
@@ -33,6 +33,11 @@ def net_profit(spark: SparkSession, data_dir: str, start: str = YEAR_START,
     return reports.net_profit(open_store(spark, data_dir), start, end)
 
 
+def answer_report_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log of report calls, each for one branch and its own time range."""
+    return report_requests.answer_report_requests(open_store(spark, data_dir), read_raw(spark, data_dir, "report_requests"))
+
+
 def branch_income(spark: SparkSession, data_dir: str, start: str = YEAR_START,
                   end: str = YEAR_END) -> DataFrame:
     return reports.branch_income(open_store(spark, data_dir), start, end)

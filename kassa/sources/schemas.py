@@ -104,6 +104,22 @@ DOC_REQUESTS = _schema(
     ("items", T.ArrayType(DOC_REQUEST_ITEM, True)),
 )
 
+CHANGE_REQUESTS = _schema(
+    ("request_id", STR), ("seq", LONG), ("at", TS), ("kind", STR), ("company_id", STR),
+    ("branch_id", STR), ("actor_id", STR), ("target_id", STR), ("category_id", STR), ("name", STR),
+    ("image_url", STR), ("bill_format", STR), ("incoming_price", MONEY), ("standard_price", MONEY),
+    ("quantity", INT), ("party_id", STR), ("payment_method", STR), ("description", STR), ("amount", MONEY),
+)
+
+REPORT_REQUESTS = _schema(
+    ("request_id", STR), ("report", STR), ("company_id", STR), ("branch_id", STR), ("start_at", TS), ("end_at", TS),
+)
+
+CLONE_SOURCES = _schema(
+    ("product_id", STR), ("source_product_id", STR), ("company_id", STR), ("from_branch_id", STR),
+    ("to_branch_id", STR), ("cloned_at", TS),
+)
+
 # The nine stored tables, by their store name.
 STORE_SCHEMAS: dict[str, T.StructType] = {
     "product_categories": PRODUCT_CATEGORIES,

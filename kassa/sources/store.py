@@ -80,6 +80,9 @@ def read_raw(spark: SparkSession, folder: str, table: str) -> DataFrame:
         "rate_feeds": S.RATE_FEEDS,
         "sale_requests": S.SALE_REQUESTS,
         "doc_requests": S.DOC_REQUESTS,
+        "change_requests": S.CHANGE_REQUESTS,
+        "report_requests": S.REPORT_REQUESTS,
+        "clone_sources": S.CLONE_SOURCES,
     }[table]
     return read_table(spark, raw_path(folder, table), schema)
 

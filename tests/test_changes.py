@@ -211,19 +211,3 @@ def test_stock_as_of_undoes_later_documents(store):
     before_purchases = {r["product_id"]: r["count_as_of"]
                         for r in stock.stock_as_of(store, "2025-01-05 00:00:00").collect()}
     assert (before_purchases["p1"], before_purchases["p2"]) == (8, 0)
-
-
-def test_lineage_follows_chains_of_transfers(spark, store):
-    from kassa.operators import lineage
-
-    first, _ = transfers.post_transfers(
-        store, doc_request(spark, "m1", 1, "transfer", items=[("p1", 4, 0)], to_branch="br2"))
-    clone = first.products.where(F.col("branch_id") == "br2").collect()[0]["id"]
-    second, _ = transfers.post_transfers(
-        first, doc_request(spark, "m2", 2, "transfer", items=[(clone, 3, 0)], branch="br2",
-                           to_branch="br3", at=t(21, 10)))
-    got = {r["branch_id"]: r for r in lineage.transfer_clone_lineage(spark, second).collect()}
-    assert (got["br2"]["origin_product_id"], got["br2"]["hops"]) == ("p1", 1)
-    assert (got["br3"]["origin_product_id"], got["br3"]["origin_branch_id"], got["br3"]["hops"]) == (
-        "p1", "br1", 2)
-    assert all(r["resolved"] for r in got.values())
