@@ -30,7 +30,7 @@ from kassa.operators.cash import ledger_rows, valid_method
 from kassa.operators.constraints import MAX_LENGTH
 from kassa.operators.sales import once_per_request
 from kassa.sources import schemas as S
-from kassa.sources.store import Store
+from kassa.sources.store import Change, Store
 
 TARGETS = {
     "patch_category": "category", "delete_category": "category", "patch_product": "product",
@@ -252,23 +252,23 @@ def _changed(store: Store, accepted: DataFrame) -> Store:
     entries = accepted.where("kind in ('income', 'expense')").select(
         "request_id", "kind", F.col("actor_id").alias("user_id"), F.coalesce("amount", F.lit(0)).alias("amount"), text("description"),
         "payment_method", *TENANT, "at")
-    ledger = store.cash_flow
-    for kind in ("income", "expense"):
-        ledger = ledger.unionByName(ledger_rows(entries.where(F.col("kind") == kind), kind, "cash-" + kind))
-    gone = lambda kind: of(kind).select(F.col("row_id").alias("id"))
-    return store.replace(
-        product_categories=_patched(store.product_categories.unionByName(categories), of("patch_category"), CATEGORY_FIELDS)
-        .join(gone("delete_category"), "id", "left_anti"),
-        products=_patched(store.products.unionByName(products), counted, (*PRODUCT_FIELDS, "total_count"))
-        .join(gone("delete_product"), "id", "left_anti"),
+    entered = [ledger_rows(entries.where(F.col("kind") == kind), kind, "cash-" + kind) for kind in ("income", "expense")]
+    new = store.change(product_categories=Change(categories), products=Change(products), cash_flow=Change(entered[0].unionByName(entered[1])))
+    return new.change(
+        product_categories=_patched(new.product_categories, of("patch_category"), CATEGORY_FIELDS, of("delete_category")),
+        products=_patched(new.products, counted, (*PRODUCT_FIELDS, "total_count"), of("delete_product")),
         sales=_patched(store.sales, of("patch_sale").withColumnRenamed("party_id", "client_id"), ("client_id", "payment_method")),
-        purchases=_patched(store.purchases, of("patch_purchase").withColumnRenamed("party_id", "supplier_id"), ("supplier_id", "payment_method", "description")),
-        cash_flow=ledger)
+        purchases=_patched(store.purchases, of("patch_purchase").withColumnRenamed("party_id", "supplier_id"),
+                           ("supplier_id", "payment_method", "description")))
 
 
-def _patched(table: DataFrame, patches: DataFrame, fields: tuple[str, ...]) -> DataFrame:
-    """Each field takes the last value that a patch gives it."""
+def _patched(table: DataFrame, patches: DataFrame, fields: tuple[str, ...], deleted: DataFrame | None = None) -> Change:
+    """Rows in which each field takes the last value that a patch gives it."""
     last = patches.groupBy(F.col("row_id").alias("id")).agg(*[
         F.max_by(f, F.when(F.col(f).isNotNull(), F.col("seq"))).alias("_" + f) for f in fields])
-    return table.join(last, "id", "left").select(*[
-        F.coalesce("_" + c, c).cast(table.schema[c].dataType).alias(c) if c in fields else F.col(c) for c in table.columns])
+    removed = patches.select(F.col("row_id").alias("id"))
+    if deleted is not None:
+        gone = deleted.select(F.col("row_id").alias("id"))
+        last, removed = last.join(gone, "id", "left_anti"), removed.unionByName(gone)
+    return Change(table.join(last, "id").select(*[
+        F.coalesce("_" + c, c).alias(c) if c in fields else F.col(c) for c in table.columns]), removed.distinct())

@@ -21,9 +21,9 @@ from kassa.operators.cash import (
     PURCHASE_EXPENSE, PURCHASE_VOID_INCOME, ledger_rows, valid_method,
 )
 from kassa.operators.sales import unknown_products, first_valid_void, once_per_request
-from kassa.operators.stock import apply_deltas, cover_in_order
+from kassa.operators.stock import cover_in_order, stock_change
 from kassa.sources import schemas as S
-from kassa.sources.store import Store
+from kassa.sources.store import Change, Store
 
 EXACT = "decimal(38,6)"
 
@@ -178,13 +178,9 @@ def post_purchases(store: Store, requests: DataFrame,
         "expense", "cash-purchase")
     deltas = decided.where("applied").select(F.col("product_id").alias("id"),
                                              F.col("quantity").alias("delta"))
-    new = store.replace(
-        purchases=store.purchases.unionByName(headers.select(*S.PURCHASES.fieldNames())),
-        purchase_items=store.purchase_items.unionByName(
-            line_rows.select(*S.PURCHASE_ITEMS.fieldNames())),
-        cash_flow=store.cash_flow.unionByName(expense),
-        products=apply_deltas(store.products, deltas),
-    )
+    new = store.change(
+        purchases=Change(headers), purchase_items=Change(line_rows), cash_flow=Change(expense),
+        products=stock_change(store.products, deltas))
     return new, outcomes
 
 
@@ -230,13 +226,9 @@ def void_purchases(store: Store, requests: DataFrame,
     taken = demand.join(accepted.select("request_id"), "request_id", "left_semi").select(
         F.col("product_id").alias("id"), (-F.col("quantity")).alias("delta"))
     voided = accepted.select(F.col("doc_id").alias("id"))
-    new = store.replace(
-        purchases=store.purchases.join(voided, "id", "left_anti"),
-        purchase_items=store.purchase_items.join(
-            voided.withColumnRenamed("id", "purchase_id"), "purchase_id", "left_anti"),
-        cash_flow=store.cash_flow.unionByName(income),
-        products=apply_deltas(store.products, taken),
-    )
+    new = store.change(
+        purchases=Change(removed=voided), purchase_items=Change(removed=voided), cash_flow=Change(income),
+        products=stock_change(store.products, taken))
     return new, outcomes
 
 

@@ -16,9 +16,9 @@ from kassa.functions.ids import derived_id, may_be_derived
 from kassa.functions.materialize import materialize
 from kassa.functions.prefix import seq_bucket
 from kassa.operators.cash import SALE_INCOME, SALE_REFUND_PREFIX, ledger_rows, valid_method
-from kassa.operators.stock import apply_deltas, cover_in_order
+from kassa.operators.stock import cover_in_order, stock_change
 from kassa.sources import schemas as S
-from kassa.sources.store import Store
+from kassa.sources.store import Change, Store
 
 EXACT = "decimal(38,6)"
 
@@ -152,12 +152,9 @@ def apply_sales(store: Store, accepted: DataFrame, items: DataFrame, demand: Dat
         "income", "cash-sale")
     taken = demand.join(outcomes.where("stock_applied"), "request_id", "left_semi").select(
         F.col("product_id").alias("id"), (-F.col("quantity")).alias("delta"))
-    return store.replace(
-        sales=store.sales.unionByName(headers.select(*S.SALES.fieldNames())),
-        sales_items=store.sales_items.unionByName(line_rows.select(*S.SALES_ITEMS.fieldNames())),
-        cash_flow=store.cash_flow.unionByName(income),
-        products=apply_deltas(store.products, taken),
-    )
+    return store.change(
+        sales=Change(headers), sales_items=Change(line_rows), cash_flow=Change(income),
+        products=stock_change(store.products, taken))
 
 
 def first_valid_void(requests: DataFrame, docs: DataFrame, *, doc_key: str = "doc_id") -> DataFrame:
@@ -209,13 +206,9 @@ def void_sales(store: Store, requests: DataFrame) -> tuple[Store, DataFrame]:
         F.col("_sale_method").alias("payment_method"), *TENANT, "at"), "expense", "cash-refund")
     restored = lines.select(F.col("product_id").alias("id"), F.col("quantity").alias("delta"))
     voided = accepted.select(F.col("doc_id").alias("id"))
-    new = store.replace(
-        sales=store.sales.join(voided, "id", "left_anti"),
-        sales_items=store.sales_items.join(voided.withColumnRenamed("id", "sale_id"), "sale_id",
-                                           "left_anti"),
-        cash_flow=store.cash_flow.unionByName(refunds),
-        products=apply_deltas(store.products, restored),
-    )
+    new = store.change(
+        sales=Change(removed=voided), sales_items=Change(removed=voided), cash_flow=Change(refunds),
+        products=stock_change(store.products, restored))
     return new, outcomes
 
 

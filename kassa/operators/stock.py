@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from kassa.functions.columns import in_range
 from kassa.functions.prefix import running_total
-from kassa.sources.store import Store
+from kassa.sources.store import Change, Store
 
 
 def get_stock_levels(store: Store, product_ids: DataFrame) -> DataFrame:
@@ -80,6 +80,12 @@ def apply_balances(products: DataFrame, balances: DataFrame) -> DataFrame:
         for c in products.columns])
 
 
+def stock_change(products: DataFrame, deltas: DataFrame) -> Change:
+    """The rows of the products in ``deltas`` (id, delta) with their new balance."""
+    moved = products.join(deltas.select("id").distinct(), "id", "left_semi")
+    return Change(apply_deltas(moved, deltas), deltas.select("id").distinct())
+
+
 def apply_deltas(products: DataFrame, deltas: DataFrame) -> DataFrame:
     """Products with ``delta`` (id, delta) added to ``total_count`` (NULL as 0)."""
     summed = deltas.groupBy("id").agg(F.sum("delta").alias("_delta"))

@@ -17,9 +17,9 @@ from kassa.functions.materialize import materialize
 from kassa.functions.prefix import running_total, seq_bucket
 from kassa.operators.catalog import DEFAULT_IMAGE, TRANSFER_CATEGORY
 from kassa.operators.sales import once_per_request
-from kassa.operators.stock import apply_deltas
+from kassa.operators.stock import apply_deltas, stock_change
 from kassa.sources import schemas as S
-from kassa.sources.store import Store
+from kassa.sources.store import Change, Store
 
 
 def decide_transfers(store: Store, requests: DataFrame,
@@ -122,10 +122,6 @@ def move_stock(store: Store, requests: DataFrame,
         F.col("quantity").alias("total_count"), F.col("to_branch_id").alias("branch_id"),
         "company_id", F.col("actor_id").alias("created_by"), F.col("at").alias("created_at"))
     taken = moves.select(F.col("product_id").alias("id"), (-F.col("quantity")).alias("delta"))
-    products = apply_deltas(store.products, taken).unionByName(
-        clones.select(*[F.col(f.name).cast(f.dataType) for f in S.PRODUCTS.fields]))
-    categories = store.product_categories.unionByName(
-        fresh.select(*[F.col(f.name).cast(f.dataType) for f in S.PRODUCT_CATEGORIES.fields]))
     after = apply_deltas(store.products, taken).select(
         F.col("id").alias("product_id"), F.col("total_count").cast("bigint").alias("source_total_count"))
     moved = placed.join(after, "product_id", "left").select(
@@ -134,7 +130,8 @@ def move_stock(store: Store, requests: DataFrame,
         F.col("quantity").alias("clone_total_count"),
         (F.col("_existing").isNull() & (F.col("request_id") == F.col("_first_request"))
          & (F.col("position") == F.col("_first_position"))).alias("clone_category_created"))
-    return store.replace(products=products, product_categories=categories), moved, screened
+    new = store.change(products=stock_change(store.products, taken), product_categories=Change(fresh))
+    return new.change(products=Change(clones)), moved, screened
 
 
 def post_transfers(store: Store, requests: DataFrame,
@@ -164,9 +161,5 @@ def post_transfers(store: Store, requests: DataFrame,
                 F.col("transfer_id").alias("product_transfers_id"),
                 F.col("item.product_id").alias("product_id"),
                 F.col("item.quantity").alias("quantity"))
-    new = moved_store.replace(
-        transfers=store.transfers.unionByName(headers.select(*S.TRANSFERS.fieldNames())),
-        transfer_products=store.transfer_products.unionByName(
-            lines.select(*S.TRANSFER_PRODUCTS.fieldNames())),
-    )
+    new = moved_store.change(transfers=Change(headers), transfer_products=Change(lines))
     return new, outcomes

@@ -2,8 +2,10 @@
 
 A change job reads the store (the latest published snapshot of the job, or
 the raw export on the first run), applies one operator to the requests not
-yet decided, and publishes the changed tables together with the outcome
-table as a new snapshot. Unchanged tables are referenced, not rewritten.
+yet decided, and publishes what changed together with the outcomes as a new
+snapshot. Rows that did not change are referenced, not rewritten. Jobs that are
+given the same ``store_dir`` work on one store: a sale posted there can be voided
+and reported there.
 Because new row ids derive from request ids and decided requests are
 skipped, a rerun after a stop never applies a request twice.
 """
@@ -17,8 +19,8 @@ from pyspark.sql import functions as F
 
 from kassa.operators import catalog, change_log, lineage, purchases, replay, sales, stock, transfers
 from kassa.sources.store import (
-    STORE_TABLES, Store, current_snapshot, open_snapshot, open_store, publish, raw_manifest,
-    read_raw, read_snapshot_table, snapshot_manifest,
+    Store, current_snapshot, open_snapshot, open_store, publish_store, raw_manifest, read_raw,
+    read_snapshot_table, snapshot_manifest,
 )
 from kassa.sources.workspace import job_folder, shared_root
 
@@ -31,34 +33,27 @@ def run_batch(spark: SparkSession, data_dir: str, job: str, requests: DataFrame,
               root: str | None = None) -> DataFrame:
     """Apply ``operate`` to the undecided requests and publish the result.
 
-    ``key`` names the request column that identifies a request, or a pair
-    (request column, outcome column) when the outcome names it differently.
-    Returns the outcome table of every request decided so far (this run and
-    earlier runs), restricted to ``columns``.
+    ``root`` is the folder of the store. Jobs that share one see each other's
+    changes; by default each job has its own. ``key`` names the request column
+    that identifies a request, or a pair (request column, outcome column) when
+    the outcome names it differently. Returns the outcomes of every request of
+    this job decided so far (this run and earlier runs), restricted to
+    ``columns``.
     """
     request_key, outcome_key = (key, key) if isinstance(key, str) else key
     root = root or job_folder(spark, job, data_dir)
+    kept = f"{OUTCOMES}-{job}"
     previous = current_snapshot(spark, root)
-    if previous:
-        store = open_snapshot(spark, previous)
-        manifest = snapshot_manifest(spark, previous)
-        done = read_snapshot_table(spark, previous, OUTCOMES)
-        decided = done.select(F.col(outcome_key).alias(request_key))
-        requests = requests.join(decided, request_key, "left_anti")
+    store = open_snapshot(spark, previous) if previous else open_store(spark, data_dir)
+    manifest = snapshot_manifest(spark, previous) if previous else raw_manifest(data_dir)
+    done = read_snapshot_table(spark, previous, kept) if previous else None
+    if done is not None:
+        requests = requests.join(done.select(F.col(outcome_key).alias(request_key)), request_key, "left_anti")
         if requests.isEmpty():
             return done.select(*columns)
-    else:
-        store = open_store(spark, data_dir)
-        manifest = raw_manifest(data_dir)
-        done = None
     new_store, outcomes = operate(store, requests)
-    before = store.tables()
-    changed = {name: df for name, df in new_store.tables().items() if df is not before[name]}
-    if done is not None:
-        outcomes = done.unionByName(outcomes.select(*done.columns))
-    keep = {name: manifest[name] for name in STORE_TABLES if name not in changed}
-    folder = publish(spark, root, {**changed, OUTCOMES: outcomes}, keep=keep)
-    return read_snapshot_table(spark, folder, OUTCOMES).select(*columns)
+    folder = publish_store(spark, root, new_store, manifest, {kept: outcomes})
+    return read_snapshot_table(spark, folder, kept).select(*columns)
 
 
 def _table_change(table: str, change: Callable[[Store, DataFrame], tuple[DataFrame, DataFrame]]) -> Operate:
@@ -83,50 +78,50 @@ def _requests_of(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
 
 # ------------------------------------------------------------------- jobs
 
-def post_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def post_sales(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Post the sale request log."""
     return run_batch(
         spark, data_dir, "post_sales", read_raw(spark, data_dir, "sale_requests"), sales.post_sales,
-        ["request_id", "accepted", "sale_id", "total_sale_price", "line_count", "stock_applied"])
+        ["request_id", "accepted", "sale_id", "total_sale_price", "line_count", "stock_applied"], root=store_dir)
 
 
-def void_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def void_sales(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Apply the sale void requests of the document request log."""
     return run_batch(
         spark, data_dir, "void_sales", _requests_of(spark, data_dir, "void_sale"), sales.void_sales,
-        ["request_id", "accepted", "sale_id", "refund_amount", "units_restored", "line_count"])
+        ["request_id", "accepted", "sale_id", "refund_amount", "units_restored", "line_count"], root=store_dir)
 
 
-def post_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+def post_purchases(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Post the purchase requests of the document request log."""
     return run_batch(
         spark, data_dir, "post_purchases", _requests_of(spark, data_dir, "purchase"),
         purchases.post_purchases,
-        ["request_id", "accepted", "purchase_id", "total_cost", "line_count", "units_added"])
+        ["request_id", "accepted", "purchase_id", "total_cost", "line_count", "units_added"], root=store_dir)
 
 
-def void_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+def void_purchases(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Apply the purchase void requests of the document request log."""
     return run_batch(
         spark, data_dir, "void_purchases", _requests_of(spark, data_dir, "void_purchase"),
         purchases.void_purchases,
-        ["request_id", "accepted", "purchase_id", "income_amount", "units_removed"])
+        ["request_id", "accepted", "purchase_id", "income_amount", "units_removed"], root=store_dir)
 
 
-def post_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
+def post_transfers(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Apply the transfer requests of the document request log."""
     return run_batch(
         spark, data_dir, "post_transfers", _requests_of(spark, data_dir, "transfer"),
         transfers.post_transfers,
-        ["request_id", "accepted", "transfer_id", "units_moved", "clones_created"])
+        ["request_id", "accepted", "transfer_id", "units_moved", "clones_created"], root=store_dir)
 
 
-def apply_change_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def apply_change_requests(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Apply the log of catalogue, stock, document and ledger changes. Voids of
     receipts belong to the sale requests and are left to them."""
     requests = read_raw(spark, data_dir, "change_requests").where(~F.col("kind").eqNullSafe("void_receipt"))
     return run_batch(spark, data_dir, "apply_change_requests", requests, change_log.apply_changes,
-                     ["request_id", "kind", "accepted", "name", "total_count"])
+                     ["request_id", "kind", "accepted", "name", "total_count"], root=store_dir)
 
 
 def move_stock(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -207,10 +202,7 @@ def replay_requests_sequential(spark: SparkSession, data_dir: str) -> DataFrame:
     doc_requests = read_raw(spark, data_dir, "doc_requests")
     outcomes, balances = replay.replay_sequential(spark, store, sale_requests, doc_requests)
     after = replay.apply_replay(store, outcomes, balances, sale_requests, doc_requests)
-    before = store.tables()
-    changed = {name: df for name, df in after.tables().items() if df is not before[name]}
-    keep = {name: entry for name, entry in raw_manifest(data_dir).items() if name not in changed}
-    folder = publish(spark, job_folder(spark, "replay_requests_sequential", data_dir),
-                     {**changed, OUTCOMES: outcomes}, keep=keep)
+    folder = publish_store(spark, job_folder(spark, "replay_requests_sequential", data_dir), after, raw_manifest(data_dir),
+                           {OUTCOMES: outcomes})
     return read_snapshot_table(spark, folder, OUTCOMES).select(
         "request_id", "kind", "accepted", "stock_applied")

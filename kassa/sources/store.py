@@ -1,10 +1,14 @@
 """Typed reads of the shop tables, the in-memory ``Store`` and snapshots.
 
 A *store* is the nine shop tables as DataFrames. Jobs never update a table
-in place: a change produces a new ``Store`` whose changed tables are written
-into a fresh snapshot folder and published only after every table has been
-written (see ``publish``). A folder that is being read is therefore never
+in place: a change produces a new ``Store``, and only what it adds and removes is
+written, into a fresh snapshot folder. That is published after every write has
+succeeded (see ``publish``). A folder that is being read is therefore never
 overwritten, and a stopped write leaves the previous snapshot current.
+
+A published table is the files it started from and, for each batch since, the
+rows added and the keys removed. A removed key hides the rows of earlier batches
+only, so a changed row is its key removed and its new values added.
 """
 
 from __future__ import annotations
@@ -13,6 +17,7 @@ import json
 import os
 import time
 import uuid
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -104,6 +109,20 @@ def keep_once(df: DataFrame, key: str | None = None, row_key: str | None = None)
     return df.distinct()
 
 
+@dataclass(frozen=True)
+class Change:
+    """What a batch adds to a table, and the keys (see ``removal_key``) whose
+    earlier rows it removes."""
+
+    added: DataFrame | None = None
+    removed: DataFrame | None = None
+
+
+def removal_key(table: str) -> str:
+    """Lines go with their document, other rows by their own id."""
+    return S.LINE_DOCUMENT_KEY.get(table, "id")
+
+
 class _Opened:
     """Opens each table once, on first use, for every store derived from it."""
 
@@ -111,6 +130,9 @@ class _Opened:
         self._load = load
         self._cache: dict[str, DataFrame] = {}
 
+    def holds(self, name: str, df: DataFrame) -> bool:
+        return self._cache.get(name) is df
+
     def __call__(self, name: str) -> DataFrame:
         if name not in self._cache:
             self._cache[name] = self._load(name)
@@ -125,13 +147,14 @@ class Store:
     only when a job first uses it.
     """
 
-    def __init__(self, _opened: _Opened | None = None, **tables: DataFrame):
+    def __init__(self, _opened: _Opened | None = None, _changes: dict[str, Change | None] | None = None, **tables: DataFrame):
         unknown = set(tables) - set(STORE_TABLES)
         if unknown:
             raise TypeError(f"not store tables: {sorted(unknown)}")
         if _opened is None and set(tables) != set(STORE_TABLES):
             raise TypeError(f"missing store tables: {sorted(set(STORE_TABLES) - set(tables))}")
         self._opened = _opened
+        self._changes = _changes or {}
         self._tables = tables
 
     def __getattr__(self, name: str) -> DataFrame:
@@ -143,12 +166,43 @@ class Store:
         raise AttributeError(name)
 
     def replace(self, **tables: DataFrame) -> "Store":
-        return Store(self._opened, **{**self._tables, **tables})
+        """The store with other tables in place of these, whatever they hold."""
+        changes = {name: change for name, change in self._changes.items() if name not in tables}
+        changes |= {name: None for name, df in tables.items() if not (self._opened and self._opened.holds(name, df))}
+        return Store(self._opened, changes, **{**self._tables, **tables})
+
+    def change(self, **changes: Change) -> "Store":
+        """The store with rows added and removed. A changed row is both."""
+        tables, known = dict(self._tables), dict(self._changes)
+        for name, new in changes.items():
+            key, df, earlier = removal_key(name), getattr(self, name), known.get(name, Change())
+            added, removed = new.added, new.removed
+            if removed is not None:
+                removed = removed.toDF(key)
+                df = df.join(removed, key, "left_anti").select(*df.columns)
+            if added is not None:
+                added = added.select(*[F.col(f.name).cast(f.dataType) for f in S.STORE_SCHEMAS[name].fields])
+                df = df.unionByName(added)
+            tables[name] = df
+            if earlier is not None:
+                before = earlier.added
+                if before is not None and removed is not None:
+                    before = before.join(removed, key, "left_anti").select(*before.columns)
+                known[name] = Change(_both(before, added), _both(earlier.removed, removed))
+        return Store(self._opened, known, **tables)
+
+    def changes(self) -> dict[str, Change | None]:
+        """The changed tables, with what changed; None for a replaced one."""
+        return dict(self._changes)
 
     def tables(self) -> dict[str, DataFrame]:
         return {name: getattr(self, name) for name in STORE_TABLES}
 
 
+def _both(first: DataFrame | None, second: DataFrame | None) -> DataFrame | None:
+    return second if first is None else first if second is None else first.unionByName(second)
+
+
 def open_store(spark: SparkSession, folder: str) -> Store:
     """Open the store of a raw export lazily.
 
@@ -169,6 +223,7 @@ def open_store(spark: SparkSession, folder: str) -> Store:
 
 PUBLISHED = "_published"
 MANIFEST = "_MANIFEST.json"
+BATCH = "_batch"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -234,24 +289,43 @@ def open_snapshot(spark: SparkSession, folder: str) -> Store:
         df = read(spark, entry["path"], S.STORE_SCHEMAS[name])
         if entry.get("raw") and name in S.LINE_DOCUMENT_KEY:
             df = keep_once(df, S.LINE_DOCUMENT_KEY[name], S.LINE_ROW_KEY.get(name))
-        return df
+        return _with_batches(spark, name, df, entry)
 
     return Store(_Opened(load))
 
 
-def read_snapshot_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """An extra table (such as outcomes) written with a snapshot."""
-    return spark.read.parquet(snapshot_manifest(spark, folder)[table]["path"])
+def _with_batches(spark: SparkSession, name: str, df: DataFrame, entry: dict) -> DataFrame:
+    """A table with the rows that batches added and without those they removed."""
+    def read(paths: list[str], fields: list[T.StructField]) -> DataFrame:
+        return spark.read.schema(T.StructType([*fields, T.StructField(BATCH, T.IntegerType())])).parquet(*paths)
+
+    schema, key = S.STORE_SCHEMAS[name], removal_key(name)
+    df = df.withColumn(BATCH, F.lit(0))
+    if entry.get("added"):
+        df = df.unionByName(read(entry["added"], schema.fields))
+    if entry.get("removed"):
+        gone = read(entry["removed"], [schema[key]]).groupBy(key).agg(F.max(BATCH).alias("_gone"))
+        df = df.join(gone, key, "left").where(F.col("_gone").isNull() | (F.col(BATCH) >= F.col("_gone")))
+    return df.select(*schema.fieldNames())
+
+
+def read_snapshot_table(spark: SparkSession, folder: str, table: str) -> DataFrame | None:
+    """An extra table (such as outcomes) written with a snapshot and the ones
+    before it; None if there is none."""
+    entry = snapshot_manifest(spark, folder).get(table)
+    return entry and spark.read.parquet(*(entry.get("parts") or [entry["path"]]))
 
 
 def publish(spark: SparkSession, root: str, tables: dict[str, DataFrame], *,
-            keep: dict[str, dict] | None = None) -> str:
+            keep: dict[str, dict] | None = None, changes: dict[str, Change] | None = None,
+            append: dict[str, DataFrame] | None = None) -> str:
     """Write tables into a new snapshot folder, then publish it.
 
-    ``tables`` are written to ``root/<snapshot>/<table>`` (store tables
-    partitioned by ``company_id``); ``keep`` lists
-    unchanged tables by their existing location, so they are not rewritten.
-    Only after every write has succeeded is the manifest written and a
+    ``tables`` are written whole to ``root/<snapshot>/<table>`` (store tables
+    partitioned by ``company_id``). ``keep`` lists the tables of the snapshot
+    before by their locations, so they are not rewritten; of those in
+    ``changes`` only what changed is written, and ``append`` adds rows to extra
+    tables. Only after every write has succeeded is the manifest written and a
     publication marker added, so a failed or stopped run leaves the previous
     snapshot current and a rerun writes a complete new one. Nothing is ever
     overwritten or deleted.
@@ -268,12 +342,36 @@ def publish(spark: SparkSession, root: str, tables: dict[str, DataFrame], *,
         else:
             df.write.mode("errorifexists").parquet(path)
         manifest[table] = {"path": path, "raw": False}
+    for table, change in (changes or {}).items():
+        entry = dict(manifest[table])
+        entry["batches"] = entry.get("batches", 0) + 1
+        for kind, df in (("added", change.added), ("removed", change.removed)):
+            if df is not None:
+                path = os.path.join(folder, f"{table}-{kind}")
+                df.withColumn(BATCH, F.lit(entry["batches"])).hint("rebalance").write.mode("errorifexists").parquet(path)
+                entry[kind] = [*entry.get(kind, []), path]
+        manifest[table] = entry
+    for table, df in (append or {}).items():
+        path = os.path.join(folder, table)
+        df.write.mode("errorifexists").parquet(path)
+        manifest[table] = {"parts": [*manifest.get(table, {}).get("parts", []), path]}
     _write_text(spark, os.path.join(folder, MANIFEST), json.dumps(manifest, indent=1, sort_keys=True))
     marker = f"{time.time_ns():020d}_{name}"
     _write_text(spark, os.path.join(root, PUBLISHED, marker), name)
     return folder
 
 
+def publish_store(spark: SparkSession, root: str, store: Store, manifest: dict[str, dict], append: dict[str, DataFrame],
+                  tables: dict[str, DataFrame] | None = None) -> str:
+    """Publish what changed in ``store`` since the snapshot of ``manifest``. Extra
+    tables either ``append`` rows, such as the outcomes of the requests behind
+    the change, or are written anew (``tables``)."""
+    changes = store.changes()
+    whole = {name: getattr(store, name) for name, change in changes.items() if change is None}
+    return publish(spark, root, {**whole, **(tables or {})}, keep=manifest, append=append,
+                   changes={name: change for name, change in changes.items() if change is not None})
+
+
 def raw_manifest(folder: str) -> dict[str, dict]:
     """Manifest entries that point at the tables of a raw export."""
     return {name: {"path": raw_path(folder, name), "raw": True} for name in STORE_TABLES}

@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from kassa.operators import sales
 from kassa.sources import schemas as S
 from kassa.sources.store import (
-    STORE_TABLES, current_snapshot, open_snapshot, open_store, publish, raw_manifest,
-    read_snapshot_table, snapshot_manifest,
+    current_snapshot, open_snapshot, open_store, publish_store, raw_manifest, read_snapshot_table,
+    snapshot_manifest,
 )
 from kassa.streaming.batches import file_stream, run_available
 
@@ -42,7 +42,6 @@ def post_batch(spark: SparkSession, data_dir: str, root: str, batch: DataFrame)
     else:
         store = open_store(spark, data_dir)
         manifest = raw_manifest(data_dir)
-        done = None
         left = None
     if batch.isEmpty():
         return
@@ -63,12 +62,7 @@ def post_batch(spark: SparkSession, data_dir: str, root: str, batch: DataFrame)
     new_left = touched.join(available, "product_id", "inner").join(demand, "product_id", "left") \
         .select("product_id", (F.col("available") - F.coalesce("_taken", F.lit(0)))
                 .cast("bigint").alias("available"))
-    before = store.tables()
-    changed = {n: df for n, df in new_store.tables().items() if df is not before[n]}
-    if done is not None:
-        outcomes = done.unionByName(outcomes.select(*done.columns))
-    keep = {n: manifest[n] for n in STORE_TABLES if n not in changed}
-    publish(spark, root, {**changed, OUTCOMES: outcomes, STOCK_LEFT: new_left}, keep=keep)
+    publish_store(spark, root, new_store, manifest, {OUTCOMES: outcomes}, {STOCK_LEFT: new_left})
 
 
 def stream_post_sales(spark: SparkSession, source: str, data_dir: str, work: str, *,
