@@ -3,15 +3,18 @@
 Posting adds the bought units to stock per product in arrival order; a
 change that would leave a balance below zero is skipped for that product
 while the purchase itself stands. Most products never come near zero, so
-their balances follow from a running sum; only products whose running sum
-dips below zero are replayed one change at a time, grouped per product.
+their balances follow from a running sum; only the changes of a product after
+its running sum has left the range are read one at a time, in order.
 """
 
 from __future__ import annotations
 
-import pandas as pd
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from kassa.functions.columns import TENANT, method_or_uzs
 from kassa.functions.ids import derived_id, may_be_derived
@@ -26,6 +29,7 @@ from kassa.sources import schemas as S
 from kassa.sources.store import Change, Store
 
 EXACT = "decimal(38,6)"
+MOST_STOCK = 2**31 - 1
 
 
 def _product(x: Column) -> Column:
@@ -42,12 +46,14 @@ def price_purchase_baskets(requests: DataFrame) -> DataFrame:
                           lambda acc, x: (acc + F.round(_product(x), 2)).cast("decimal(38,2)"))
     empty = F.col("items").isNull() | (F.size("items") == 0)
     total = F.round(exact, 2).try_cast(S.MONEY)
+    # Returns may cancel out in the total, but each line is stored as well.
+    too_large = F.exists("kept", lambda x: F.round(_product(x), 2).try_cast(S.MONEY).isNull())
     return staged.select(
         "*", F.size("kept").alias("line_count"),
         total.alias("total_cost"),
         rounded.alias("rounded_line_sum"),
         F.when(empty, F.lit("empty basket"))
-        .when(total.isNull(), F.lit("total too large")).alias("price_reason"))
+        .when(total.isNull() | too_large, F.lit("total too large")).alias("price_reason"))
 
 
 def price_purchases(requests: DataFrame) -> DataFrame:
@@ -61,22 +67,18 @@ def price_purchases(requests: DataFrame) -> DataFrame:
         F.when(ok, F.col("rounded_line_sum")).alias("rounded_line_sum"))
 
 
-_REPLAY_SCHEMA = "product_id string, request_id string, applied boolean"
-
-
-def _replay_product(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Apply one product's changes in order, skipping those that would go negative."""
-    pdf = pdf.sort_values(["seq", "request_id"])
-    balance = int(pdf["start"].iloc[0])
-    applied = []
-    for delta in pdf["quantity"].astype("int64"):
-        if balance + delta >= 0:
-            balance += delta
-            applied.append(True)
-        else:
-            applied.append(False)
-    return pd.DataFrame({"product_id": pdf["product_id"], "request_id": pdf["request_id"],
-                         "applied": applied})
+def _in_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Apply the changes of each product in order, skipping those that would leave
+    the range of stock. Rows come sorted; only one balance is held at a time."""
+    product, balance = None, 0
+    for batch in batches:
+        applied = []
+        for name, delta, start in zip(*(batch.column(c).to_pylist() for c in ("product_id", "quantity", "start")), strict=True):
+            if name != product:
+                product, balance = name, start
+            applied.append(0 <= balance + delta <= MOST_STOCK)
+            balance += delta if applied[-1] else 0
+        yield batch.drop_columns(["start"]).append_column("applied", pa.array(applied, pa.bool_()))
 
 
 def add_in_order(changes: DataFrame, stock: DataFrame) -> DataFrame:
@@ -85,36 +87,25 @@ def add_in_order(changes: DataFrame, stock: DataFrame) -> DataFrame:
     ``changes``: request_id, seq, product_id, quantity. ``stock``:
     product_id, available. Returns changes with ``applied``.
 
-    Until a product's running balance would first dip below zero, every
-    change applies; that part is a bucketed running sum. Only the changes
-    from a product's first dip onward are replayed one by one (grouped per
-    product), starting from the balance just before the dip.
+    Until a product's running balance would first leave the range from zero to
+    the largest stored stock, every change applies; that part is a bucketed
+    running sum. Only the changes from there on are read one by one, starting
+    from the balance just before.
     """
     running = running_total(changes, ["product_id"], [F.col("seq"), F.col("request_id")],
                             "quantity", seq_bucket("seq"))
     with_stock = running.join(stock, "product_id", "left").withColumn(
-        "available", F.coalesce("available", F.lit(0)))
-    first_dip = (
-        with_stock.where(F.col("available") + F.col("running") < 0)
-        .groupBy("product_id")
-        .agg(F.min(F.struct("seq", "request_id", (F.col("available") + F.col("running")
-                                                   - F.col("quantity")).alias("start"))).alias("d"))
-        .select("product_id", F.col("d.seq").alias("_dip_seq"), F.col("d.request_id").alias("_dip_req"),
-                F.col("d.start").alias("start"))
-    )
-    marked = with_stock.join(first_dip, "product_id", "left")
-    after_dip = F.col("_dip_seq").isNotNull() & (
-        (F.col("seq") > F.col("_dip_seq"))
-        | ((F.col("seq") == F.col("_dip_seq")) & (F.col("request_id") >= F.col("_dip_req"))))
-    smooth = marked.where(~after_dip).withColumn("applied", F.lit(True))
-    tail = marked.where(after_dip)
-    replayed = (
-        tail.select("product_id", "request_id", "seq", "quantity", "start")
-        .groupBy("product_id").applyInPandas(_replay_product, _REPLAY_SCHEMA)
-    )
-    rough = tail.join(replayed, ["product_id", "request_id"], "inner")
-    cols = ["request_id", "seq", "product_id", "quantity", "applied"]
-    return smooth.select(*cols).unionByName(rough.select(*cols))
+        "available", F.coalesce("available", F.lit(0)).cast("bigint"))
+    total = F.col("available") + F.col("running")
+    first_out = with_stock.where(~total.between(0, MOST_STOCK)).groupBy("product_id").agg(
+        F.min(F.struct("seq", "request_id", (total - F.col("quantity")).alias("start"))).alias("out"))
+    marked = with_stock.join(first_out, "product_id", "left")
+    later = F.col("out").isNotNull() & (F.struct("seq", "request_id") >= F.struct("out.seq", "out.request_id"))
+    cols = ["request_id", "seq", "product_id", "quantity"]
+    tail = marked.where(later).select(*cols, F.col("out.start").alias("start"))
+    schema = T.StructType([*tail.drop("start").schema.fields, T.StructField("applied", T.BooleanType())])
+    tail = tail.repartition("product_id").sortWithinPartitions("product_id", "seq", "request_id").mapInArrow(_in_range, schema)
+    return marked.where(~later).select(*cols, F.lit(True).alias("applied")).unionByName(tail)
 
 
 def post_purchases(store: Store, requests: DataFrame,
@@ -194,21 +185,29 @@ def void_purchases(store: Store, requests: DataFrame,
     reqs = once_per_request(requests)
     purchases = store.purchases.select(
         F.col("id").alias("doc_id"), *TENANT, "total_cost", F.col("payment_method").alias("_method"))
-    screened = first_valid_void(reqs, purchases)
-    candidates = screened.where(F.col("reason").isNull())
-    lines = store.purchase_items.join(candidates.select(F.col("doc_id").alias("purchase_id")),
-                                      "purchase_id", "left_semi")
-    demand = materialize(
-        lines.groupBy("purchase_id", "product_id").agg(F.sum("quantity").alias("quantity"))
-        .join(candidates.select(F.col("doc_id").alias("purchase_id"), "request_id", "seq"),
-              "purchase_id", "inner")
-    )
+    found = materialize(first_valid_void(reqs, purchases))
+    # A request that is refused for short stock leaves the purchase to later ones.
+    attempts = found.where("reason is null or reason = 'already voided'").select("request_id", "seq", F.col("doc_id").alias("purchase_id"))
+    lines = store.purchase_items.join(attempts.select("purchase_id").distinct(), "purchase_id", "left_semi")
+    per_purchase = materialize(lines.groupBy("purchase_id", "product_id").agg(F.sum("quantity").alias("quantity")))
     stock = available if available is not None else store.products.select(
         F.col("id").alias("product_id"), F.coalesce("total_count", F.lit(0)).alias("available"))
-    covered = cover_in_order(demand, stock, doc="request_id", order=[F.col("seq")],
-                             bucket=seq_bucket("seq"))
+    voided = attempts.groupBy("purchase_id").agg(F.min("seq").alias("voided"))
+    while True:
+        # Voided at these requests, if the last guess holds; those after them no longer count.
+        open_ = F.coalesce(F.col("seq") <= F.col("voided"), F.lit(True))
+        candidates = attempts.join(voided, "purchase_id", "left").where(open_)
+        demand = materialize(per_purchase.join(candidates.select("purchase_id", "request_id", "seq"), "purchase_id"))
+        covered = cover_in_order(demand, stock, doc="request_id", order=[F.col("seq")], bucket=seq_bucket("seq"))
+        covered = materialize(candidates.join(covered, "request_id", "left").withColumn("covered", F.coalesce("covered", F.lit(True))))
+        now = covered.where("covered").groupBy("purchase_id").agg(F.min("seq").alias("now"))
+        same = open_ == F.coalesce(F.col("seq") <= F.col("now"), F.lit(True))
+        if attempts.join(voided, "purchase_id", "left").join(now, "purchase_id", "left").where(~same).isEmpty():
+            break
+        voided = materialize(now.withColumnRenamed("now", "voided"))
     units = demand.groupBy("request_id").agg(F.sum("quantity").cast("bigint").alias("_units"))
-    decided = screened.join(covered, "request_id", "left").join(units, "request_id", "left")
+    decided = found.join(covered.select("request_id", "covered"), "request_id", "left").join(units, "request_id", "left").withColumn(
+        "reason", F.when((F.col("reason") == "already voided") & F.col("covered").isNotNull(), None).otherwise(F.col("reason")))
     reason = F.when(F.col("reason").isNotNull(), F.col("reason")).when(
         ~F.coalesce("covered", F.lit(True)), F.lit("short stock"))
     decided = materialize(decided.withColumn("reason", reason))

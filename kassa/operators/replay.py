@@ -18,7 +18,7 @@ handful of rounds suffice; each round is checkpointed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kassa.functions.columns import TENANT
@@ -79,10 +79,15 @@ def _void_events(store: Store, requests: DataFrame, kind: str) -> tuple[DataFram
         docs = store.purchases.select(F.col("id").alias("doc_id"), *TENANT)
         lines, key, mode = store.purchase_items, "purchase_id", "take"
     screened = first_valid_void(once_per_request(requests), docs)
+    if kind == "void_purchase":
+        # One refused for short stock leaves the purchase to later ones, so all of them are decided in turn.
+        stocked = lines.select(F.col(key).alias("doc_id")).distinct().withColumn("_stocked", F.lit(True))
+        again = (F.col("reason") == "already voided") & F.col("_stocked").isNotNull()
+        screened = screened.join(stocked, "doc_id", "left").withColumn("reason", F.when(~F.coalesce(again, F.lit(False)), F.col("reason")))
     valid = screened.where(F.col("reason").isNull()).select("request_id", "seq",
                                                           F.col("doc_id").alias(key))
-    events = lines.join(valid, key, "inner").groupBy("request_id", "seq", "product_id").agg(
-        F.sum("quantity").alias("quantity")).withColumn("mode", F.lit(mode))
+    events = lines.join(valid, key, "inner").groupBy("request_id", "seq", key, "product_id").agg(
+        F.sum("quantity").alias("quantity")).withColumn("mode", F.lit(mode)).withColumnRenamed(key, "voids")
     return screened.select("request_id", "seq", F.lit(kind).alias("kind"),
                          F.col("reason").isNull().alias("valid")), events
 
@@ -112,13 +117,16 @@ def _decide(events: DataFrame, stock: DataFrame) -> DataFrame:
                             "effect", seq_bucket("seq"))
     balance = running.join(stock, "product_id", "left").withColumn(
         "before", F.coalesce("available", F.lit(0)) + F.col("running") - F.col("effect"))
-    ok = (F.when(F.col("mode") == "add", F.col("before") + F.col("quantity") >= 0)
+    ok = (F.when(F.col("mode") == "add", (F.col("before") + F.col("quantity")).between(0, purchase_ops.MOST_STOCK))
           .when(F.col("mode") == "give", F.lit(True))
           .otherwise(F.col("before") >= F.col("quantity")))
     decided = balance.withColumn("_ok", ok)
-    whole = decided.groupBy("request_id").agg(F.bool_and("_ok").alias("_all"))
+    whole = decided.groupBy("request_id").agg(F.bool_and("_ok").alias("_all"), F.min("seq").alias("_seq"), F.min("voids").alias("_voids"))
+    # Of the voids of one document, the first that can be done is the only one.
+    earlier = Window.partitionBy(F.coalesce("_voids", "request_id")).orderBy("_seq").rowsBetween(Window.unboundedPreceding, -1)
+    whole = whole.select("request_id", (F.col("_all") & ~F.coalesce(F.bool_or("_all").over(earlier), F.lit(False))).alias("_all"))
     return decided.join(whole, "request_id", "inner").select(
-        "request_id", "seq", "product_id", "quantity", "mode", F.col("applied").alias("_was"),
+        "request_id", "seq", "product_id", "quantity", "mode", "voids", F.col("applied").alias("_was"),
         F.when(F.col("mode") == "add", F.col("_ok")).otherwise(F.col("_all")).alias("applied"))
 
 
@@ -138,7 +146,7 @@ def replay_sequential(spark, store: Store, sale_requests: DataFrame,
     events = parts[0][1]
     for j, e in parts[1:]:
         screened = screened.unionByName(j)
-        events = events.unionByName(e.select(*events.columns))
+        events = events.unionByName(e, allowMissingColumns=True)
     stock = store.products.select(F.col("id").alias("product_id"),
                                   F.coalesce("total_count", F.lit(0)).cast("bigint").alias("available"))
     guess = events.withColumn("applied", F.lit(True)).checkpoint(eager=True)

@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 from decimal import Decimal as D
+from functools import reduce
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kassa.functions.prefix import running_total
-from kassa.operators import purchases, sales, stock, transfers
+from kassa.operators import purchases, replay, sales, stock, transfers
 from kassa.sources import schemas as S
-from shop import build, doc_request, sale_request, t
+from shop import BR, CO, build, doc_request, rows, sale_request, t
 
 
 @pytest.fixture(scope="module")
@@ -211,3 +213,35 @@ def test_stock_as_of_undoes_later_documents(store):
     before_purchases = {r["product_id"]: r["count_as_of"]
                         for r in stock.stock_as_of(store, "2025-01-05 00:00:00").collect()}
     assert (before_purchases["p1"], before_purchases["p2"]) == (8, 0)
+
+
+def test_a_refused_purchase_void_may_be_asked_again(spark, store):
+    # b1 bought 5 units of p1; a sale leaves 3, and a purchase brings the stock back to 9.
+    void = lambda n: doc_request(spark, f"r{n}", n, "void_purchase", doc_id="b1")
+    bought = doc_request(spark, "r2", 2, "purchase", items=[("p1", 6, 10)])
+    sold = sale_request(spark, "r0", 0, [("p1", 7, 100)])
+    outcomes, balances = replay.replay_sequential(spark, store, sold, reduce(DataFrame.unionByName, [void(1), bought, void(3), void(4)]))
+    found = {r.request_id: r.accepted for r in outcomes.collect()}
+    assert found == {"r0": True, "r1": False, "r2": True, "r3": True, "r4": False}
+    assert rows(balances.where("id = 'p1'"), "total_count") == [(4,)]
+
+
+def test_repeated_purchase_voids_in_one_batch(spark, store):
+    # A return on the second purchase gives back what the first attempt lacked.
+    lines = [("x1", "b1", "p1", 12, 1), ("x2", "b2", "p1", -5, 1)]
+    held = spark.createDataFrame([(i, doc, p, q, D(1), D(q), BR, CO) for i, doc, p, q, _ in lines], S.PURCHASE_ITEMS)
+    asked = [("v1", "b1"), ("v2", "b2"), ("v3", "b1"), ("v4", "b2")]
+    requests = reduce(DataFrame.unionByName, [doc_request(spark, i, n, "void_purchase", doc_id=doc) for n, (i, doc) in enumerate(asked)])
+    after, outcomes = purchases.void_purchases(store.replace(purchase_items=held), requests)
+    # v1 needs 12 of 10; v2 lowers the demand to 7; v3 raises it to 19.
+    assert rows(outcomes, "request_id", "accepted") == [("v1", False), ("v2", True), ("v3", False), ("v4", False)]
+    assert rows(after.purchases, "id") == [("b1",)]
+
+
+def test_one_purchase_out_of_range_does_not_stop_the_others(spark, store):
+    huge = 9_000_000_000_000
+    asked = [("r1", [("p1", 2000, huge), ("p1", -2000, huge)]), ("r2", [("p1", 2**31 - 1, 0)]), ("r3", [("p1", 5, 1)])]
+    requests = reduce(DataFrame.unionByName, [doc_request(spark, i, n, "purchase", items=items) for n, (i, items) in enumerate(asked)])
+    after, outcomes = purchases.post_purchases(store, requests)
+    assert {r.request_id: (r.accepted, r.units_added) for r in outcomes.collect()} == {"r1": (False, None), "r2": (True, 0), "r3": (True, 5)}
+    assert rows(after.products.where("id = 'p1'"), "total_count") == [(15,)]
