@@ -4,8 +4,11 @@ Only the number of pieces of each length decides how well they pack, and there
 are at most ``CAPACITY`` lengths. So the plan is made on that small histogram:
 around the longest piece left, a branch-and-bound search looks for the filling
 that wastes least, and the filling is repeated as long as its pieces last. The
-pieces themselves stay distributed; each finds its place from its rank among
-those of its length.
+pieces themselves stay where they were cut; each finds its place from its rank
+among those of its length.
+
+The search covers one sequence at a time and keeps it; earlier ones are not
+opened again.
 
 A document is its token ids and an end mark. One longer than a sequence is cut
 into full pieces, of which the first may be shorter. A null text is empty: one
@@ -19,20 +22,18 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kassa.functions.prefix import running_total
 from kassa.llm.stored import stored
 from kassa.llm.text import annotate
 from kassa.llm.tokens import tokenizer
 
 CAPACITY = 1024
 END = 2
-BUCKET_ROWS = 1_000_000
 SEARCH_STEPS = 20_000
 
-PIECES = "pieces array<struct<piece: int, start: long, length: long, ids_crc32: long{ids}>>"
+PIECES = "pieces array<struct<piece: int, start: long, length: long, ids_crc32: long, nth: long{ids}>>"
 
 
 def pack(docs: DataFrame, vocabulary: str, *, capacity: int = CAPACITY, with_ids: bool = False) -> DataFrame:
@@ -45,22 +46,28 @@ def pack(docs: DataFrame, vocabulary: str, *, capacity: int = CAPACITY, with_ids
     slots = plan({row["length"]: row["count"] for row in counts}, capacity)
     spark = docs.sparkSession
     places = spark.createDataFrame(slots, "of long, first_rank long, end_rank long, times long, first_sequence long, first_offset long")
-    buckets = sum(row["count"] for row in counts) // BUCKET_ROWS + 1
-    bucket = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(buckets))
-    ranked = running_total(
-        pieces.withColumn("one", F.lit(1)), ["length"], [F.col(c) for c in ("doc_id", "piece", "start", "ids_crc32")],
-        "one", bucket, out="rank").withColumn("rank", F.col("rank") - 1)
+    # A piece's rank is its number among those of its length in its task, after all of the tasks before.
+    tasks = pieces.groupBy("length", "task").agg(F.count("*").alias("n"))
+    earlier = Window.partitionBy("length").orderBy("task")
+    tasks = tasks.select("length", "task", (F.sum("n").over(earlier) - F.col("n")).alias("before"))
+    ranked = pieces.join(tasks, ["length", "task"]).withColumn("rank", F.col("before") + F.col("nth"))
     # One row for each length in each filling: thousands at most.
     found = ranked.join(
         F.broadcast(places), (F.col("length") == F.col("of")) & (F.col("rank") >= F.col("first_rank")) & (F.col("rank") < F.col("end_rank")))
     nth = F.col("rank") - F.col("first_rank")
     return found.select(
-        *pieces.columns, (F.col("first_sequence") + F.floor(nth / F.col("times"))).alias("sequence_id"),
+        *[c for c in pieces.columns if c not in ("task", "nth")], (F.col("first_sequence") + F.floor(nth / F.col("times"))).alias("sequence_id"),
         (F.col("first_offset") + nth % F.col("times") * F.col("length")).alias("offset"))
 
 
 def cut(docs: DataFrame, vocabulary: str, *, capacity: int = CAPACITY, with_ids: bool = False) -> DataFrame:
-    """The pieces of all documents, without a place."""
+    """The pieces of all documents, without a place. ``nth`` numbers those of one
+    length in each ``task``, from 0."""
+    seen: Counter = Counter()  # each task works on its own copy
+
+    def number(length: int) -> int:
+        seen[length] += 1
+        return seen[length] - 1
 
     def split(texts: pa.Array) -> list[pa.Array]:
         encode = tokenizer(vocabulary).encode
@@ -69,14 +76,14 @@ def cut(docs: DataFrame, vocabulary: str, *, capacity: int = CAPACITY, with_ids:
             ids = np.array([*encode(text or "", allowed_special="all"), END], dtype="<u4")
             edges = [0, *range(len(ids) % capacity or capacity, len(ids) + 1, capacity)] if len(ids) > capacity else [0, len(ids)]
             rows.append([
-                {"piece": n, "start": a, "length": b - a, "ids_crc32": zlib.crc32(ids[a:b].tobytes())}
+                {"piece": n, "start": a, "length": b - a, "ids_crc32": zlib.crc32(ids[a:b].tobytes()), "nth": number(b - a)}
                 | ({"ids": ids[a:b].astype("<i4")} if with_ids else {})
                 for n, (a, b) in enumerate(zip(edges, edges[1:], strict=False))])
-        kinds = {"piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "ids_crc32": pa.int64()}
+        kinds = {"piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "ids_crc32": pa.int64(), "nth": pa.int64()}
         return [pa.array(rows, pa.list_(pa.struct(kinds | ({"ids": pa.list_(pa.int32())} if with_ids else {}))))]
 
     found = annotate(docs, split, PIECES.format(ids=", ids: array<int>" if with_ids else ""), ["doc_id"])
-    return found.select("document.doc_id", F.inline("pieces"))
+    return found.select("document.doc_id", F.spark_partition_id().alias("task"), F.inline("pieces"))
 
 
 def plan(counts: dict[int, int], capacity: int = CAPACITY) -> list[tuple[int, int, int, int, int, int]]:
