@@ -18,7 +18,6 @@ from kassa.functions.prefix import running_total, seq_bucket
 from kassa.operators.catalog import DEFAULT_IMAGE, TRANSFER_CATEGORY
 from kassa.operators.sales import once_per_request
 from kassa.operators.stock import apply_deltas, stock_change
-from kassa.sources import schemas as S
 from kassa.sources.store import Change, Store
 
 
