@@ -17,7 +17,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kassa.operators import catalog, change_log, lineage, purchases, replay, sales, stock, transfers
+from kassa.operators import catalog, change_log, lineage, merging, purchases, replay, sales, stock, transfers
 from kassa.sources.store import (
     Store, current_snapshot, open_snapshot, open_store, publish_store, raw_manifest, read_raw,
     read_snapshot_table, snapshot_manifest,
@@ -26,6 +26,7 @@ from kassa.sources.workspace import job_folder, shared_root
 
 Operate = Callable[[Store, DataFrame], tuple[Store, DataFrame]]
 OUTCOMES = "outcomes"
+MERGED, MERGED_GROUPS = "merged_products", "merged_groups"
 
 
 def run_batch(spark: SparkSession, data_dir: str, job: str, requests: DataFrame,
@@ -116,6 +117,32 @@ def post_transfers(spark: SparkSession, data_dir: str, store_dir: str | None = N
         ["request_id", "accepted", "transfer_id", "units_moved", "clones_created"], root=store_dir)
 
 
+def merge_cloned_products(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Post the transfer requests, then merge the copies of products that transfers
+    leave in a branch. One row per merged product of the last merge that found any.
+
+    The store keeps a table ``merged_products`` from every removed product id to the
+    one that took its place."""
+    root = store_dir or job_folder(spark, "merge_cloned_products", data_dir)
+    post_transfers(spark, data_dir, root)
+    merge_products(spark, root)
+    return read_snapshot_table(spark, current_snapshot(spark, root), MERGED_GROUPS).select(
+        *merging.SAME, "copies", "total_count", "lines")
+
+
+def merge_products(spark: SparkSession, root: str) -> None:
+    """Merge product copies in the store at ``root``. Where there are none, nothing
+    is written but the empty tables of a first run."""
+    previous = current_snapshot(spark, root)
+    store, merged, groups = merging.merge_copies(open_snapshot(spark, previous))
+    earlier = read_snapshot_table(spark, previous, MERGED)
+    if earlier is not None:
+        if merged.isEmpty():
+            return
+        merged = merging.follow_merges(earlier, merged)
+    publish_store(spark, root, store, snapshot_manifest(spark, previous), {}, {MERGED: merged, MERGED_GROUPS: groups})
+
+
 def apply_change_requests(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Apply the log of catalogue, stock, document and ledger changes. Voids of
     receipts belong to the sale requests and are left to them."""
