@@ -14,6 +14,8 @@ names no item.
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -43,10 +45,10 @@ def find_passages(docs: DataFrame, items: DataFrame, *, keep: list[str] | None =
     found = None
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).toArrow()
-        known = spark.sparkContext.broadcast(_windows(rows, window))
+        known = spark.sparkContext.broadcast(_benchmark(rows, window))
 
         def scan(texts: pa.Array, known=known) -> list[pa.Array]:
-            return _scan(texts, known.value, window)
+            return _scan(texts, known.value)
 
         if found is None:
             found = annotate(docs, scan, FOUND, keep if blocks == 1 else None)
@@ -120,40 +122,80 @@ def _word_hashes(data: np.ndarray, offsets: np.ndarray):
     return low, starts, ends, owner, RunHashes(RunHashes(BYTE_VALUES[low])(starts, ends))
 
 
-def _windows(rows: pa.Table, window: int) -> dict[int, tuple[np.ndarray, dict]]:
-    """By window length: the sorted hashes, and by hash the windows' words and items."""
-    found: dict[int, dict[int, dict[tuple, set]]] = {}
-    for item, text in zip(rows["item_id"].to_pylist(), rows["text"].to_pylist(), strict=True):
-        raw = np.frombuffer(text.encode(), dtype=np.uint8)
-        low, starts, ends, _, hashes = _word_hashes(raw, np.array([0, len(raw)]))
-        if not len(starts):
-            continue
-        length = min(window, len(starts))
-        at = np.arange(len(starts) - length + 1)
-        for i, key in zip(at.tolist(), hashes(at, at + length).tolist(), strict=True):
-            text_of = tuple(low[starts[k]:ends[k]].tobytes() for k in range(i, i + length))
-            found.setdefault(length, {}).setdefault(key, {}).setdefault(text_of, set()).add(item)
-    return {length: (np.array(sorted(keys), dtype=np.uint64), keys) for length, keys in found.items()}
+class Windows(NamedTuple):
+    """Item windows of one length, by ascending hash: where their words stand in
+    ``Benchmark.text``, and the row of their item."""
+    hashes: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+    rows: np.ndarray
+
 
+class Benchmark(NamedTuple):
+    """Items as flat arrays, of some 6 times the size of their texts: ``text`` holds
+    their words, each followed by a space."""
+    text: bytes
+    item_ids: pa.Array
+    windows: dict[int, Windows]
 
-def _scan(texts: pa.Array, known: dict, window: int) -> list[pa.Array]:
+    def items_with(self, length: int, first: int, words: bytes) -> list[int]:
+        """Rows of the items with these words, which have the hash of window ``first``."""
+        own = self.windows[length]
+        last = np.searchsorted(own.hashes, own.hashes[first], side="right")
+        spans = zip(own.rows[first:last].tolist(), own.starts[first:last].tolist(), own.ends[first:last].tolist(), strict=True)
+        return [row for row, start, end in spans if self.text[start:end] == words]
+
+
+def _benchmark(rows: pa.Table, window: int) -> Benchmark:
+    texts, size, parts = [], 0, {}
+    for first, offsets, data in slices(rows["text"].combine_chunks()):
+        low, starts, ends, owner, hashes = _word_hashes(data, offsets)
+        lengths = ends - starts
+        after = np.cumsum(lengths + 1)
+        moved = after - 1 - ends
+        joined = np.full(after[-1] if len(after) else 0, ord(" "), dtype=np.uint8)
+        letters = np.flatnonzero(LETTERS[low])
+        joined[letters + np.repeat(moved, lengths)] = low[letters]
+        texts.append(joined.tobytes())
+        counts = np.bincount(owner, minlength=len(offsets) - 1)
+        own, until = np.minimum(counts, window)[owner], np.cumsum(counts)[owner]
+        for length in np.unique(own).tolist():
+            at = np.flatnonzero((own == length) & (np.arange(len(own)) + length <= until))
+            last = at + length - 1
+            parts.setdefault(length, []).append((
+                hashes(at, last + 1), (starts[at] + moved[at] + size).astype(np.uint32),
+                (ends[last] + moved[last] + size).astype(np.uint32), (owner[at] + first).astype(np.uint32)))
+        size += len(joined)
+    windows = {}
+    for length, found in parts.items():
+        columns = [np.concatenate(c) for c in zip(*found, strict=True)]
+        order = np.argsort(columns[0])
+        windows[length] = Windows(*[c[order] for c in columns])
+    return Benchmark(b"".join(texts), rows["item_id"].combine_chunks(), windows)
+
+
+def _scan(texts: pa.Array, known: Benchmark) -> list[pa.Array]:
     counts, hits, items = [], [], []
     for _, offsets, data in slices(texts):
         low, starts, ends, owner, hashes = _word_hashes(data, offsets)
         n = len(offsets) - 1
         marks = np.zeros(len(starts) + 1, dtype=np.int32)
         named: dict[int, set] = {}
-        for length, (keys, of) in known.items():
+        seen: dict[bytes, list[int]] = {}
+        for length, (keys, *_) in known.windows.items():
             at = np.arange(max(0, len(starts) - length + 1))
             at = at[owner[at] == owner[at + length - 1]]
             own = hashes(at, at + length)
-            near = keys[np.minimum(np.searchsorted(keys, own), len(keys) - 1)]
-            for i, key in zip(at[near == own].tolist(), own[near == own].tolist(), strict=True):
-                text_of = tuple(low[starts[k]:ends[k]].tobytes() for k in range(i, i + length))
-                if text_of in of[key]:
+            near = np.minimum(np.searchsorted(keys, own), len(keys) - 1)
+            same = keys[near] == own
+            for i, first in zip(at[same].tolist(), near[same].tolist(), strict=True):
+                text = b" ".join(low[starts[k]:ends[k]].tobytes() for k in range(i, i + length))
+                if text not in seen:
+                    seen[text] = known.items_with(length, first, text)
+                if seen[text]:
                     marks[i] += 1
                     marks[i + length] -= 1
-                    named.setdefault(int(owner[i]), set()).update(of[key][text_of])
+                    named.setdefault(int(owner[i]), set()).update(seen[text])
         counts.append(np.bincount(owner, minlength=n))
         inside = np.cumsum(marks)[:-1] > 0
         per_text: list[list] = [[] for _ in range(n)]
@@ -162,6 +204,6 @@ def _scan(texts: pa.Array, known: dict, window: int) -> list[pa.Array]:
             edges = np.flatnonzero(np.diff(np.concatenate(([0], inside[first:last].view(np.int8), [0]))))
             per_text[text] = [{"start": a, "end": b} for a, b in edges.reshape(-1, 2).tolist()]
         hits += per_text
-        items += [sorted(named.get(i, set()) - {None}) for i in range(n)]
+        items += [sorted({known.item_ids[k].as_py() for k in named.get(i, ())} - {None}) for i in range(n)]
     kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
     return [pa.array(np.concatenate(counts) if counts else [], pa.int64()), pa.array(hits, kind), pa.array(items, pa.list_(pa.string()))]
