@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kassa.functions.materialize import materialize
+from kassa.sources.store import Store
 
 OPEN, TRACED, LOST = "open", "traced", "lost"
 
@@ -70,3 +71,64 @@ SELECT s.product_id, s.to_branch_id AS branch_id, o.clone_id IS NOT NULL AS trac
        o.from_branch_id AS original_branch_id, p.name AS original_name, o.hops
 FROM clone_sources s LEFT JOIN origin o ON o.clone_id = s.product_id LEFT JOIN products p ON p.id = o.reached
 """
+
+
+def linked_products(clone_sources: DataFrame) -> DataFrame:
+    """``product_id`` and ``good`` of every clone with a source: products that links
+    join, in whichever direction, have the same ``good``. It is the product at the
+    end of their chain, which has no source itself, or the smallest id of the cycle
+    that the chain runs into.
+
+    Each product has one source at most, so pointer jumping finds that end. On the
+    way each link keeps the smallest id that it has passed; once the jumps are longer
+    than any chain can be, what is still moving goes round in a cycle, and has
+    passed all of it."""
+    links = materialize(clone_sources.where("source_product_id is not null").select(
+        "product_id", F.col("source_product_id").alias("end"), F.col("product_id").alias("least"), F.lit(True).alias("moving")))
+    most, passed = links.count(), 1
+    while True:
+        ahead = links.select(F.col("product_id").alias("end"), F.col("end").alias("_end"), F.col("least").alias("_least"), F.col("moving").alias("_moving"))
+        if passed > most:
+            in_cycle = links.where("moving").join(ahead, "end").select("product_id", F.col("_least").alias("good"))
+            return links.where("not moving").select("product_id", F.col("end").alias("good")).unionByName(in_cycle)
+        moved = links.where("moving").join(ahead, "end", "left").select(
+            "product_id", F.coalesce("_end", "end").alias("end"), F.least("least", "_least").alias("least"),
+            F.coalesce("_moving", F.lit(False)).alias("moving"))
+        links = materialize(links.where("not moving").unionByName(moved))
+        passed = most + 1 if links.where("moving").isEmpty() else 2 * passed
+
+
+def stock_across_branches(store: Store, clone_sources: DataFrame) -> DataFrame:
+    """Stock and sales of each good in the whole company: the products that transfers
+    made of one another count together, whatever they are called now. A good is
+    known by the smallest id of its stored products."""
+    sold = store.sales_items.groupBy("product_id").agg(F.sum("quantity").alias("sold"))
+    products = store.products.select(F.col("id").alias("product_id"), "company_id", "branch_id", "total_count")
+    of = products.join(linked_products(clone_sources), "product_id", "left").join(sold, "product_id", "left")
+    # Summed by branch first: that also counts the branches, and splits a good with very many products.
+    by_branch = of.groupBy(F.coalesce("good", "product_id").alias("good"), "branch_id").agg(
+        F.min(F.struct("product_id", "company_id")).alias("first"), F.count("*").alias("products"),
+        F.sum("total_count").alias("total_count"), F.sum("sold").alias("units_sold"))
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0)).alias(c)
+    return by_branch.groupBy("good").agg(
+        F.min("first").alias("first"), total("products"), F.count("*").alias("branches"), total("total_count"), total("units_sold"),
+    ).select(F.col("first.product_id").alias("good_id"), "first.company_id", "products", "branches", "total_count", "units_sold")
+
+
+STOCK_ACROSS_BRANCHES_SQL = """
+WITH RECURSIVE link AS (
+    SELECT product_id AS a, source_product_id AS b FROM clone_sources WHERE source_product_id IS NOT NULL
+    UNION SELECT source_product_id, product_id FROM clone_sources WHERE source_product_id IS NOT NULL),
+reach AS (
+    SELECT id AS start, id AS at FROM products
+    UNION SELECT r.start, l.b FROM reach r JOIN link l ON l.a = r.at),
+good AS (
+    SELECT r.start AS id, min(p.id) AS good_id FROM reach r JOIN products p ON p.id = r.at GROUP BY r.start),
+sold AS (
+    SELECT product_id, sum(quantity) AS units FROM (SELECT DISTINCT id, product_id, quantity FROM sales_items) GROUP BY product_id)
+SELECT g.good_id, max(p.company_id) FILTER (p.id = g.good_id) AS company_id, count(*) AS products,
+       count(DISTINCT p.branch_id) AS branches, CAST(coalesce(sum(p.total_count), 0) AS BIGINT) AS total_count,
+       CAST(coalesce(sum(s.units), 0) AS BIGINT) AS units_sold
+FROM good g JOIN products p ON p.id = g.id LEFT JOIN sold s ON s.product_id = p.id
+GROUP BY g.good_id
+"""

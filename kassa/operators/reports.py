@@ -10,14 +10,15 @@ DuckDB's dialect; the tests compare the Spark job with them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kassa.functions.columns import (
     TENANT, in_range, method_or_uzs, money_sum, period_start, scope, weekday_name,
 )
 from kassa.functions.paging import number_rows, page_rows
-from kassa.operators.fx import USD_RATE_SQL
+from kassa.operators.cash import PURCHASE_EXPENSE, SALE_REFUND_PREFIX
+from kassa.operators.fx import DAILY_USD_RATE_SQL, USD_RATE_SQL, daily_usd_rate
 from kassa.sources.store import Store
 
 DEFAULT_TOP_K = 10
@@ -740,14 +741,14 @@ FROM t JOIN p a ON a.company_id = t.company_id AND a.product_id = product_a
 """
 
 
-def product_margin(store: Store) -> DataFrame:
-    """Gross margin of each product per month: revenue minus cost of the goods.
+def _costed_sales(store: Store) -> DataFrame:
+    """``units`` and ``revenue`` of each product and moment, with its ``day`` and the
+    ``unit_cost``: what the product's latest purchase at or before that moment paid
+    (the highest price of that purchase's moment), NULL if there is none.
 
-    Goods cost what the product's latest purchase at or before the sale paid
-    (the highest price of that moment), or the product's ``incoming_price`` when
-    there is none. Sales meet purchases within one day of one product, which
-    starts with the price left by earlier days, so that no task gets all sales
-    of a product. Sales without a time and of unknown products are left out.
+    Sales meet purchases within one day of one product, which starts with the
+    price left by earlier days, so that no task gets all sales of a product.
+    Sales without a time are left out.
     """
     def timed(headers: DataFrame, key: str) -> DataFrame:
         return headers.where(F.col("created_at").isNotNull()).select(F.col("id").alias(key), F.col("created_at").alias("at"))
@@ -770,17 +771,28 @@ def product_margin(store: Store) -> DataFrame:
     # The opening price has no time and so comes first; at one moment purchases come before sales.
     so_far = Window.partitionBy("product_id", "day").orderBy(
         F.col("at").asc_nulls_first(), F.col("units").isNotNull()).rowsBetween(Window.unboundedPreceding, 0)
-    costed = (
+    return (
         events.unionByName(opening, allowMissingColumns=True)
         .withColumn("unit_cost", F.last("price", ignorenulls=True).over(so_far)).where(F.col("units").isNotNull()))
-    monthly = costed.groupBy("product_id", F.trunc("day", "month").alias("month")).agg(
+
+
+def _earned(store: Store, period: Column) -> DataFrame:
+    """Units, revenue and cost of the goods that each known product sold in each
+    ``period`` of days. Goods without an earlier purchase cost the product's ``incoming_price``."""
+    sums = _costed_sales(store).groupBy("product_id", period).agg(
         F.sum("units").alias("units"), money_sum("revenue").alias("revenue"),
         money_sum(F.col("units") * F.col("unit_cost")).alias("known_cost"),
         F.sum(F.when(F.col("unit_cost").isNull(), F.col("units"))).alias("other_units"))
     zero = F.lit(0)
     cost = F.coalesce("known_cost", zero) + F.coalesce(F.col("other_units") * F.col("incoming_price"), zero)
-    products = store.products.select(F.col("id").alias("product_id"), *TENANT, "incoming_price")
-    return monthly.join(products, "product_id").withColumn("cost", cost.cast("decimal(38,2)")).select(
+    products = store.products.select(F.col("id").alias("product_id"), *TENANT, "incoming_price", "bill_format")
+    return sums.join(products, "product_id").withColumn("cost", cost.cast("decimal(38,2)"))
+
+
+def product_margin(store: Store) -> DataFrame:
+    """Gross margin of each product per month: revenue minus cost of the goods at
+    the time of their sale. Sales without a time and of unknown products are left out."""
+    return _earned(store, F.trunc("day", "month").alias("month")).select(
         *TENANT, "product_id", "month", "units", "revenue", "cost",
         (F.col("revenue") - F.col("cost")).cast("decimal(38,2)").alias("margin"))
 
@@ -798,3 +810,59 @@ m AS (SELECT s.company_id, s.branch_id, s.product_id, CAST(date_trunc('month', s
       FROM s ASOF LEFT JOIN b ON s.product_id = b.product_id AND s.at >= b.at GROUP BY 1, 2, 3, 4)
 SELECT *, CAST(revenue - cost AS DECIMAL(38,2)) AS margin FROM m
 """
+
+
+def profit_and_loss(store: Store, feeds: DataFrame) -> DataFrame:
+    """Monthly profit of each branch in UZS: sales minus the cost of the goods sold
+    and the running costs.
+
+    Goods priced in dollars (bill format ``USD`` in any case) count at the rate of
+    the day of their sale; days outside the rates take the nearest one, and without
+    any rate the job fails. Running costs are the dated expenses of the ledger, which
+    is kept in UZS, but for goods bought and refunds."""
+    rates = daily_usd_rate(feeds).select("day", "usd_rate")
+    first, last = rates.agg(F.min("day")).scalar(), rates.agg(F.max("day")).scalar()
+    sold = _earned(store, F.col("day")).withColumn("dollars", F.upper("bill_format") == "USD")
+    # There is one rate for each calendar day.
+    priced = sold.withColumns({"month": F.trunc("day", "month"), "day": F.greatest(first, F.least(last, "day"))}).join(
+        F.broadcast(rates), "day", "left")
+    rate = F.when(F.col("dollars"), F.coalesce("usd_rate", F.raise_error(F.lit("no exchange rate is known")))).otherwise(F.lit(1))
+    earned = priced.groupBy(*TENANT, "month").agg(
+        money_sum(F.col("revenue") * rate).alias("revenue"), money_sum(F.col("cost") * rate).alias("goods_cost"))
+
+    about = F.coalesce("description", F.lit(""))
+    spent = store.cash_flow.where(
+        (F.col("transaction_type") == "expense") & F.col("transaction_date").isNotNull()
+        & (about != PURCHASE_EXPENSE) & ~about.startswith(SALE_REFUND_PREFIX))
+    spent = spent.groupBy(*TENANT, F.trunc("transaction_date", "month").alias("month")).agg(money_sum("amount").alias("running_costs"))
+    sides = ("revenue", "goods_cost", "running_costs")
+    return earned.unionByName(spent, allowMissingColumns=True).groupBy(*TENANT, "month").agg(
+        *[F.coalesce(money_sum(c), F.lit(0)).cast("decimal(38,2)").alias(c) for c in sides]).withColumn(
+            "profit", (F.col("revenue") - F.col("goods_cost") - F.col("running_costs")).cast("decimal(38,2)"))
+
+
+PROFIT_AND_LOSS_SQL = f"""
+WITH rate AS ({DAILY_USD_RATE_SQL}),
+b AS (SELECT i.product_id, p.created_at AS at, max(i.purchase_price) AS price
+      FROM purchase_items i JOIN purchases p ON p.id = i.purchase_id
+      WHERE i.quantity > 0 AND p.created_at IS NOT NULL GROUP BY ALL),
+s AS (SELECT d.company_id, d.branch_id, l.product_id, h.created_at AS at, l.quantity, l.total_price, d.incoming_price,
+             upper(d.bill_format) = 'USD' AS dollars,
+             greatest((SELECT min(day) FROM rate), least((SELECT max(day) FROM rate), CAST(h.created_at AS DATE))) AS day
+      FROM (SELECT DISTINCT * FROM sales_items) l JOIN sale_headers h ON h.id = l.sale_id
+      JOIN products d ON d.id = l.product_id WHERE h.created_at IS NOT NULL),
+c AS (SELECT s.*, coalesce(b.price, s.incoming_price) AS unit_cost FROM s ASOF LEFT JOIN b ON s.product_id = b.product_id AND s.at >= b.at),
+sides AS (
+    SELECT company_id, branch_id, CAST(date_trunc('month', c.at) AS DATE) AS month,
+           total_price * CASE WHEN dollars THEN usd_rate ELSE 1 END AS revenue,
+           quantity * unit_cost * CASE WHEN dollars THEN usd_rate ELSE 1 END AS goods_cost, 0 AS running_costs
+    FROM c JOIN rate USING (day)
+    UNION ALL
+    SELECT company_id, branch_id, CAST(date_trunc('month', transaction_date) AS DATE), 0, 0, amount
+    FROM cash_flow WHERE transaction_type = 'expense' AND transaction_date IS NOT NULL
+      AND coalesce(description, '') <> 'Mahsulot Sotib olindi' AND NOT starts_with(coalesce(description, ''), 'Refund for sale ID ')),
+m AS (SELECT company_id, branch_id, month, CAST(sum(revenue) AS DECIMAL(38,2)) AS revenue,
+             CAST(sum(goods_cost) AS DECIMAL(38,2)) AS goods_cost, CAST(sum(running_costs) AS DECIMAL(38,2)) AS running_costs
+      FROM sides GROUP BY ALL)
+SELECT *, CAST(revenue - goods_cost - running_costs AS DECIMAL(38,2)) AS profit FROM m
+"""

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kassa.operators import audit, fx, report_requests, reports
+from kassa.operators import audit, fx, lineage, report_requests, reports
 from kassa.sources.store import open_store, read_raw
 
 YEAR_START = "2025-01-01 00:00:00"
@@ -185,3 +185,13 @@ def bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
 def product_margin(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each product earned per month over what its goods cost."""
     return reports.product_margin(open_store(spark, data_dir))
+
+
+def profit_and_loss(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each branch earned per month after the cost of its goods and its running costs."""
+    return reports.profit_and_loss(open_store(spark, data_dir), read_raw(spark, data_dir, "rate_feeds"))
+
+
+def stock_across_branches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stock and sales of each good over all branches that transfers took it to."""
+    return lineage.stock_across_branches(open_store(spark, data_dir), read_raw(spark, data_dir, "clone_sources"))
