@@ -6,23 +6,28 @@ the balance would go negative, sale voids give stock back, purchase voids
 and transfers are refused unless covered. Requests couple products (one
 basket holds several), so no single window computes this.
 
-It is solved as a fixed point instead. Start from a guess of every
-decision; compute, per product, the balance before each request from the
-guessed effects of the earlier ones (a skew-safe running sum); decide every
-request again from those balances; repeat until no decision changes. The
-earliest request whose guess is wrong is always decided right in the next
-round (everything before it is already right), so the rounds end, at the
-one-at-a-time answer. In practice few decisions depend on each other and a
-handful of rounds suffice; each round is checkpointed.
+Most products never run short, whatever is decided: their stored balance
+covers all that the requests could take. The events of the others are read
+product by product, in order and with one balance held at a time, assuming for
+each request that its other products decide as they did before. This is repeated
+until no such assumption changes. The earliest request that was decided on a
+wrong one is always right in the next round, so the rounds end, at the
+one-at-a-time answer. A round settles all that depends on one product alone;
+only chains that lead from product to product take several. Each round is
+checkpointed.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from kassa.functions.columns import TENANT
-from kassa.functions.prefix import running_total, seq_bucket
+from kassa.functions.materialize import materialize, together
 from kassa.operators import purchases as purchase_ops
 from kassa.operators import sales as sale_ops
 from kassa.operators.sales import first_valid_void, once_per_request, unknown_products
@@ -37,6 +42,7 @@ from kassa.sources.store import Store
 #   add    - per product, applied unless the balance would go negative
 #   give   - always applied (sale voids restore their lines)
 #   check  - all-or-nothing like take, but moves nothing (same-branch transfers)
+EVENT = ("request_id", "seq", "product_id", "quantity", "mode", "voids", "sure", "available")
 
 
 def _sale_events(store: Store, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -45,10 +51,10 @@ def _sale_events(store: Store, requests: DataFrame) -> tuple[DataFrame, DataFram
         "request_id", "seq", *TENANT, F.col("item.product_id").alias("product_id"),
         F.col("item.quantity").alias("quantity"))
     unknown = unknown_products(items, store).withColumn("_unknown", F.lit(True))
-    screened = priced.join(unknown, "request_id", "left").select(
+    screened = materialize(priced.join(unknown, "request_id", "left").select(
         "request_id", "seq", F.lit("sale").alias("kind"),
         (F.col("price_reason").isNull() & sale_ops.valid_method()
-         & F.col("_unknown").isNull()).alias("valid"))
+         & F.col("_unknown").isNull()).alias("valid")))
     events = items.join(screened.where("valid").select("request_id"), "request_id", "left_semi") \
         .groupBy("request_id", "seq", "product_id").agg(F.sum("quantity").alias("quantity")) \
         .withColumn("mode", F.lit("take"))
@@ -61,10 +67,10 @@ def _purchase_events(store: Store, requests: DataFrame) -> tuple[DataFrame, Data
         "request_id", "seq", *TENANT, F.col("item.product_id").alias("product_id"),
         F.col("item.quantity").alias("quantity"))
     unknown = unknown_products(items, store).withColumn("_unknown", F.lit(True))
-    screened = priced.join(unknown, "request_id", "left").select(
+    screened = materialize(priced.join(unknown, "request_id", "left").select(
         "request_id", "seq", F.lit("purchase").alias("kind"),
         (F.col("price_reason").isNull() & sale_ops.valid_method()
-         & F.col("_unknown").isNull()).alias("valid"))
+         & F.col("_unknown").isNull()).alias("valid")))
     events = items.join(screened.where("valid").select("request_id"), "request_id", "left_semi") \
         .groupBy("request_id", "seq", "product_id").agg(F.sum("quantity").alias("quantity")) \
         .withColumn("mode", F.lit("add"))
@@ -84,6 +90,7 @@ def _void_events(store: Store, requests: DataFrame, kind: str) -> tuple[DataFram
         stocked = lines.select(F.col(key).alias("doc_id")).distinct().withColumn("_stocked", F.lit(True))
         again = (F.col("reason") == "already voided") & F.col("_stocked").isNotNull()
         screened = screened.join(stocked, "doc_id", "left").withColumn("reason", F.when(~F.coalesce(again, F.lit(False)), F.col("reason")))
+    screened = materialize(screened)
     valid = screened.where(F.col("reason").isNull()).select("request_id", "seq",
                                                           F.col("doc_id").alias(key))
     events = lines.join(valid, key, "inner").groupBy("request_id", "seq", key, "product_id").agg(
@@ -104,30 +111,58 @@ def _transfer_events(store: Store, requests: DataFrame) -> tuple[DataFrame, Data
     return valid, events
 
 
-def _decide(events: DataFrame, stock: DataFrame) -> DataFrame:
-    """One round: balances from the current guesses, then new decisions."""
-    effect = (
-        F.when(~F.col("applied"), F.lit(0))
-        .when(F.col("mode") == "take", -F.col("quantity"))
-        .when(F.col("mode") == "check", F.lit(0))
-        .otherwise(F.col("quantity"))
-    ).cast("bigint")
-    staged = events.withColumn("effect", effect)
-    running = running_total(staged, ["product_id"], [F.col("seq"), F.col("request_id")],
-                            "effect", seq_bucket("seq"))
-    balance = running.join(stock, "product_id", "left").withColumn(
-        "before", F.coalesce("available", F.lit(0)) + F.col("running") - F.col("effect"))
-    ok = (F.when(F.col("mode") == "add", (F.col("before") + F.col("quantity")).between(0, purchase_ops.MOST_STOCK))
-          .when(F.col("mode") == "give", F.lit(True))
-          .otherwise(F.col("before") >= F.col("quantity")))
-    decided = balance.withColumn("_ok", ok)
-    whole = decided.groupBy("request_id").agg(F.bool_and("_ok").alias("_all"), F.min("seq").alias("_seq"), F.min("voids").alias("_voids"))
+def _never_short(events: DataFrame, stock: DataFrame) -> DataFrame:
+    """Products (``product_id``) on which every event fits, whichever of the others apply."""
+    moved = F.when(F.col("mode") == "take", -F.col("quantity")).when(F.col("mode") == "check", 0).otherwise(F.col("quantity"))
+    reach = events.groupBy("product_id").agg(
+        F.sum(F.least(moved, F.lit(0))).alias("_down"), F.sum(F.greatest(moved, F.lit(0))).alias("_up"),
+        F.max(F.when(F.col("mode") == "check", F.col("quantity")).otherwise(0)).alias("_checked"))
+    start = F.coalesce("available", F.lit(0))
+    return reach.join(stock, "product_id", "left").where(
+        (start + F.col("_down") >= F.greatest("_checked", F.lit(0))) & (start + F.col("_up") <= purchase_ops.MOST_STOCK)
+    ).select("product_id")
+
+
+def _in_order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Whether each event fits the balance of its product. Rows come sorted; only
+    one balance is held at a time."""
+    product, balance = None, 0
+    for batch in batches:
+        fits = []
+        columns = (batch.column(c).to_pylist() for c in ("product_id", "quantity", "mode", "sure", "allowed", "available"))
+        for name, quantity, mode, sure, allowed, available in zip(*columns, strict=True):
+            if name != product:
+                product, balance = name, available
+            if mode == "add":
+                fit = sure or 0 <= balance + quantity <= purchase_ops.MOST_STOCK
+                balance += quantity if fit else 0
+            elif mode == "give":
+                fit = True
+                balance += quantity if allowed else 0
+            else:
+                fit = sure or balance >= quantity
+                balance -= quantity if fit and allowed and mode == "take" else 0
+            fits.append(fit)
+        yield batch.append_column("fits", pa.array(fits, pa.bool_()))
+
+
+def _decide(events: DataFrame) -> DataFrame:
+    """One round. ``allowed`` tells of an event whether nothing but its own product
+    can stand in its way, ``was_allowed`` what this round assumed of that."""
+    events = events.select(*EVENT, "allowed")
+    schema = T.StructType([*events.schema.fields, T.StructField("fits", T.BooleanType())])
+    read = events.repartition("product_id").sortWithinPartitions("product_id", "seq", "request_id").mapInArrow(_in_order, schema)
+    # Purchases add what fits, product by product; no product stands in the way of another.
+    short = (~F.col("fits") & (F.col("mode") != "add")).cast("int")
+    rival = F.coalesce("voids", "request_id")
+    counted = read.withColumn("rival", rival).repartition("rival").withColumn(
+        "short", F.sum(short).over(Window.partitionBy("rival", "request_id")))
     # Of the voids of one document, the first that can be done is the only one.
-    earlier = Window.partitionBy(F.coalesce("_voids", "request_id")).orderBy("_seq").rowsBetween(Window.unboundedPreceding, -1)
-    whole = whole.select("request_id", (F.col("_all") & ~F.coalesce(F.bool_or("_all").over(earlier), F.lit(False))).alias("_all"))
-    return decided.join(whole, "request_id", "inner").select(
-        "request_id", "seq", "product_id", "quantity", "mode", "voids", F.col("applied").alias("_was"),
-        F.when(F.col("mode") == "add", F.col("_ok")).otherwise(F.col("_all")).alias("applied"))
+    me = F.struct("seq", "request_id")
+    first = F.min(F.when(F.col("short") == 0, me)).over(Window.partitionBy("rival"))
+    return counted.withColumn("first", first).select(
+        *EVENT, "fits", F.col("allowed").alias("was_allowed"),
+        ((F.col("short") == short) & F.coalesce(F.col("first") >= me, F.lit(True))).alias("allowed"))
 
 
 def replay_sequential(spark, store: Store, sale_requests: DataFrame,
@@ -137,11 +172,13 @@ def replay_sequential(spark, store: Store, sale_requests: DataFrame,
     Outcomes: request_id, kind, accepted, stock_applied (NULL except for
     accepted sales), rounds.
     """
-    parts = [_sale_events(store, sale_requests),
-             _purchase_events(store, doc_requests.where(F.col("kind") == "purchase")),
-             _void_events(store, doc_requests.where(F.col("kind") == "void_sale"), "void_sale"),
-             _void_events(store, doc_requests.where(F.col("kind") == "void_purchase"), "void_purchase"),
-             _transfer_events(store, doc_requests.where(F.col("kind") == "transfer"))]
+    parts = together(
+        spark,
+        lambda: _sale_events(store, sale_requests),
+        lambda: _purchase_events(store, doc_requests.where(F.col("kind") == "purchase")),
+        lambda: _void_events(store, doc_requests.where(F.col("kind") == "void_sale"), "void_sale"),
+        lambda: _void_events(store, doc_requests.where(F.col("kind") == "void_purchase"), "void_purchase"),
+        lambda: _transfer_events(store, doc_requests.where(F.col("kind") == "transfer")))
     screened = parts[0][0]
     events = parts[0][1]
     for j, e in parts[1:]:
@@ -149,61 +186,75 @@ def replay_sequential(spark, store: Store, sale_requests: DataFrame,
         events = events.unionByName(e, allowMissingColumns=True)
     stock = store.products.select(F.col("id").alias("product_id"),
                                   F.coalesce("total_count", F.lit(0)).cast("bigint").alias("available"))
-    guess = events.withColumn("applied", F.lit(True)).checkpoint(eager=True)
+    events = materialize(events)
+    sure = _never_short(events, stock).withColumn("sure", F.lit(True))
+    events = materialize(events.join(sure, "product_id", "left").join(stock, "product_id", "left").select(
+        "request_id", "seq", "product_id", F.col("quantity").cast("bigint").alias("quantity"), "mode", "voids",
+        F.coalesce("sure", F.lit(False)).alias("sure"), F.coalesce("available", F.lit(0)).cast("bigint").alias("available")))
+    # Voids of one document compete, even where stock is plentiful.
+    settled = F.col("sure") & F.col("voids").isNull()
+    open_ = events.where(~settled).withColumn("allowed", F.lit(True))
     rounds = 0
     while True:
         rounds += 1
-        # Each round keeps the previous decision next to the new one.
-        nxt = _decide(guess.drop("_was"), stock).checkpoint(eager=True)
-        guess = nxt
-        if nxt.where(F.col("applied") != F.col("_was")).isEmpty():
+        open_ = materialize(_decide(open_))
+        if open_.where(F.col("allowed") != F.col("was_allowed")).isEmpty():
             break
-    per_request = guess.groupBy("request_id").agg(F.bool_and("applied").alias("_all"))
-    outcomes = screened.join(per_request, "request_id", "left").select(
+    applied = F.when(F.col("mode") == "add", F.col("fits")).otherwise(F.col("fits") & F.col("allowed"))
+    decided = open_.select("request_id", "product_id", "quantity", "mode", applied.alias("applied"))
+    per_request = decided.groupBy("request_id").agg(F.bool_and("applied").alias("_all"))
+    outcomes = materialize(screened.join(per_request, "request_id", "left").select(
         "request_id", "kind",
         (F.col("valid") & (F.col("kind").isin("sale", "purchase", "void_sale")
                            | F.coalesce("_all", F.lit(True)))).alias("accepted"),
         F.when((F.col("kind") == "sale") & F.col("valid"), F.coalesce("_all", F.lit(True)))
         .alias("stock_applied"),
-        F.lit(rounds).alias("rounds"))
-    deltas = guess.where("applied").where(F.col("mode") != "check").select(
-        F.col("product_id").alias("id"),
-        F.when(F.col("mode") == "take", -F.col("quantity")).otherwise(F.col("quantity")).alias("delta"))
-    return outcomes, apply_deltas(store.products, deltas)
+        F.lit(rounds).alias("rounds")))
+    refused = per_request.where(~F.col("_all")).select("request_id")
+    plenty = events.where(settled)
+    plenty = plenty.where(F.col("mode") == "add").unionByName(
+        plenty.where(F.col("mode") != "add").join(refused, "request_id", "left_anti"))
+    deltas = decided.where("applied").drop("applied").unionByName(plenty.select("request_id", "product_id", "quantity", "mode")) \
+        .where(F.col("mode") != "check").select(
+            F.col("product_id").alias("id"),
+            F.when(F.col("mode") == "take", -F.col("quantity")).otherwise(F.col("quantity")).alias("delta"))
+    return outcomes, materialize(apply_deltas(store.products, deltas))
 
 
 def apply_replay(store: Store, outcomes: DataFrame, balances: DataFrame,
                  sale_requests: DataFrame, doc_requests: DataFrame) -> Store:
     """The store after the replay.
 
-    The accepted requests are posted with the batch operators, in the order
-    sales, purchases, sale voids, purchase voids, transfers, with stock
+    The accepted requests are posted with the batch operators, with stock
     checks lifted (the replay already decided them), which stores their
-    headers, lines, ledger entries, transfer clones and categories. Stored
-    products then take the replayed balances; clones keep their own.
+    headers, lines, ledger entries, transfer clones and categories. They name
+    documents that were stored before, so each kind is posted to the store as it
+    was, all at the same time. Stored products then take the replayed balances;
+    clones keep their own.
     """
     accepted = outcomes.where("accepted").select("request_id")
-    unlimited = store.products.select(F.col("id").alias("product_id"),
-                                      F.lit(1 << 62).cast("bigint").alias("available"))
+
+    def unlimited(available: int) -> DataFrame:
+        return store.products.select(F.col("id").alias("product_id"), F.lit(available).cast("bigint").alias("available"))
 
     def only(requests: DataFrame, kind: str | None = None) -> DataFrame:
         if kind is not None:
             requests = requests.where(F.col("kind") == kind)
         return requests.join(accepted, "request_id", "left_semi")
 
-    # Each step starts from the stored products: their balances come from
-    # the replay, so the steps' own stock changes are not carried along.
-    base = store.products
-    step, _ = sale_ops.post_sales(store, only(sale_requests), available=unlimited)
-    step, _ = purchase_ops.post_purchases(step.replace(products=base),
-                                          only(doc_requests, "purchase"), available=unlimited)
-    step, _ = sale_ops.void_sales(step.replace(products=base), only(doc_requests, "void_sale"))
-    step, _ = purchase_ops.void_purchases(step.replace(products=base),
-                                          only(doc_requests, "void_purchase"), available=unlimited)
-    step, _ = transfer_ops.post_transfers(step.replace(products=base),
-                                          only(doc_requests, "transfer"), available=unlimited)
+    posted = together(
+        store.products.sparkSession,
+        lambda: sale_ops.void_sales(store, only(doc_requests, "void_sale")),
+        lambda: purchase_ops.void_purchases(store, only(doc_requests, "void_purchase"), available=unlimited(1 << 62)),
+        lambda: sale_ops.post_sales(store, only(sale_requests), available=unlimited(1 << 62)),
+        lambda: purchase_ops.post_purchases(store, only(doc_requests, "purchase"), available=unlimited(purchase_ops.MOST_STOCK // 2)),
+        lambda: transfer_ops.post_transfers(store, only(doc_requests, "transfer"), available=unlimited(1 << 62)))
+    after = store
+    for step, _ in posted:
+        after = after.change(**{name: change for name, change in step.changes().items() if name != "products"})
+    # Only transfers add products.
+    products = posted[-1][0].products
     replayed = balances.select("id", F.col("total_count").alias("_replayed"))
-    products = step.products.join(replayed, "id", "left").select(*[
+    return after.replace(products=products.join(replayed, "id", "left").select(*[
         (F.coalesce(F.col("_replayed"), F.col(c)) if c == "total_count" else F.col(c)).alias(c)
-        for c in step.products.columns])
-    return step.replace(products=products)
+        for c in products.columns]))

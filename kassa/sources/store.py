@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from kassa.functions.materialize import together
 from kassa.sources import schemas as S
 
 STORE_TABLES = tuple(S.STORE_SCHEMAS)
@@ -333,14 +334,19 @@ def publish(spark: SparkSession, root: str, tables: dict[str, DataFrame], *,
     name = "snapshot-" + uuid.uuid4().hex
     folder = os.path.join(root, name)
     manifest = dict(keep or {})
+    writes = []
+
+    def write(df: DataFrame, path: str, *partitions: str) -> None:
+        writes.append(lambda: df.write.mode("errorifexists").parquet(path, partitionBy=list(partitions) or None))
+
     for table, df in tables.items():
         path = os.path.join(folder, table)
         if table in S.STORE_SCHEMAS and "company_id" in df.columns:
             # Tenant-scoped reads of the snapshot then skip other companies' files.
             # Each company's rows are brought together first, a large one in several files.
-            df.hint("rebalance", "company_id").write.mode("errorifexists").partitionBy("company_id").parquet(path)
+            write(df.hint("rebalance", "company_id"), path, "company_id")
         else:
-            df.write.mode("errorifexists").parquet(path)
+            write(df, path)
         manifest[table] = {"path": path, "raw": False}
     for table, change in (changes or {}).items():
         entry = dict(manifest[table])
@@ -348,13 +354,14 @@ def publish(spark: SparkSession, root: str, tables: dict[str, DataFrame], *,
         for kind, df in (("added", change.added), ("removed", change.removed)):
             if df is not None:
                 path = os.path.join(folder, f"{table}-{kind}")
-                df.withColumn(BATCH, F.lit(entry["batches"])).hint("rebalance").write.mode("errorifexists").parquet(path)
+                write(df.withColumn(BATCH, F.lit(entry["batches"])).hint("rebalance"), path)
                 entry[kind] = [*entry.get(kind, []), path]
         manifest[table] = entry
     for table, df in (append or {}).items():
         path = os.path.join(folder, table)
-        df.write.mode("errorifexists").parquet(path)
+        write(df, path)
         manifest[table] = {"parts": [*manifest.get(table, {}).get("parts", []), path]}
+    together(spark, *writes)
     _write_text(spark, os.path.join(folder, MANIFEST), json.dumps(manifest, indent=1, sort_keys=True))
     marker = f"{time.time_ns():020d}_{name}"
     _write_text(spark, os.path.join(root, PUBLISHED, marker), name)

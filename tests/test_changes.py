@@ -245,3 +245,14 @@ def test_one_purchase_out_of_range_does_not_stop_the_others(spark, store):
     after, outcomes = purchases.post_purchases(store, requests)
     assert {r.request_id: (r.accepted, r.units_added) for r in outcomes.collect()} == {"r1": (False, None), "r2": (True, 0), "r3": (True, 5)}
     assert rows(after.products.where("id = 'p1'"), "total_count") == [(15,)]
+
+
+def test_replay_settles_a_product_that_runs_short_in_one_round(spark, store):
+    # 10 units of p1: 6 leave 4, 5 are too many, 4 leave nothing.
+    sold = reduce(DataFrame.unionByName, [sale_request(spark, f"r{n}", n, [("p1", q, 1)]) for n, q in enumerate([6, 5, 4, 3, 2, 1])])
+    nothing = doc_request(spark, "none", 9, "purchase").where("false")
+    outcomes, balances = replay.replay_sequential(spark, store, sold, nothing)
+    found = outcomes.orderBy("request_id").collect()
+    assert [r.stock_applied for r in found] == [True, False, True, False, False, False]
+    assert {r.rounds for r in found} == {1}
+    assert rows(balances.where("id = 'p1'"), "total_count") == [(0,)]
