@@ -2,16 +2,18 @@
 
 Row-local rules (not null, text length, enum, non-negative stock) are
 evaluated as one array column per row, so they cost no shuffle. The primary
-key rule counts ids and joins the few found more than once; foreign keys are
-left joins to the referenced ids. Every row ends up with the list of rules it breaks:
+key rule counts the rows of each id. For foreign keys only the keys are compared
+with the referenced ids; the rows are then joined to those that have none, which
+are few in a sound store, so that the rows stay where they are. Every row ends up with the list of rules it breaks:
 rows with none form the validated store, the others go to quarantine.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kassa.functions.materialize import stored, together
 from kassa.sources import schemas as S
 from kassa.sources.store import Store
 
@@ -47,6 +49,9 @@ FOREIGN_KEYS = {
     ("transfer_products", "product_id"): "products",
 }
 
+# Tables whose rows have an id of their own.
+KEYED = set(S.STORE_SCHEMAS) - {"transfer_products"}
+
 BROKEN = "broken_rules"
 
 
@@ -76,30 +81,34 @@ def _local_rules(table: str) -> list[Column]:
     return checks
 
 
-def check_table(store: Store, table: str) -> DataFrame:
-    """The table's rows with ``broken_rules``: array<struct<rule, column_name>>."""
-    df = getattr(store, table)
+def check_table(store: Store, table: str, source: Store | None = None) -> DataFrame:
+    """The table's rows with ``broken_rules``: array<struct<rule, column_name>>.
+
+    ``source`` may name tables with the same keys that are cheaper to read, such as
+    those from before repeated rows were dropped."""
+    df, source = getattr(store, table), source or store
     checks = _local_rules(table)
-    if table != "transfer_products":
-        repeated = df.groupBy("id").agg(F.count(F.lit(1)).alias("_id_rows")).where("_id_rows > 1")
-        df = df.join(repeated, "id", "left")
-        checks.append(_violation("primary_key", "id", F.col("_id_rows").isNotNull()))
+    if table in KEYED:
+        df = df.withColumn("_id_rows", F.count(F.lit(1)).over(Window.partitionBy("id")))
+        checks.append(_violation("primary_key", "id", F.col("id").isNotNull() & (F.col("_id_rows") > 1)))
     for (t, column), target in FOREIGN_KEYS.items():
         if t != table:
             continue
         flag = "_fk_" + column
-        ids = getattr(store, target).select(F.col("id").alias(column)).distinct() \
-            .withColumn(flag, F.lit(True))
-        df = df.join(ids, column, "left")
-        checks.append(_violation("foreign_key", column,
-                                 F.col(column).isNotNull() & F.col(flag).isNull()))
+        keys = getattr(source, table).select(column).where(F.col(column).isNotNull()).distinct()
+        ids = getattr(source, target).select(F.col("id").alias(column))
+        unknown = stored(keys.join(ids, column, "left_anti"))
+        df = df.join(unknown.withColumn(flag, F.lit(True)), column, "left")
+        checks.append(_violation("foreign_key", column, F.col(flag).isNotNull()))
     broken = F.filter(F.array(*checks), lambda v: v.isNotNull())
     return df.withColumn(BROKEN, broken).select(*S.STORE_SCHEMAS[table].fieldNames(), BROKEN)
 
 
-def validate_constraints(store: Store) -> dict[str, DataFrame]:
-    """Every table checked: {table: rows with broken_rules}."""
-    return {table: check_table(store, table) for table in S.STORE_SCHEMAS}
+def validate_constraints(store: Store, source: Store | None = None) -> dict[str, DataFrame]:
+    """Every table checked and stored: {table: rows with broken_rules}."""
+    tables = together(store.products.sparkSession, *[
+        lambda table=table: stored(check_table(store, table, source)) for table in S.STORE_SCHEMAS])
+    return dict(zip(S.STORE_SCHEMAS, tables, strict=True))
 
 
 def violations(checked: dict[str, DataFrame]) -> DataFrame:

@@ -8,19 +8,20 @@ from pyspark.sql import functions as F
 from kassa.operators import constraints
 from kassa.sources import schemas as S
 from kassa.sources.store import (
-    STORE_TABLES, Store, publish, raw_path, read_table, snapshot_counts,
+    STORE_TABLES, Store, keep_once, publish, raw_path, read_table, snapshot_counts,
     snapshot_manifest,
 )
 from kassa.sources.workspace import job_folder
 
 
-def kept_store(spark: SparkSession, data_dir: str) -> tuple[Store, dict[str, DataFrame]]:
+def kept_store(spark: SparkSession, data_dir: str, *, by_id: bool = False) -> tuple[Store, dict[str, DataFrame]]:
     """All nine raw tables read with their declared schemas (a missing or
     retyped column fails the read), each identical repeated row kept once.
-    Returns the kept store and the raw tables."""
+    With ``by_id``, rows of one id are brought together on the way, except in
+    tables without a key. Returns the kept store and the raw tables."""
     raw = {name: read_table(spark, raw_path(data_dir, name), schema)
            for name, schema in S.STORE_SCHEMAS.items()}
-    kept = {name: df.distinct() for name, df in raw.items()}
+    kept = {name: keep_once(df, "id" if by_id and name in constraints.KEYED else None) for name, df in raw.items()}
     return Store(**kept), raw
 
 
@@ -54,8 +55,8 @@ def validate_constraints(spark: SparkSession, data_dir: str, root: str | None =
     validated store) and a ``quarantine`` table of broken rows with their
     rules. Returns one row per (table, row, rule, column) broken.
     """
-    store, _ = kept_store(spark, data_dir)
-    checked = constraints.validate_constraints(store)
+    store, raw = kept_store(spark, data_dir, by_id=True)
+    checked = constraints.validate_constraints(store, Store(**raw))
     valid = {name: df.where(F.size(constraints.BROKEN) == 0).drop(constraints.BROKEN)
              for name, df in checked.items()}
     quarantine = None

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import os
+from decimal import Decimal as D
 
 from pyspark.sql import functions as F
 
-from kassa.operators import purchases, reports, sales
+from kassa.operators import constraints, purchases, reports, sales
 from kassa.plans import changes
+from kassa.sources import schemas as S
 from kassa.sources.store import Change, current_snapshot, open_snapshot, publish, publish_store, snapshot_manifest
-from shop import build, doc_request, rows, sale_request
+from shop import BR, CO, build, doc_request, rows, sale_request, t
 
 
 def published(spark, root):
@@ -87,3 +89,15 @@ def test_changes_of_one_batch_build_on_each_other(spark, tmp_path):
     changed = made.change(products=Change(one.withColumn("total_count", F.lit(77)), one.select("id")))
     publish_store(spark, root, changed, snapshot_manifest(spark, current), {})
     assert rows(now(spark, root).products.where("id = 'new'"), "total_count") == [(77,)]
+
+
+def test_rows_are_moved_once_to_check_their_keys(spark):
+    store = build(spark)
+    wrong = spark.createDataFrame([("l1", "s0", "p0", 1, D("1.00"), t(6, 10), BR, CO, D("1.00"))], S.SALES_ITEMS)
+    checked = constraints.check_table(store.replace(sales_items=store.sales_items.unionByName(wrong)), "sales_items")
+    plan = checked._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+    found = {(r.id, r.sale_id): sorted((v.rule, v.column_name) for v in r.broken_rules) for r in checked.collect() if r.broken_rules}
+    repeated = ("primary_key", "id")
+    assert found == {("l1", "s1"): [repeated],
+                     ("l1", "s0"): [("foreign_key", "product_id"), ("foreign_key", "sale_id"), repeated]}
