@@ -137,6 +137,9 @@ STORE_SCHEMAS: dict[str, T.StructType] = {
 RAW_FILE_NAMES: dict[str, str] = {name: name for name in STORE_SCHEMAS}
 RAW_FILE_NAMES["sales"] = "sale_headers"
 
+# Logs of requests, which grow while jobs work through them.
+REQUEST_LOGS = ("sale_requests", "doc_requests", "change_requests", "report_requests")
+
 # Line tables may hold repeated deliveries; they are kept once, shuffled on
 # the document key so that later per-document work reuses the partitioning.
 LINE_DOCUMENT_KEY: dict[str, str] = {
